@@ -1,14 +1,14 @@
 """Column expressions that read the worksheet cells as the tills typed them.
 
-Every parser here is a native Spark expression (regular expressions, casts and
-``try_*`` constructors), so it runs inside whole-stage code generation and never
-throws under ANSI mode: a value that does not parse becomes null, and the
-matching rule reports the line.
+Every parser here is a native Spark expression (regular expressions and casts
+that are guarded by the pattern they follow), so it runs inside whole-stage code
+generation and never throws under ANSI mode: a value that does not parse
+becomes null, and the matching rule reports the line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every character Python's str.isspace() accepts: the Unicode White_Space set
@@ -28,7 +28,7 @@ MAX_DATE_SERIAL = 2958465
 _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
 _SLASH_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 _NAMED_DATE = r"^([A-Za-z]{3}) (\d{1,2}), (\d{4})$"
-_SERIAL_DATE = r"^\d{1,9}$"
+_SERIAL_DATE = r"^\d{1,7}$"
 
 _CLOCK_24 = r"^(\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?$"
 _CLOCK_12 = r"^(\d{1,2}):(\d{2})(?::(\d{2}))? ?([AaPp][Mm])$"
@@ -53,92 +53,111 @@ def is_blank(c) -> Column:
     return t.isNull() | (t == "")
 
 
-def _group(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).try_cast("int")
+def _ymd_date(year: Column, month: Column, day: Column) -> Column:
+    """Date from parts via its canonical text; null when the day does not exist."""
+    return F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string")).try_cast("date")
 
 
-def parse_order_date(c) -> Column:
-    """Parse an order date cell to a ``date``; null when it is not a valid date.
+def _number(s: Column) -> Column:
+    """Exact decimal value of trimmed text that reads as a number ('3', '3.0', '+2'); else null."""
+    return F.when(s.rlike(_SIGNED_DECIMAL) & (F.length(s) <= 28), s.cast("decimal(38,10)"))
 
-    Accepted, after trimming: ``yyyy-MM-dd`` with an optional `` HH:mm:ss``;
-    ``M/d/yyyy`` (read as ``d/M/yyyy`` when the first number exceeds 12);
-    ``MMM d, yyyy`` with an English month abbreviation; and a bare whole
-    number n meaning 1899-12-30 plus n days.  The day must exist.
-    """
-    s = trim_ws(c)
-
-    iso = F.try_make_timestamp_ntz(
-        _group(s, _ISO_DATE, 1), _group(s, _ISO_DATE, 2), _group(s, _ISO_DATE, 3),
-        F.coalesce(_group(s, _ISO_DATE, 4), F.lit(0)),
-        F.coalesce(_group(s, _ISO_DATE, 5), F.lit(0)),
-        F.coalesce(_group(s, _ISO_DATE, 6), F.lit(0)),
-    ).cast("date")
-
-    first, second = _group(s, _SLASH_DATE, 1), _group(s, _SLASH_DATE, 2)
-    day_first = first > 12
-    slash = F.try_make_timestamp_ntz(
-        _group(s, _SLASH_DATE, 3),
-        F.when(day_first, second).otherwise(first),
-        F.when(day_first, first).otherwise(second),
-        F.lit(0), F.lit(0), F.lit(0),
-    ).cast("date")
-
-    month_no = F.array_position(
-        F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.regexp_extract(s, _NAMED_DATE, 1)
-    ).cast("int")
-    named = F.try_make_timestamp_ntz(
-        _group(s, _NAMED_DATE, 3), month_no, _group(s, _NAMED_DATE, 2),
-        F.lit(0), F.lit(0), F.lit(0),
-    ).cast("date")
-
-    serial_no = s.try_cast("int")
-    serial = F.when(
-        serial_no <= MAX_DATE_SERIAL, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial_no)
-    )
 
-    return (
-        F.when(s.rlike(_ISO_DATE), iso)
-        .when(s.rlike(_SLASH_DATE), slash)
-        .when(s.rlike(_NAMED_DATE), named)
-        .when(s.rlike(_SERIAL_DATE), serial)
-    )
+# Parsed cell columns added by parse_cells.
+PARSED_DATE = "_date"
+PARSED_SECONDS = "_seconds"
+PARSED_QUANTITY = "_quantity"
+PARSED_HOUR_KEY = "_hour_key"
 
 
-def parse_time_seconds(c) -> Column:
-    """Parse an order time cell to whole seconds after midnight (0..86399); null if invalid.
+def trimmed(column: str) -> str:
+    """Name of the trimmed copy of a text column added by parse_cells."""
+    return f"_trim_{column}"
 
-    Accepted, after trimming: ``H:mm``, ``H:mm:ss`` with an optional fraction of
-    a second (dropped), ``h:mm`` or ``h:mm:ss`` followed by AM/PM, and a decimal
-    day fraction in [0, 1], rounded to the nearest second with 1 wrapping to
-    midnight.
-    """
-    s = trim_ws(c)
 
-    h24, m24 = _group(s, _CLOCK_24, 1), _group(s, _CLOCK_24, 2)
-    s24 = F.coalesce(_group(s, _CLOCK_24, 3), F.lit(0))
-    clock24 = F.when(
-        (h24 <= 23) & (m24 <= 59) & (s24 <= 59), h24 * 3600 + m24 * 60 + s24
-    )
+def parse_cells(lines: DataFrame, text_columns: list[str] | tuple = ()) -> DataFrame:
+    """Add the parsed values of the date, time, quantity and hour cells, and trimmed text.
 
-    h12, m12 = _group(s, _CLOCK_12, 1), _group(s, _CLOCK_12, 2)
-    s12 = F.coalesce(_group(s, _CLOCK_12, 3), F.lit(0))
-    pm = F.upper(F.regexp_extract(s, _CLOCK_12, 4)) == "PM"
-    hour12 = F.pmod(h12, F.lit(12)) + F.when(pm, 12).otherwise(0)
-    clock12 = F.when(
-        h12.between(1, 12) & (m12 <= 59) & (s12 <= 59), hour12 * 3600 + m12 * 60 + s12
+    Adds ``_date`` (date), ``_seconds`` (seconds after midnight), ``_quantity``
+    (bigint), ``_hour_key`` (int) and ``_trim_<column>`` for each text column;
+    a value that does not parse is null.  Accepted forms, after trimming white
+    space:
+
+    * date: ``yyyy-MM-dd`` with an optional `` HH:mm:ss``; ``M/d/yyyy`` (read as
+      ``d/M/yyyy`` when the first number exceeds 12); ``MMM d, yyyy`` with an
+      English month abbreviation; a bare whole number n meaning 1899-12-30 plus
+      n days.  The day must exist.
+    * time: ``H:mm``, ``H:mm:ss`` with an optional fraction of a second
+      (dropped), ``h:mm`` or ``h:mm:ss`` with AM/PM, or a day fraction in [0, 1]
+      rounded to the nearest second (1 wraps to midnight).
+    * quantity: a whole number at least 0 ('3.0' passes); hour: a whole number.
+
+    The work is staged in three projections: each cell is trimmed once, then
+    classified and split into its digit groups with one regular expression,
+    then interpreted.  Spark keeps an expensive expression that is used more
+    than once in its own projection, so no regular expression runs twice on a
+    cell (inside one CASE expression Spark would re-evaluate it per use).
+    """
+    staged = lines.select(
+        "*",
+        trim_ws("OrderDate").alias("_d"),
+        trim_ws("OrderTime").alias("_t"),
+        trim_ws("Quantity").alias("_q"),
+        trim_ws("Hour").alias("_h"),
+        *[trim_ws(c).alias(trimmed(c)) for c in text_columns],
+    )
+    d, t = F.col("_d"), F.col("_t")
+    date_kind = (
+        F.when(d.rlike(_ISO_DATE), 1).when(d.rlike(_SLASH_DATE), 2)
+        .when(d.rlike(_NAMED_DATE), 3).when(d.rlike(_SERIAL_DATE), 4)
+    )
+    time_kind = F.when(t.rlike(_CLOCK_24), 1).when(t.rlike(_CLOCK_12), 2).when(t.rlike(_DECIMAL), 3)
+    classified = staged.select(
+        "*",
+        date_kind.alias("_dk"),
+        F.regexp_extract_all(d, F.lit(r"[0-9]+|[A-Za-z]+"), 0).alias("_dp"),
+        time_kind.alias("_tk"),
+        F.regexp_extract_all(t, F.lit(r"[0-9]+|[AaPp][Mm]"), 0).alias("_tp"),
+        _number(F.col("_q")).alias("_qn"),
+        _number(F.col("_h")).alias("_hn"),
     )
 
-    x = s.try_cast("double")
-    fraction = F.when(
-        x.between(0.0, 1.0),
-        F.pmod(F.rint(x * SECONDS_PER_DAY).cast("int"), F.lit(SECONDS_PER_DAY)),
+    dk, dp = F.col("_dk"), F.col("_dp")
+    first, second = dp[0].cast("int"), dp[1].cast("int")
+    slash = _ymd_date(dp[2], F.when(first > 12, second).otherwise(first), F.when(first > 12, first).otherwise(second))
+    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), dp[0])
+    named = F.when(month_no > 0, _ymd_date(dp[2], month_no, dp[1]))
+    serial_no = d.cast("int")
+    serial = F.when(serial_no <= MAX_DATE_SERIAL, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial_no))
+    parsed_date = (
+        F.when(dk == 1, d.try_cast("timestamp_ntz").cast("date"))
+        .when(dk == 2, slash).when(dk == 3, named).when(dk == 4, serial)
     )
 
-    return (
-        F.when(s.rlike(_CLOCK_24), clock24)
-        .when(s.rlike(_CLOCK_12), clock12)
-        .when(s.rlike(_DECIMAL), fraction)
-    ).cast("int")
+    tk, tp = F.col("_tk"), F.col("_tp")
+    hh, mm = tp[0].cast("int"), tp[1].cast("int")
+    has_seconds = (tk == 1) & (F.size(tp) >= 3) | (tk == 2) & (F.size(tp) == 4)
+    ss = F.when(has_seconds, tp[2].cast("int")).otherwise(0)
+    pm = F.upper(F.element_at(tp, -1)) == "PM"
+    hour24 = F.when(tk == 1, hh).otherwise(F.pmod(hh, F.lit(12)) + F.when(pm, 12).otherwise(0))
+    hour_ok = F.when(tk == 1, hh <= 23).otherwise(hh.between(1, 12))
+    clock = F.when(hour_ok & (mm <= 59) & (ss <= 59), hour24 * 3600 + mm * 60 + ss)
+    x = t.cast("double")
+    fraction = F.when(x.between(0.0, 1.0), F.pmod(F.rint(x * SECONDS_PER_DAY).cast("int"), F.lit(SECONDS_PER_DAY)))
+    seconds = F.when(tk.isin(1, 2), clock).when(tk == 3, fraction).cast("int")
+
+    qn, hn = F.col("_qn"), F.col("_hn")
+    quantity = F.when((qn >= 0) & (qn % 1 == 0), qn.try_cast("bigint"))
+    hour_key = F.when(hn % 1 == 0, hn.try_cast("int"))
+
+    return classified.select(
+        *lines.columns,
+        *[trimmed(c) for c in text_columns],
+        parsed_date.alias(PARSED_DATE),
+        seconds.alias(PARSED_SECONDS),
+        quantity.alias(PARSED_QUANTITY),
+        hour_key.alias(PARSED_HOUR_KEY),
+    )
 
 
 def format_hms(seconds) -> Column:
@@ -154,24 +173,6 @@ def hour_of(seconds) -> Column:
     return F.floor(_col(seconds) / 3600).cast("int")
 
 
-def parse_whole_number(c) -> Column:
-    """Exact decimal value of a cell that reads as a number ('3', '3.0', '+2'); else null."""
-    s = trim_ws(c)
-    return F.when(s.rlike(_SIGNED_DECIMAL), s.try_cast("decimal(38,10)"))
-
-
-def parse_quantity(c) -> Column:
-    """Quantity as ``bigint`` when the cell is a whole number at least 0 ('3.0' passes); else null."""
-    q = parse_whole_number(c)
-    return F.when((q >= 0) & (q % 1 == 0), q.try_cast("bigint"))
-
-
-def parse_hour_cell(c) -> Column:
-    """Keyed hour as an ``int`` when the cell is a whole number ('7', '07', '7.0'); else null."""
-    q = parse_whole_number(c)
-    return F.when(q % 1 == 0, q.try_cast("int"))
-
-
 # Largest magnitude that still fits decimal(18,2).
 MONEY_LIMIT = 1e16
 

@@ -56,7 +56,11 @@ def approx_top_products(fact: DataFrame, share: float = 0.02) -> DataFrame:
     """
     counts = fact.groupBy("ProductID").agg(M.line_count().alias("est_lines"))
     total = F.sum("est_lines").over(Window.partitionBy())
-    return counts.where(F.col("est_lines") >= F.lit(share) * total).select("ProductID", "est_lines")
+    return (
+        counts.withColumn("_total", total)
+        .where(F.col("est_lines") >= F.lit(share) * F.col("_total"))
+        .select("ProductID", "est_lines")
+    )
 
 
 # ------------------------------------------------------------------ baskets

@@ -24,9 +24,9 @@ def hour_repair_audit(deliveries: DataFrame, order_lines: DataFrame) -> DataFram
     '07' both read as 7.  One pass over the accepted deliveries' raw lines.
     """
     accepted = accepted_deliveries(deliveries, order_lines).select("delivery_id")
-    lines = order_lines.join(accepted, "delivery_id", "left_semi")
-    derived = cells.hour_of(cells.parse_time_seconds("OrderTime"))
-    keyed = cells.parse_hour_cell("Hour")
+    lines = cells.parse_cells(order_lines.join(accepted, "delivery_id", "left_semi"))
+    derived = cells.hour_of(F.col(cells.PARSED_SECONDS))
+    keyed = F.col(cells.PARSED_HOUR_KEY)
     repaired = keyed.isNull() | (keyed != derived)
     return lines.groupBy("delivery_id").agg(
         M.line_count().alias("lines"), F.count_if(repaired).alias("repairs")

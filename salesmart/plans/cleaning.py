@@ -12,27 +12,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells
-from ..schema import CLEAN_COLUMNS, MONEY_COLUMNS, RULES, SHEET_COLUMNS, TEXT_COLUMNS
+from ..schema import CLEAN_COLUMNS, MONEY_COLUMNS, SHEET_COLUMNS, TEXT_COLUMNS
 from .deliveries import accepted_deliveries
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Typed, trimmed projection of worksheet lines that already passed every rule."""
-    seconds = cells.parse_time_seconds("OrderTime")
+    parsed = cells.parse_cells(lines, TEXT_COLUMNS)
+    seconds = F.col(cells.PARSED_SECONDS)
     cols = {
         "delivery_id": F.col("delivery_id"),
         "row_no": F.col("row_no"),
         "OrderID": F.col("OrderID").cast("bigint"),
-        "OrderDate": cells.parse_order_date("OrderDate"),
+        "OrderDate": F.col(cells.PARSED_DATE),
         "OrderTime": cells.format_hms(seconds),
         "Hour": cells.hour_of(seconds),
-        "Quantity": cells.parse_quantity("Quantity"),
+        "Quantity": F.col(cells.PARSED_QUANTITY),
     }
     for c in TEXT_COLUMNS:
-        cols[c] = cells.trim_ws(c)
+        cols[c] = F.col(cells.trimmed(c))
     for c in MONEY_COLUMNS:
         cols[c] = cells.round_money(c)
-    return lines.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS])
+    return parsed.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS])
 
 
 def clean_sales(deliveries: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -54,11 +55,11 @@ def source_profile(order_lines: DataFrame) -> DataFrame:
     is unpivoted to one row per column.  ``valid`` counts cells that pass the
     column's cleaning rule (non-null cells for columns without a rule).
     """
-    rule_of = {column: name for name, column in RULES}
+    parsed = cells.parse_cells(order_lines, TEXT_COLUMNS)
     valid_expr = {
-        "OrderDate": cells.parse_order_date("OrderDate").isNotNull(),
-        "OrderTime": cells.parse_time_seconds("OrderTime").isNotNull(),
-        "Quantity": cells.parse_quantity("Quantity").isNotNull(),
+        "OrderDate": F.col(cells.PARSED_DATE).isNotNull(),
+        "OrderTime": F.col(cells.PARSED_SECONDS).isNotNull(),
+        "Quantity": F.col(cells.PARSED_QUANTITY).isNotNull(),
         "OrderID": F.col("OrderID").isNotNull(),
     }
     types = dict(order_lines.dtypes)
@@ -69,14 +70,16 @@ def source_profile(order_lines: DataFrame) -> DataFrame:
         elif c in MONEY_COLUMNS:
             valid = cells.money_ok(c)
         elif c in TEXT_COLUMNS:
-            valid = cells.text_ok(c)
+            t = F.col(cells.trimmed(c))
+            valid = t.isNotNull() & (t != "")
         else:
             valid = F.col(c).isNotNull()
-        assert c in types, c
-        is_string = types[c] == "string"
-        blanks = (
-            F.count_if(F.col(c).isNotNull() & (cells.trim_ws(c) == "")) if is_string else F.lit(0)
-        )
+        if types[c] != "string":
+            blanks = F.lit(0)
+        elif c in TEXT_COLUMNS:
+            blanks = F.count_if(F.col(cells.trimmed(c)) == "")
+        else:
+            blanks = F.count_if(cells.trim_ws(c) == "")
         # Doubles count as one value when equal; NaN is one value (Spark normalises NaN in grouping).
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
@@ -84,8 +87,7 @@ def source_profile(order_lines: DataFrame) -> DataFrame:
             F.count_distinct(c).alias(f"{c}__distinct"),
             F.count_if(valid).alias(f"{c}__valid"),
         ]
-    assert set(rule_of) <= set(SHEET_COLUMNS)
-    wide = order_lines.agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    wide = parsed.agg(F.count(F.lit(1)).alias("rows"), *aggs)
     stacked = F.explode(
         F.array(
             *[

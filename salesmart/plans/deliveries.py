@@ -58,23 +58,32 @@ def superseded_flags(deliveries: DataFrame) -> DataFrame:
 
 
 def rule_failures() -> list[tuple[str, Column]]:
-    """(rule name, fails?) for every cleaning rule, in checking order."""
+    """(rule name, fails?) for every cleaning rule, in checking order.
+
+    The expressions read the columns that :func:`cells.parse_cells` adds.
+    """
     fails = {
-        "order_date": cells.parse_order_date("OrderDate").isNull(),
-        "order_time": cells.parse_time_seconds("OrderTime").isNull(),
-        "quantity": cells.parse_quantity("Quantity").isNull(),
+        "order_date": F.col(cells.PARSED_DATE).isNull(),
+        "order_time": F.col(cells.PARSED_SECONDS).isNull(),
+        "quantity": F.col(cells.PARSED_QUANTITY).isNull(),
         "order_id": F.col("OrderID").isNull(),
     }
     for name, column in RULES:
         if column in MONEY_COLUMNS:
             fails[name] = ~cells.money_ok(column)
         elif column in TEXT_COLUMNS:
-            fails[name] = cells.is_blank(column)
+            t = F.col(cells.trimmed(column))
+            fails[name] = t.isNull() | (t == "")
     return [(name, fails[name]) for name in RULE_NAMES]
 
 
+def parsed_lines(order_lines: DataFrame) -> DataFrame:
+    """Order lines with their parsed cells and trimmed text (see :func:`cells.parse_cells`)."""
+    return cells.parse_cells(order_lines, TEXT_COLUMNS)
+
+
 def failed_rules() -> Column:
-    """Array of the names of the rules a line breaks, in checking order (empty if none)."""
+    """Array of the names of the rules a parsed line breaks, in checking order (empty if none)."""
     return F.filter(
         F.array(*[F.when(fail, F.lit(name)) for name, fail in rule_failures()]),
         lambda r: r.isNotNull(),
@@ -82,7 +91,7 @@ def failed_rules() -> Column:
 
 
 def line_fails() -> Column:
-    """True when a line breaks at least one rule."""
+    """True when a parsed line breaks at least one rule."""
     out = F.lit(False)
     for _, fail in rule_failures():
         out = out | fail
@@ -95,7 +104,7 @@ def delivery_line_summary(order_lines: DataFrame) -> DataFrame:
     One scan of the lines with a partial aggregate per partition, so only one
     small row per delivery and partition crosses the shuffle.
     """
-    return order_lines.groupBy("delivery_id").agg(
+    return parsed_lines(order_lines).groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("data_rows"),
         F.count_if(line_fails()).alias("failing_lines"),
     )
@@ -170,7 +179,7 @@ def sales_rule_violations(deliveries: DataFrame, order_lines: DataFrame) -> Data
     header_ok = delivery_status(deliveries, order_lines).where(F.col("status") == "ok")
     lines = order_lines.join(header_ok.select("delivery_id"), "delivery_id", "left_semi")
     bad = (
-        lines.select("delivery_id", "row_no", failed_rules().alias("_rules"))
+        parsed_lines(lines).select("delivery_id", "row_no", failed_rules().alias("_rules"))
         .where(F.size("_rules") > 0)
         .select("delivery_id", "row_no", F.explode("_rules").alias("rule"))
     )

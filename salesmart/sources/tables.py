@@ -26,6 +26,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a scan of order lines at least one partition per core, hashed by delivery.
+
+    Validation and typing are CPU-bound per line.  A large landing has many
+    file splits and is returned unchanged; a small one (few files or row
+    groups) would otherwise run its parsing in one or two tasks.  Hashing by
+    ``delivery_id`` keeps each file in one partition, which the per-delivery
+    aggregate and the join on accepted deliveries then reuse without another
+    shuffle.  A delivery is one workbook, so no partition grows past a file.
+    """
+    target = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target, "delivery_id")
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """The three raw inputs of one load."""
@@ -38,7 +54,7 @@ class SourceTables:
 def read_sources(spark: SparkSession, data_dir: str, with_regions: bool = True) -> SourceTables:
     regions = read_table(spark, data_dir, "city_regions") if with_regions else None
     return SourceTables(
-        order_lines=read_table(spark, data_dir, "order_lines"),
+        order_lines=spread_lines(read_table(spark, data_dir, "order_lines")),
         deliveries=read_table(spark, data_dir, "deliveries"),
         city_regions=regions,
     )
