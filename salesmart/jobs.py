@@ -10,9 +10,11 @@ can be reused over tables from any other source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import analytics, audits, cleaning, deliveries, reports, star
 from .plans import measures as measure_plans
+from .schema import CLEAN_COLUMNS
 from .sources.tables import read_sources
 
 # The slicer a dashboard applies in the sliced-measures job: returning
@@ -346,3 +348,64 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.customer_type_model(_fact(spark, data_dir))
+
+
+# ------------------------------------------------------------ publishing, exports and incremental loads
+
+
+def sales_star_build(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Build, check and publish the star from the landed tables; rows per published table."""
+    from .plans import publishing
+    from .sources import publish as pub
+
+    root = out_root or pub.output_root(spark, "star")
+    _, counts = publishing.build_and_publish(spark, read_sources(spark, data_dir), root)
+    return pub.counts_frame(spark, counts)
+
+
+def star_csv_export(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Build and publish the star, then export it as CSV; data lines written per table."""
+    from .plans import publishing
+    from .sources import publish as pub
+
+    base = out_root or pub.output_root(spark, "exports")
+    star_root, csv_root = f"{base}/star", f"{base}/csv"
+    publishing.build_and_publish(spark, read_sources(spark, data_dir), star_root)
+    counts = publishing.export_published_star(spark, star_root, csv_root)
+    return pub.counts_frame(spark, counts)
+
+
+def star_csv_scan(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Export the star as CSV, read it back with explicit types and check the round trip; the fact rows."""
+    from .plans import publishing
+    from .sources import publish as pub
+
+    base = out_root or pub.output_root(spark, "exports")
+    star_root, csv_root = f"{base}/star", f"{base}/csv"
+    publishing.build_and_publish(spark, read_sources(spark, data_dir), star_root)
+    publishing.export_published_star(spark, star_root, csv_root)
+    published = publishing.read_published_star(spark, star_root)
+    return publishing.scan_exported_star(spark, csv_root, expected=published)["FactSales"]
+
+
+def incremental_delivery_merge(
+    spark: SparkSession, data_dir: str, state_root: str | None = None, runs: int = 4
+) -> DataFrame:
+    """Merge the deliveries into a stored cleaned table in ``runs`` arrival-ordered runs; the final table.
+
+    Run boundaries are arrival times taken from the deliveries themselves, so
+    deliveries that arrived at the same instant always fall in the same run.
+    """
+    from .plans import incremental
+    from .sources import publish as pub
+
+    src = read_sources(spark, data_dir, with_regions=False)
+    root = state_root or pub.output_root(spark, f"incremental/{pub.new_run_id()}")
+    cuts = sorted(
+        {r[0] for r in src.deliveries.select(
+            F.percentile_approx("received_at", [i / runs for i in range(1, runs)], 1000).alias("q")
+        ).select(F.explode("q")).collect()}
+    ) if runs > 1 else []
+    for until in [*cuts, None]:
+        incremental.merge_since_last(spark, root, src.deliveries, src.order_lines, until)
+    return incremental.read_lines(spark, root).select(*CLEAN_COLUMNS)
