@@ -84,21 +84,18 @@ def _lines_schema(spark: SparkSession) -> str:
     )
 
 
-def merge_batch(
-    spark: SparkSession,
-    root: str,
-    arrived: DataFrame,
-    order_lines: DataFrame,
-    batch_id: int | None = None,
-) -> Commit:
-    """Merge the deliveries in ``arrived`` (with their lines in ``order_lines``) as one committed run.
+@dataclass
+class MergePlan:
+    """The next stored state after merging a set of arrived deliveries (lazy DataFrames)."""
 
-    Returns the new commit; a batch whose id is already committed is skipped,
-    which makes a replayed stream batch a no-op.
-    """
-    prev = last_commit(spark, root)
-    if batch_id is not None and prev.batch_id is not None and batch_id <= prev.batch_id:
-        return prev
+    lines: DataFrame
+    files: DataFrame
+    decided: DataFrame
+    replaced_names: DataFrame
+
+
+def plan_merge(spark: SparkSession, prev: Commit, root: str, arrived: DataFrame, order_lines: DataFrame) -> MergePlan:
+    """Work out which arrived deliveries win their file name and what the stored lines become."""
     newest = current_deliveries(arrived).select("file_name", "delivery_id", "received_at")
     stored = read_file_state(spark, root, prev)
     old = stored.select(
@@ -121,12 +118,22 @@ def merge_batch(
     new_lines = new_lines.join(accepted_ids, "delivery_id").select("file_name", *CLEAN_COLUMNS)
     kept = read_lines(spark, root, prev).join(winners.select("file_name"), "file_name", "left_anti")
     files_next = stored.join(winners.select("file_name"), "file_name", "left_anti").unionByName(decided)
+    return MergePlan(kept.unionByName(new_lines), files_next, decided, winners.select("file_name"))
+
 
+def commit_version(
+    spark: SparkSession,
+    root: str,
+    prev: Commit,
+    tables: dict[str, DataFrame],
+    arrived: DataFrame,
+    batch_id: int | None = None,
+) -> Commit:
+    """Write ``tables`` as the next version in a fresh folder, then append the commit row."""
     version = prev.version + 1
     target = new_version_dir(root, version)
-    kept.unionByName(new_lines).write.parquet(os.path.join(target, "lines"))
-    files_next.write.parquet(os.path.join(target, "files"))
-
+    for name, df in tables.items():
+        df.write.parquet(os.path.join(target, name))
     high = arrived.agg(F.max("received_at")).first()[0]
     watermark = max([w for w in (prev.watermark, high) if w is not None], default=None)
     row = [(version, target, watermark, batch_id, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))]
@@ -134,6 +141,33 @@ def merge_batch(
     return Commit(version, target, watermark, batch_id)
 
 
+def read_version_table(spark: SparkSession, root: str, name: str, schema: str, commit: Commit | None = None) -> DataFrame:
+    """A table stored with the last (or given) committed version; empty with ``schema`` before any commit."""
+    commit = commit or last_commit(spark, root)
+    if commit.version == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(os.path.join(commit.path, name))
+
+
+def merge_batch(
+    spark: SparkSession,
+    root: str,
+    arrived: DataFrame,
+    order_lines: DataFrame,
+    batch_id: int | None = None,
+) -> Commit:
+    """Merge the deliveries in ``arrived`` (with their lines in ``order_lines``) as one committed run.
+
+    Returns the new commit; a batch whose id is already committed is skipped,
+    which makes a replayed stream batch a no-op.
+    """
+    prev = last_commit(spark, root)
+    if batch_id is not None and prev.batch_id is not None and batch_id <= prev.batch_id:
+        return prev
+    plan = plan_merge(spark, prev, root, arrived, order_lines)
+    return commit_version(spark, root, prev, {"lines": plan.lines, "files": plan.files}, arrived, batch_id)
+
+
 def merge_since_last(
     spark: SparkSession, root: str, deliveries: DataFrame, order_lines: DataFrame, until=None
 ) -> Commit:
