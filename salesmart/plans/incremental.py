@@ -34,6 +34,8 @@ from .deliveries import current_deliveries, delivery_line_summary, header_status
 COMMITS = "_commits"
 FILE_STATE_SCHEMA = "file_name string, delivery_id bigint, received_at timestamp_ntz, accepted boolean"
 COMMIT_SCHEMA = "version bigint, path string, watermark timestamp_ntz, batch_id bigint, committed_at timestamp_ntz"
+# Arrival times carry microseconds; the commit log keeps them all.
+TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class Commit:
 
 def last_commit(spark: SparkSession, root: str) -> Commit:
     try:
-        log = spark.read.schema(COMMIT_SCHEMA).json(os.path.join(root, COMMITS))
+        log = spark.read.schema(COMMIT_SCHEMA).option("timestampNTZFormat", TS_FORMAT).json(os.path.join(root, COMMITS))
     except AnalysisException:  # nothing committed yet
         return Commit(0, None, None, None)
     row = log.orderBy(F.col("version").desc()).first()
@@ -137,7 +139,8 @@ def commit_version(
     high = arrived.agg(F.max("received_at")).first()[0]
     watermark = max([w for w in (prev.watermark, high) if w is not None], default=None)
     row = [(version, target, watermark, batch_id, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(os.path.join(root, COMMITS))
+    log = spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
+    log.write.mode("append").option("timestampNTZFormat", TS_FORMAT).json(os.path.join(root, COMMITS))
     return Commit(version, target, watermark, batch_id)
 
 
