@@ -58,9 +58,19 @@ def _ymd_date(year: Column, month: Column, day: Column) -> Column:
     return F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string")).try_cast("date")
 
 
+_PLAIN_INT = r"^[0-9]{1,18}$"
+
+
+def _plain_int(s: Column) -> Column:
+    """Value of a plain digit string (nearly every count cell) as a long; else null."""
+    return F.when(s.rlike(_PLAIN_INT), s.cast("bigint"))
+
+
 def _number(s: Column) -> Column:
-    """Exact decimal value of trimmed text that reads as a number ('3', '3.0', '+2'); else null."""
-    return F.when(s.rlike(_SIGNED_DECIMAL) & (F.length(s) <= 28), s.cast("decimal(38,10)"))
+    """Exact decimal value of text with a sign or decimal point ('3.0', '+2'); else null."""
+    return F.when(
+        ~s.rlike(_PLAIN_INT) & s.rlike(_SIGNED_DECIMAL) & (F.length(s) <= 28), s.cast("decimal(38,10)")
+    )
 
 
 # Parsed cell columns added by parse_cells.
@@ -118,7 +128,9 @@ def parse_cells(lines: DataFrame, text_columns: list[str] | tuple = ()) -> DataF
         F.regexp_extract_all(d, F.lit(r"[0-9]+|[A-Za-z]+"), 0).alias("_dp"),
         time_kind.alias("_tk"),
         F.regexp_extract_all(t, F.lit(r"[0-9]+|[AaPp][Mm]"), 0).alias("_tp"),
+        _plain_int(F.col("_q")).alias("_qi"),
         _number(F.col("_q")).alias("_qn"),
+        _plain_int(F.col("_h")).alias("_hi"),
         _number(F.col("_h")).alias("_hn"),
     )
 
@@ -147,8 +159,11 @@ def parse_cells(lines: DataFrame, text_columns: list[str] | tuple = ()) -> DataF
     seconds = F.when(tk.isin(1, 2), clock).when(tk == 3, fraction).cast("int")
 
     qn, hn = F.col("_qn"), F.col("_hn")
-    quantity = F.when((qn >= 0) & (qn % 1 == 0), qn.try_cast("bigint"))
-    hour_key = F.when(hn % 1 == 0, hn.try_cast("int"))
+    quantity = F.coalesce(F.col("_qi"), F.when((qn >= 0) & (qn % 1 == 0), qn.try_cast("bigint")))
+    hour_key = F.coalesce(
+        F.when(F.col("_hi") <= 2147483647, F.col("_hi").cast("int")),
+        F.when(hn % 1 == 0, hn.try_cast("int")),
+    )
 
     return classified.select(
         *lines.columns,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .plans import analytics, audits, cleaning, deliveries, reports, star
 from .plans import measures as measure_plans
 from .schema import CLEAN_COLUMNS
+from .session import reliable_checkpoint
 from .sources.tables import read_sources
 
 # The slicer a dashboard applies in the sliced-measures job: returning
@@ -24,18 +25,26 @@ DEFAULT_SLICER = {"CustomerType": ["Returning"], "Region": ["Central", "Eastern"
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_sources(spark, data_dir, with_regions=False)
-    return cleaning.clean_sales(src.deliveries, src.order_lines)
+    return cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
+
+
+def _materialised_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sales written once to the checkpoint folder, for jobs that read it several times.
+
+    Building surrogate keys reads the cleaned lines once per dimension and once
+    more for the fact; reading a written copy is far cheaper than re-parsing
+    the raw cells each time, and it cuts the lineage a lost task would replay.
+    """
+    return reliable_checkpoint(_clean(spark, data_dir))
 
 
 def _star(spark: SparkSession, data_dir: str) -> star.Star:
     src = read_sources(spark, data_dir)
-    clean = cleaning.clean_sales(src.deliveries, src.order_lines)
-    return star.build_star(clean, src.city_regions)
+    return star.build_star(_materialised_clean(spark, data_dir), src.city_regions)
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    src = read_sources(spark, data_dir, with_regions=False)
-    clean = cleaning.clean_sales(src.deliveries, src.order_lines)
+    clean = _materialised_clean(spark, data_dir)
     return star.fact_sales(clean, star.dim_store(clean), star.dim_product(clean))
 
 
@@ -44,9 +53,9 @@ def _geo(spark: SparkSession, data_dir: str) -> DataFrame:
     from .functions.calendar import calendar_columns
 
     src = read_sources(spark, data_dir)
-    clean = cleaning.clean_sales(src.deliveries, src.order_lines)
-    locations = star.dim_location(clean.select("City"), src.city_regions)
-    return reports.sales_with_geography(clean, locations).select("*", *calendar_columns("OrderDate"))
+    clean = cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
+    geo = reports.sales_with_geography(clean, star.location_mapping(src.city_regions))
+    return geo.select("*", *calendar_columns("OrderDate"))
 
 
 # ------------------------------------------------------------ deliveries and cleaning
@@ -91,7 +100,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_sources(spark, data_dir)
-    clean = cleaning.clean_sales(src.deliveries, src.order_lines)
+    clean = cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
     return star.dim_location(clean.select("City"), src.city_regions)
 
 
@@ -263,7 +272,7 @@ def geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_store_share(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_sources(spark, data_dir)
-    clean = cleaning.clean_sales(src.deliveries, src.order_lines)
+    clean = cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
     stores = clean.select("Store", "City").distinct()
     return reports.regional_store_share(stores, star.dim_location(stores, src.city_regions))
 
@@ -282,7 +291,7 @@ def repeated_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_sources(spark, data_dir, False)
-    clean = cleaning.clean_sales(src.deliveries, src.order_lines)
+    clean = cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
     return audits.late_line_audit(src.deliveries, src.order_lines, clean)
 
 
@@ -301,7 +310,7 @@ def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_sources(spark, data_dir)
-    clean = cleaning.clean_sales(src.deliveries, src.order_lines)
+    clean = cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
     return audits.unmapped_cities(clean, star.location_mapping(src.city_regions))
 
 
@@ -409,3 +418,24 @@ def incremental_delivery_merge(
     for until in [*cuts, None]:
         incremental.merge_since_last(spark, root, src.deliveries, src.order_lines, until)
     return incremental.read_lines(spark, root).select(*CLEAN_COLUMNS)
+
+
+def workbook_landing(spark: SparkSession, folder: str, deliveries: DataFrame, out_dir: str) -> DataFrame:
+    """Land every workbook under ``folder`` (one sub-folder per delivery id) as raw worksheet rows.
+
+    The workbooks are read once into a staged table (each file is opened by one
+    task), from which the landed rows and the per-file manifest (sheet found,
+    rows read, error for a workbook that could not be opened) are written as
+    Parquet tables under ``out_dir``; returns the landed rows.
+    """
+    import os
+
+    from .sources import workbook
+
+    raw_path = os.path.join(out_dir, "read")
+    workbook.read_workbooks(spark, folder).write.parquet(raw_path)
+    raw = spark.read.parquet(raw_path)
+    lines, files = workbook.land_workbooks(raw, deliveries)
+    lines.write.parquet(os.path.join(out_dir, "order_lines"))
+    files.write.parquet(os.path.join(out_dir, "manifest"))
+    return spark.read.parquet(os.path.join(out_dir, "order_lines"))

@@ -110,6 +110,17 @@ def delivery_line_summary(order_lines: DataFrame) -> DataFrame:
     )
 
 
+def layout_ok(deliveries: DataFrame) -> Column:
+    """True when a delivery's sheet and trimmed header pass every layout check."""
+    trimmed = F.transform("header", lambda h: cells.trim_ws(h))
+    required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
+    return (
+        F.coalesce(F.array_contains("sheet_names", SALES_SHEET), F.lit(False))
+        & (F.size(F.array_distinct(trimmed)) == F.size(trimmed))
+        & (F.size(F.filter(required, lambda c: ~F.array_contains(trimmed, c))) == 0)
+    )
+
+
 def header_status(deliveries: DataFrame, summary: DataFrame) -> DataFrame:
     """Sheet and header status of every delivery, with data_rows and failing_lines.
 
@@ -172,30 +183,33 @@ def accepted_deliveries(deliveries: DataFrame, order_lines: DataFrame) -> DataFr
 def sales_rule_violations(deliveries: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Per current, header-ok delivery and broken rule: failures, first five rows, first_rule.
 
-    Only failing lines are exploded, so the shuffle carries the bad lines alone.
-    The five smallest row numbers come from a window over each (delivery, rule)
-    group, which is at most one file's lines.
+    One aggregate per delivery computes, for every rule, the number of failing
+    lines and the sorted row numbers of the failing lines (at most one file's
+    worth; lines that pass add nothing), then the result is unpivoted to one
+    row per broken rule.  No filter is placed over the parsed cells: Catalyst
+    would push it below the staged parsing and evaluate every parser inside it.
     """
-    header_ok = delivery_status(deliveries, order_lines).where(F.col("status") == "ok")
-    lines = order_lines.join(header_ok.select("delivery_id"), "delivery_id", "left_semi")
-    bad = (
-        parsed_lines(lines).select("delivery_id", "row_no", failed_rules().alias("_rules"))
-        .where(F.size("_rules") > 0)
-        .select("delivery_id", "row_no", F.explode("_rules").alias("rule"))
-    )
-    w = Window.partitionBy("delivery_id", "rule").orderBy("row_no")
-    rule_order = F.array_position(F.array(*[F.lit(r) for r in RULE_NAMES]), F.col("rule"))
-    grouped = (
-        bad.withColumn("_n", F.row_number().over(w))
-        .groupBy("delivery_id", "rule")
-        .agg(
-            F.count(F.lit(1)).alias("failures"),
-            F.array_sort(F.collect_list(F.when(F.col("_n") <= 5, F.col("row_no")))).alias("first_rows"),
-        )
-        .withColumn("_order", rule_order)
-    )
+    header_ok = delivery_status(deliveries, order_lines).where(F.col("status") == "ok").select("delivery_id")
+    lines = parsed_lines(order_lines.join(header_ok, "delivery_id", "left_semi"))
+    aggs = []
+    for name, fail in rule_failures():
+        aggs += [
+            F.count_if(fail).alias(f"{name}__n"),
+            F.array_sort(F.collect_list(F.when(fail, F.col("row_no")))).alias(f"{name}__rows"),
+        ]
+    per_delivery = lines.groupBy("delivery_id").agg(*aggs)
+    rules = F.explode(
+        F.array(*[
+            F.struct(
+                F.lit(i).alias("_order"), F.lit(name).alias("rule"),
+                F.col(f"{name}__n").cast("bigint").alias("failures"),
+                F.slice(F.col(f"{name}__rows"), 1, 5).alias("first_rows"),
+            )
+            for i, name in enumerate(RULE_NAMES)
+        ])
+    ).alias("r")
+    broken = per_delivery.select("delivery_id", rules).select("delivery_id", "r.*").where(F.col("failures") > 0)
     first = F.min("_order").over(Window.partitionBy("delivery_id"))
-    return grouped.select(
-        "delivery_id", "rule", F.col("failures").cast("bigint").alias("failures"), "first_rows",
-        (F.col("_order") == first).alias("first_rule"),
+    return broken.select(
+        "delivery_id", "rule", "failures", "first_rows", (F.col("_order") == first).alias("first_rule")
     )

@@ -123,6 +123,19 @@ def plan_merge(spark: SparkSession, prev: Commit, root: str, arrived: DataFrame,
     return MergePlan(kept.unionByName(new_lines), files_next, decided, winners.select("file_name"))
 
 
+def append_commit(
+    spark: SparkSession, root: str, prev: Commit, target: str, arrived: DataFrame, batch_id: int | None = None
+) -> Commit:
+    """Append the commit row that makes the version written in ``target`` the current one."""
+    version = prev.version + 1
+    high = arrived.agg(F.max("received_at")).first()[0]
+    watermark = max([w for w in (prev.watermark, high) if w is not None], default=None)
+    row = [(version, target, watermark, batch_id, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))]
+    log = spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
+    log.write.mode("append").option("timestampNTZFormat", TS_FORMAT).json(os.path.join(root, COMMITS))
+    return Commit(version, target, watermark, batch_id)
+
+
 def commit_version(
     spark: SparkSession,
     root: str,
@@ -132,16 +145,10 @@ def commit_version(
     batch_id: int | None = None,
 ) -> Commit:
     """Write ``tables`` as the next version in a fresh folder, then append the commit row."""
-    version = prev.version + 1
-    target = new_version_dir(root, version)
+    target = new_version_dir(root, prev.version + 1)
     for name, df in tables.items():
         df.write.parquet(os.path.join(target, name))
-    high = arrived.agg(F.max("received_at")).first()[0]
-    watermark = max([w for w in (prev.watermark, high) if w is not None], default=None)
-    row = [(version, target, watermark, batch_id, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))]
-    log = spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
-    log.write.mode("append").option("timestampNTZFormat", TS_FORMAT).json(os.path.join(root, COMMITS))
-    return Commit(version, target, watermark, batch_id)
+    return append_commit(spark, root, prev, target, arrived, batch_id)
 
 
 def read_version_table(spark: SparkSession, root: str, name: str, schema: str, commit: Commit | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ def build_and_publish(spark: SparkSession, src: SourceTables, root: str) -> tupl
     )
 
     clean_path = os.path.join(base, "staging", "clean_sales")
-    pub.write_counted(cleaning.clean_sales(src.deliveries, src.order_lines), clean_path)
+    pub.write_counted(cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered), clean_path)
     clean = spark.read.parquet(clean_path)
 
     built = star.build_star(clean, src.city_regions)

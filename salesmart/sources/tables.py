@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def needs_spreading(lines: DataFrame, min_partitions: int | None = None) -> bool:
+    target = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
+    return lines.rdd.getNumPartitions() < target
+
+
 def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give a scan of order lines at least one partition per core, hashed by delivery.
 
@@ -49,12 +54,17 @@ class SourceTables:
     order_lines: DataFrame
     deliveries: DataFrame
     city_regions: DataFrame | None = None
+    # True when order_lines was spread by delivery_id on reading (see spread_lines).
+    lines_clustered: bool = False
 
 
 def read_sources(spark: SparkSession, data_dir: str, with_regions: bool = True) -> SourceTables:
     regions = read_table(spark, data_dir, "city_regions") if with_regions else None
+    lines = read_table(spark, data_dir, "order_lines")
+    spread = needs_spreading(lines)
     return SourceTables(
-        order_lines=spread_lines(read_table(spark, data_dir, "order_lines")),
+        order_lines=spread_lines(lines) if spread else lines,
         deliveries=read_table(spark, data_dir, "deliveries"),
         city_regions=regions,
+        lines_clustered=spread,
     )

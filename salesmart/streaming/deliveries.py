@@ -86,25 +86,29 @@ class ArrivalHandler:
         order_lines = spark.read.parquet(self.lines_path)
         plan = incremental.plan_merge(spark, prev, root, arrived, order_lines)
 
+        # Write the merged lines first and derive the rest from the written copy,
+        # so the merge is evaluated once per batch.
+        target = incremental.new_version_dir(root, prev.version + 1)
+        plan.lines.write.parquet(os.path.join(target, "lines"))
+        plan.files.write.parquet(os.path.join(target, "files"))
+        lines_next = spark.read.parquet(os.path.join(target, "lines"))
+
         old_lines = incremental.read_lines(spark, root, prev)
         removed = old_lines.join(plan.replaced_names, "file_name", "left_semi")
-        added = plan.lines.join(plan.replaced_names, "file_name", "left_semi")
+        added = lines_next.join(plan.replaced_names, "file_name", "left_semi")
         touched = removed.select(*STORE_DAY_KEYS).unionByName(added.select(*STORE_DAY_KEYS)).distinct()
         old_totals = incremental.read_version_table(spark, root, "store_day", STORE_DAY_SCHEMA, prev)
-        fresh = store_day_totals(plan.lines.join(touched, STORE_DAY_KEYS, "left_semi"))
-        totals = old_totals.join(touched, STORE_DAY_KEYS, "left_anti").unionByName(fresh)
-
-        status = incremental.read_version_table(spark, root, "status", STATUS_SCHEMA, prev).unionByName(
-            arrival_status(arrived, order_lines)
+        fresh = store_day_totals(lines_next.join(touched, STORE_DAY_KEYS, "left_semi"))
+        old_totals.join(touched, STORE_DAY_KEYS, "left_anti").unionByName(fresh).write.parquet(
+            os.path.join(target, "store_day")
         )
-        violations = incremental.read_version_table(spark, root, "violations", VIOLATIONS_SCHEMA, prev).unionByName(
+        incremental.read_version_table(spark, root, "status", STATUS_SCHEMA, prev).unionByName(
+            arrival_status(arrived, order_lines)
+        ).write.parquet(os.path.join(target, "status"))
+        incremental.read_version_table(spark, root, "violations", VIOLATIONS_SCHEMA, prev).unionByName(
             sales_rule_violations(arrived, order_lines)
-        )
-        incremental.commit_version(
-            spark, root, prev,
-            {"lines": plan.lines, "files": plan.files, "status": status, "violations": violations, "store_day": totals},
-            arrived, batch_id,
-        )
+        ).write.parquet(os.path.join(target, "violations"))
+        incremental.append_commit(spark, root, prev, target, arrived, batch_id)
 
 
 def start_delivery_stream(
