@@ -139,13 +139,16 @@ def store_segments(fact: DataFrame, products: DataFrame, k: int = 4, seed: int =
     feature_cols = sorted(c for c in profiles.columns if c != "StoreID")
     vectors = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(profiles)
     n_stores = vectors.count()
-    model = KMeans(k=max(1, min(k, n_stores)), seed=seed, featuresCol="features", predictionCol="segment").fit(vectors)
+    if n_stores >= 2:
+        model = KMeans(k=min(k, n_stores), seed=seed, featuresCol="features", predictionCol="segment")
+        segments = model.fit(vectors).transform(vectors)
+    else:
+        segments = vectors.withColumn("segment", F.lit(0))  # one store or none: a single segment
     totals = fact.groupBy("StoreID").agg(M.total_revenue().alias("revenue"), M.total_orders().alias("orders"))
     by_hour = fact.groupBy("StoreID", "Hour").agg(F.sum("Revenue").alias("_r"))
     peak = by_hour.groupBy("StoreID").agg(F.max_by("Hour", F.struct("_r", F.negative("Hour"))).alias("peak_hour"))
     return (
-        model.transform(vectors)
-        .select("StoreID", F.col("segment").cast("int").alias("segment"))
+        segments.select("StoreID", F.col("segment").cast("int").alias("segment"))
         .join(totals, "StoreID", "left")
         .join(peak, "StoreID", "left")
     )
@@ -245,7 +248,14 @@ def customer_type_model(fact: DataFrame, test_share: float = 0.2, seed: int = 5)
     numeric = ["lines", "units", "revenue", "discount"]
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + numeric, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data.where("split = 'train'"))
+    spark = fact.sparkSession
+    schema = "split string, orders bigint, returning_share double, accuracy double, auc double"
+    train = data.where("split = 'train'")
+    if train.select("label").distinct().count() < 2:
+        # Nothing to learn from (no orders, or only one customer type): report the split sizes only.
+        sizes = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
+        return spark.createDataFrame([(s, int(sizes.get(s, 0)), None, None, None) for s in ("train", "test")], schema)
+    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
     scored = model.transform(data)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     rows = []
@@ -256,9 +266,7 @@ def customer_type_model(fact: DataFrame, test_share: float = 0.2, seed: int = 5)
             F.avg("label").alias("returning_share"),
             F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
         ).first()
-        auc = evaluator.evaluate(part) if stats["orders"] else None
+        labels = part.select("label").distinct().count()
+        auc = evaluator.evaluate(part) if labels == 2 else None
         rows.append((split, int(stats["orders"]), stats["returning_share"], stats["accuracy"], auc))
-    spark = fact.sparkSession
-    return spark.createDataFrame(
-        rows, "split string, orders bigint, returning_share double, accuracy double, auc double"
-    )
+    return spark.createDataFrame(rows, schema)
