@@ -274,7 +274,7 @@ def regional_store_share(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_sources(spark, data_dir)
     clean = cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
     stores = clean.select("Store", "City").distinct()
-    return reports.regional_store_share(stores, star.dim_location(stores, src.city_regions))
+    return reports.regional_store_share(stores, star.location_mapping(src.city_regions))
 
 
 # ------------------------------------------------------------ audits
@@ -286,13 +286,13 @@ def hour_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.repeated_line_audit(_clean(spark, data_dir))
+    return audits.repeated_line_audit(_materialised_clean(spark, data_dir))
 
 
 def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_sources(spark, data_dir, False)
     clean = cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
-    return audits.late_line_audit(src.deliveries, src.order_lines, clean)
+    return audits.late_line_audit(src.deliveries, clean)
 
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:

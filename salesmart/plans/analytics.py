@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import calendar
 from ..functions import measures as M
 from ..operators import itemsets as itemset_ops
+from ..session import reliable_checkpoint
 
 
 # ------------------------------------------------------------------ sketches
@@ -72,8 +73,12 @@ def order_items(clean: DataFrame) -> DataFrame:
 
 
 def product_pairs(clean: DataFrame) -> DataFrame:
-    """Pairs of products bought in the same order with orders, support and lift."""
-    items = order_items(clean)
+    """Pairs of products bought in the same order with orders, support and lift.
+
+    The item table is read three times (pairs, single supports, order count),
+    so it is written to the checkpoint folder once first.
+    """
+    items = reliable_checkpoint(order_items(clean))
     return itemset_ops.pair_counts(items, "OrderID", "Product", "product_a", "product_b")
 
 

@@ -58,10 +58,14 @@ def repeated_line_audit(clean: DataFrame) -> DataFrame:
     )
 
 
-def late_line_audit(deliveries: DataFrame, order_lines: DataFrame, clean: DataFrame) -> DataFrame:
-    """Accepted files holding orders dated before or after the month they cover."""
-    accepted = accepted_deliveries(deliveries, order_lines).select("delivery_id", "file_name", "period_start")
-    per_delivery = clean.join(accepted, "delivery_id").groupBy("delivery_id", "file_name", "period_start").agg(
+def late_line_audit(deliveries: DataFrame, clean: DataFrame) -> DataFrame:
+    """Accepted files holding orders dated before or after the month they cover.
+
+    Every cleaned line belongs to an accepted delivery, so the cleaned lines
+    only need the covered month of their file, looked up from the manifest.
+    """
+    months = deliveries.select("delivery_id", "file_name", "period_start")
+    per_delivery = clean.join(months, "delivery_id").groupBy("delivery_id", "file_name", "period_start").agg(
         F.count_if(F.col("OrderDate") < F.col("period_start")).alias("late_lines"),
         F.count_if(F.col("OrderDate") > F.last_day("period_start")).alias("ahead_lines"),
         F.min("OrderDate").alias("earliest_date"),

@@ -54,7 +54,10 @@ def measure_card(lines: DataFrame, slicer: Mapping[str, Sequence] | None = None)
     def when_in(c: str) -> Column:
         return F.when(F.col("_in"), F.col(c))
 
-    card = inside.agg(
+    # One pass: rollup gives a row per store (for the top store) and a grand
+    # total row (for the card); the final aggregate reads those few rows.
+    rolled = inside.rollup("Store").agg(
+        F.grouping_id().alias("_gid"),
         F.sum(when_in("Revenue")).alias("total_revenue"),
         F.sum(when_in("Profit")).alias("total_profit"),
         F.sum(when_in("Quantity")).cast("bigint").alias("total_units"),
@@ -63,15 +66,22 @@ def measure_card(lines: DataFrame, slicer: Mapping[str, Sequence] | None = None)
         _type_revenue("New").alias("_new_revenue"),
         _type_revenue("Returning").alias("_returning_revenue"),
     )
-    per_store = inside.where("_in").groupBy("Store").agg(F.sum("Revenue").alias("_revenue"))
-    top = (
-        per_store.withColumn("_max", F.max("_revenue").over(Window.partitionBy()))
-        .where(F.col("_revenue") == F.col("_max"))
-        .agg(F.min("Store").alias("top_store_name"), F.sum("_revenue").alias("top_store_sales"))
+    is_store = (F.col("_gid") == 0) & (F.col("_lines") > 0)
+    best = F.max(F.when(is_store, F.col("total_revenue"))).over(Window.partitionBy())
+    top = is_store & (F.col("total_revenue") == F.col("_best"))
+
+    def total(c: str):
+        return F.max(F.when(F.col("_gid") == 1, F.col(c))).alias(c)
+
+    card = rolled.withColumn("_best", best).agg(
+        total("total_revenue"), total("total_profit"), total("total_units"), total("total_orders"),
+        total("_lines"), total("_new_revenue"), total("_returning_revenue"),
+        F.min(F.when(top, F.col("Store"))).alias("top_store_name"),
+        F.sum(F.when(top, F.col("total_revenue"))).alias("top_store_sales"),
     )
-    one = F.lit(1).alias("_one")
-    return card.select("*", one).join(top.select("*", one), "_one", "left").select(
-        "total_revenue", "total_profit", "total_units", "total_orders",
+    return card.select(
+        "total_revenue", "total_profit", "total_units",
+        F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
         M.safe_divide("total_revenue", "total_orders").alias("aov"),
         M.safe_divide("total_revenue", "total_units").alias("average_price"),
         M.safe_divide("total_revenue", "_lines").alias("avg_customer_spend"),

@@ -167,18 +167,32 @@ def payment_profitability(clean: DataFrame) -> DataFrame:
 
 
 def store_kpis(clean: DataFrame) -> DataFrame:
-    """One row: stores (distinct Store and City), revenue, orders, aov and the top store name."""
-    totals = clean.agg(
+    """One row: stores (distinct Store and City), revenue, orders, aov and the top store name.
+
+    A single ``rollup`` over Store yields the per-name revenue (for the top
+    store) and the grand totals, so the cleaned lines are read once.
+    """
+    rolled = clean.rollup("Store").agg(
+        F.grouping_id().alias("_gid"),
         F.count_distinct("Store", "City").alias("stores"),
         M.total_revenue().alias("revenue"),
         M.total_orders().alias("orders"),
     )
-    top = top_store(clean).agg(F.min("Store").alias("top_store"))
-    one = F.lit(1).alias("_one")
-    return (
-        totals.select("*", one)
-        .join(top.select("*", one), "_one", "left")
-        .select("stores", "revenue", "orders", M.safe_divide("revenue", "orders").alias("aov"), "top_store")
+    best = F.max(F.when(F.col("_gid") == 0, F.col("revenue"))).over(Window.partitionBy())
+    top = (F.col("_gid") == 0) & (F.col("revenue") == F.col("_best"))
+
+    def total(c: str):
+        return F.max(F.when(F.col("_gid") == 1, F.col(c))).alias(c)
+
+    card = rolled.withColumn("_best", best).agg(
+        total("stores"), total("revenue"), total("orders"), F.min(F.when(top, F.col("Store"))).alias("top_store")
+    )
+    return card.select(
+        F.coalesce("stores", F.lit(0)).alias("stores"),
+        "revenue",
+        F.coalesce("orders", F.lit(0)).alias("orders"),
+        M.safe_divide("revenue", "orders").alias("aov"),
+        "top_store",
     )
 
 
@@ -340,9 +354,13 @@ def region_month_trend(geo: DataFrame) -> DataFrame:
     )
 
 
-def regional_store_share(stores: DataFrame, locations: DataFrame) -> DataFrame:
-    """Share of the store count per Region (null Region for unmapped cities)."""
-    per_region = stores.join(locations, "City", "left").groupBy("Region").agg(
+def regional_store_share(stores: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Share of the store count per Region (null Region for unmapped cities).
+
+    ``stores`` holds distinct (Store, City) pairs, ``mapping`` the trimmed
+    city to province and region mapping.
+    """
+    per_region = stores.join(mapping, "City", "left").groupBy("Region").agg(
         F.count(F.lit(1)).alias("stores")
     )
     return with_share(per_region, "stores", "share")
