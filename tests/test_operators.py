@@ -74,3 +74,16 @@ def test_frequent_itemsets_match_brute_force(spark):
         if not found:
             break
     assert got == want
+
+
+def test_dense_keys_many_buckets(spark, monkeypatch):
+    from salesmart.operators import keys as keys_module
+
+    monkeypatch.setattr(keys_module, "KEYS_PER_BUCKET", 97)
+    rnd = random.Random(11)
+    values = sorted({rnd.randint(0, 10**6) for _ in range(5000)})
+    df = spark.createDataFrame([(f"{v:07d}",) for v in values], "k string")
+    dim, n = dense_keys(df, ["k"], "id", "K%05d", single_task_limit=0)
+    got = dict((r["k"], r["id"]) for r in dim.collect())
+    assert n == len(values)
+    assert [got[f"{v:07d}"] for v in values] == [f"K{i:05d}" for i in range(1, len(values) + 1)]
