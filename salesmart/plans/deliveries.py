@@ -180,24 +180,25 @@ def accepted_deliveries(deliveries: DataFrame, order_lines: DataFrame) -> DataFr
     )
 
 
-def sales_rule_violations(deliveries: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Per current, header-ok delivery and broken rule: failures, first five rows, first_rule.
+def delivery_rule_summary(order_lines: DataFrame) -> DataFrame:
+    """Per delivery: data_rows, failing_lines, and for every rule its failures and failing rows.
 
-    One aggregate per delivery computes, for every rule, the number of failing
-    lines and the sorted row numbers of the failing lines (at most one file's
-    worth; lines that pass add nothing), then the result is unpivoted to one
-    row per broken rule.  No filter is placed over the parsed cells: Catalyst
-    would push it below the staged parsing and evaluate every parser inside it.
+    One aggregate over the parsed lines: per rule a count and the sorted row
+    numbers of the failing lines (at most one file's worth; lines that pass add
+    nothing).  No filter is placed over the parsed cells: Catalyst would push it
+    below the staged parsing and evaluate every parser inside it.
     """
-    header_ok = delivery_status(deliveries, order_lines).where(F.col("status") == "ok").select("delivery_id")
-    lines = parsed_lines(order_lines.join(header_ok, "delivery_id", "left_semi"))
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("data_rows"), F.count_if(line_fails()).alias("failing_lines")]
     for name, fail in rule_failures():
         aggs += [
             F.count_if(fail).alias(f"{name}__n"),
             F.array_sort(F.collect_list(F.when(fail, F.col("row_no")))).alias(f"{name}__rows"),
         ]
-    per_delivery = lines.groupBy("delivery_id").agg(*aggs)
+    return parsed_lines(order_lines).groupBy("delivery_id").agg(*aggs)
+
+
+def violations_from_summary(summary: DataFrame) -> DataFrame:
+    """Unpivot a :func:`delivery_rule_summary` to one row per delivery and broken rule."""
     rules = F.explode(
         F.array(*[
             F.struct(
@@ -208,8 +209,19 @@ def sales_rule_violations(deliveries: DataFrame, order_lines: DataFrame) -> Data
             for i, name in enumerate(RULE_NAMES)
         ])
     ).alias("r")
-    broken = per_delivery.select("delivery_id", rules).select("delivery_id", "r.*").where(F.col("failures") > 0)
+    broken = summary.select("delivery_id", rules).select("delivery_id", "r.*").where(F.col("failures") > 0)
     first = F.min("_order").over(Window.partitionBy("delivery_id"))
     return broken.select(
         "delivery_id", "rule", "failures", "first_rows", (F.col("_order") == first).alias("first_rule")
     )
+
+
+def sales_rule_violations(deliveries: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Per current, header-ok delivery and broken rule: failures, first five rows, first_rule.
+
+    One aggregate per delivery (see :func:`delivery_rule_summary`), unpivoted
+    to one row per broken rule.
+    """
+    header_ok = delivery_status(deliveries, order_lines).where(F.col("status") == "ok").select("delivery_id")
+    lines = order_lines.join(header_ok, "delivery_id", "left_semi")
+    return violations_from_summary(delivery_rule_summary(lines))

@@ -96,8 +96,19 @@ class MergePlan:
     replaced_names: DataFrame
 
 
-def plan_merge(spark: SparkSession, prev: Commit, root: str, arrived: DataFrame, order_lines: DataFrame) -> MergePlan:
-    """Work out which arrived deliveries win their file name and what the stored lines become."""
+def plan_merge(
+    spark: SparkSession,
+    prev: Commit,
+    root: str,
+    arrived: DataFrame,
+    order_lines: DataFrame,
+    checked: DataFrame | None = None,
+) -> MergePlan:
+    """Work out which arrived deliveries win their file name and what the stored lines become.
+
+    ``checked`` may carry the arrived deliveries' header status and failing
+    line counts when the caller has them already; otherwise they are computed.
+    """
     newest = current_deliveries(arrived).select("file_name", "delivery_id", "received_at")
     stored = read_file_state(spark, root, prev)
     old = stored.select(
@@ -110,7 +121,9 @@ def plan_merge(spark: SparkSession, prev: Commit, root: str, arrived: DataFrame,
 
     winner_rows = arrived.join(winners.select("delivery_id"), "delivery_id", "left_semi")
     winner_lines = order_lines.join(winners.select("delivery_id"), "delivery_id", "left_semi")
-    status = header_status(winner_rows, delivery_line_summary(winner_lines)).select(
+    if checked is None:
+        checked = header_status(winner_rows, delivery_line_summary(winner_lines))
+    status = checked.join(winners.select("delivery_id"), "delivery_id", "left_semi").select(
         "delivery_id", ((F.col("status") == "ok") & (F.col("failing_lines") == 0)).alias("accepted")
     )
     decided = winners.join(status, "delivery_id").select("file_name", "delivery_id", "received_at", "accepted")

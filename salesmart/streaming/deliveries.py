@@ -9,7 +9,7 @@ it as one committed version of the stored state:
 * ``lines``: the cleaned sales table, each file name's lines replaced by its
   newest delivery (or removed when that delivery is rejected);
 * ``status``: one row per arrived delivery with its acceptance status;
-* ``violations``: the rule report of the arrived deliveries;
+* ``violations``: the rule report of the arrived deliveries whose header is fine;
 * ``store_day``: revenue, profit, units, orders and lines per store and order
   date, recomputed only for the (store, city, date) keys a batch touched, so
   re-deliveries retract their old lines and late lines correct past days.
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..functions import measures as M
 from ..plans import incremental
-from ..plans.deliveries import delivery_line_summary, header_status, sales_rule_violations
+from ..plans.deliveries import delivery_rule_summary, header_status, violations_from_summary
 
 DELIVERIES_SCHEMA = (
     "delivery_id bigint, file_name string, period_start date, received_at timestamp_ntz, "
@@ -57,10 +57,8 @@ def store_day_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def arrival_status(arrived: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Status of every arrived delivery: its header status, else 'bad_rows' or 'ok'."""
-    lines = order_lines.join(arrived.select("delivery_id"), "delivery_id", "left_semi")
-    checked = header_status(arrived, delivery_line_summary(lines))
+def arrival_status(checked: DataFrame) -> DataFrame:
+    """Status of every arrived delivery from its header check: the header status, else 'bad_rows' or 'ok'."""
     status = F.when(F.col("status") != "ok", F.col("status")).when(F.col("failing_lines") > 0, "bad_rows").otherwise("ok")
     return checked.select(
         "delivery_id", "file_name", "received_at", status.alias("status"),
@@ -84,11 +82,18 @@ class ArrivalHandler:
         if arrived.isEmpty():
             return
         order_lines = spark.read.parquet(self.lines_path)
-        plan = incremental.plan_merge(spark, prev, root, arrived, order_lines)
+        target = incremental.new_version_dir(root, prev.version + 1)
+
+        # Check the arrived deliveries once: one per-delivery aggregate gives the
+        # header status inputs, the acceptance and the rule report.
+        arrived_lines = order_lines.join(arrived.select("delivery_id"), "delivery_id", "left_semi")
+        delivery_rule_summary(arrived_lines).write.parquet(os.path.join(target, "checks"))
+        summary = spark.read.parquet(os.path.join(target, "checks"))
+        checked = header_status(arrived, summary)
+        plan = incremental.plan_merge(spark, prev, root, arrived, order_lines, checked)
 
         # Write the merged lines first and derive the rest from the written copy,
         # so the merge is evaluated once per batch.
-        target = incremental.new_version_dir(root, prev.version + 1)
         plan.lines.write.parquet(os.path.join(target, "lines"))
         plan.files.write.parquet(os.path.join(target, "files"))
         lines_next = spark.read.parquet(os.path.join(target, "lines"))
@@ -103,10 +108,11 @@ class ArrivalHandler:
             os.path.join(target, "store_day")
         )
         incremental.read_version_table(spark, root, "status", STATUS_SCHEMA, prev).unionByName(
-            arrival_status(arrived, order_lines)
+            arrival_status(checked)
         ).write.parquet(os.path.join(target, "status"))
+        header_ok = checked.where(F.col("status") == "ok").select("delivery_id")
         incremental.read_version_table(spark, root, "violations", VIOLATIONS_SCHEMA, prev).unionByName(
-            sales_rule_violations(arrived, order_lines)
+            violations_from_summary(summary.join(header_ok, "delivery_id", "left_semi"))
         ).write.parquet(os.path.join(target, "violations"))
         incremental.append_commit(spark, root, prev, target, arrived, batch_id)
 
