@@ -24,7 +24,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import CLEAN_COLUMNS
@@ -46,6 +46,11 @@ class Commit:
     batch_id: int | None
 
 
+def ntz_literal(value: datetime.datetime) -> Column:
+    """A zone-free timestamp literal (from ISO text, so no local time zone is applied)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def last_commit(spark: SparkSession, root: str) -> Commit:
     try:
         log = spark.read.schema(COMMIT_SCHEMA).option("timestampNTZFormat", TS_FORMAT).json(os.path.join(root, COMMITS))
@@ -198,9 +203,9 @@ def merge_since_last(
     prev = last_commit(spark, root)
     arrived = deliveries
     if prev.watermark is not None:
-        arrived = arrived.where(F.col("received_at") > F.lit(prev.watermark))
+        arrived = arrived.where(F.col("received_at") > ntz_literal(prev.watermark))
     if until is not None:
-        arrived = arrived.where(F.col("received_at") <= F.lit(until))
+        arrived = arrived.where(F.col("received_at") <= ntz_literal(until))
     if arrived.isEmpty():
         return prev
     return merge_batch(spark, root, arrived, order_lines)
