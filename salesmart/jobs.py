@@ -439,3 +439,11 @@ def workbook_landing(spark: SparkSession, folder: str, deliveries: DataFrame, ou
     lines.write.parquet(os.path.join(out_dir, "order_lines"))
     files.write.parquet(os.path.join(out_dir, "manifest"))
     return spark.read.parquet(os.path.join(out_dir, "order_lines"))
+
+
+def delivery_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.delivery_arrival_lag(read_sources(spark, data_dir, False).deliveries)
+
+
+def price_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.price_consistency_audit(_clean(spark, data_dir))

@@ -160,3 +160,55 @@ def load_quality_by_month(deliveries: DataFrame, order_lines: DataFrame) -> Data
         F.coalesce(F.sum(F.when(F.col("accepted"), F.col("data_rows"))), F.lit(0)).cast("bigint").alias("lines_loaded"),
         F.coalesce(F.sum(F.when(~F.col("accepted"), F.col("data_rows"))), F.lit(0)).cast("bigint").alias("lines_rejected"),
     )
+
+
+def delivery_arrival_lag(deliveries: DataFrame) -> DataFrame:
+    """Per delivered file name: how many days after its month ended the first and the current delivery arrived.
+
+    One row per file_name with period_start, deliveries (count), first and
+    current arrival, and the lag of each in whole days after the last day of
+    the covered month (negative when a file arrived before the month ended).
+    A grouped aggregate over the manifest; no order lines are read.
+    """
+    latest = F.max(F.struct("received_at", "delivery_id"))
+    per_name = deliveries.groupBy("file_name").agg(
+        F.min("period_start").alias("period_start"),
+        M.line_count().alias("deliveries"),
+        F.min("received_at").alias("first_received"),
+        latest.getField("received_at").alias("current_received"),
+        latest.getField("delivery_id").alias("delivery_id"),
+    )
+    month_end = F.last_day("period_start")
+    return per_name.select(
+        "file_name", "period_start", "delivery_id", "deliveries", "first_received", "current_received",
+        F.datediff(F.to_date("first_received"), month_end).alias("first_lag_days"),
+        F.datediff(F.to_date("current_received"), month_end).alias("current_lag_days"),
+    )
+
+
+def price_consistency_audit(clean: DataFrame) -> DataFrame:
+    """Per product and size: the usual unit price and the lines that depart from it or from their own arithmetic.
+
+    ``usual_price`` is the most frequent UnitPrice of the product and size
+    (lowest on a tie); ``off_price_lines`` count lines at another price;
+    ``revenue_mismatch_lines`` count lines whose Revenue differs from
+    Quantity x UnitPrice - Discount by more than a cent, with the summed
+    difference.  Two grouped aggregates; the price counts are combined
+    map-side, so a best-selling product never gathers its lines in one task.
+    """
+    prices = clean.groupBy("Product", "Size", "UnitPrice").agg(M.line_count().alias("_n"))
+    usual = prices.groupBy("Product", "Size").agg(
+        F.max(F.struct(F.col("_n"), F.negative("UnitPrice").alias("_neg"))).alias("_best")
+    ).select("Product", "Size", F.negative(F.col("_best._neg")).alias("usual_price"))
+    expected = F.col("Quantity") * F.col("UnitPrice") - F.col("Discount")
+    gap = F.col("Revenue") - expected
+    return (
+        clean.join(usual, ["Product", "Size"])
+        .groupBy("Product", "Size", "usual_price")
+        .agg(
+            M.line_count().alias("lines"),
+            F.count_if(F.col("UnitPrice") != F.col("usual_price")).alias("off_price_lines"),
+            F.count_if(F.abs(gap) > F.lit(0.01)).alias("revenue_mismatch_lines"),
+            F.sum(F.when(F.abs(gap) > F.lit(0.01), gap)).cast("decimal(28,2)").alias("revenue_gap"),
+        )
+    )

@@ -629,3 +629,25 @@ FROM parsed"""
     )
     + ")"
 )
+
+DELIVERY_ARRIVAL_LAG = _q("""
+, per_name AS (SELECT file_name, min(period_start) AS period_start, count(*) AS deliveries,
+                      min(received_at) AS first_received FROM deliveries GROUP BY file_name)
+SELECT p.file_name, p.period_start, c.delivery_id, p.deliveries, p.first_received, c.received_at AS current_received,
+  CAST(datediff('day', last_day(p.period_start), CAST(p.first_received AS DATE)) AS INT) AS first_lag_days,
+  CAST(datediff('day', last_day(p.period_start), CAST(c.received_at AS DATE)) AS INT) AS current_lag_days
+FROM per_name p JOIN current_d c USING (file_name)
+""")
+
+PRICE_CONSISTENCY_AUDIT = _q("""
+, prices AS (SELECT Product, Size, UnitPrice, count(*) AS n FROM clean_sales GROUP BY Product, Size, UnitPrice),
+usual AS (SELECT Product, Size, UnitPrice AS usual_price FROM (
+  SELECT *, row_number() OVER (PARTITION BY Product, Size ORDER BY n DESC, UnitPrice ASC) AS r FROM prices) WHERE r = 1),
+gaps AS (SELECT c.*, u.usual_price, c.Revenue - (c.Quantity * c.UnitPrice - c.Discount) AS gap
+         FROM clean_sales c JOIN usual u USING (Product, Size))
+SELECT Product, Size, usual_price, count(*) AS lines,
+  count(*) FILTER (WHERE UnitPrice <> usual_price) AS off_price_lines,
+  count(*) FILTER (WHERE abs(gap) > 0.01) AS revenue_mismatch_lines,
+  CAST(sum(gap) FILTER (WHERE abs(gap) > 0.01) AS DECIMAL(28, 2)) AS revenue_gap
+FROM gaps GROUP BY Product, Size, usual_price
+""")

@@ -69,6 +69,8 @@ CASES = {
     "load_quality_by_month": (jobs.load_quality_by_month, S.LOAD_QUALITY_BY_MONTH),
     "product_pairs": (jobs.product_pairs, S.PRODUCT_PAIRS),
     "store_day_anomalies": (jobs.store_day_anomalies, S.STORE_DAY_ANOMALIES),
+    "delivery_arrival_lag": (jobs.delivery_arrival_lag, S.DELIVERY_ARRIVAL_LAG),
+    "price_consistency_audit": (jobs.price_consistency_audit, S.PRICE_CONSISTENCY_AUDIT),
 }
 
 
