@@ -73,3 +73,34 @@ def test_repeated_lines_are_kept(spark):
     rows = [line(1, 2), line(1, 3), line(1, 4, OrderID=2)]
     clean = cleaning.clean_sales(d, lines_df(spark, rows))
     assert clean.count() == 3
+
+
+def test_redelivery_changes_cell_by_cell(spark):
+    from salesmart.plans import audits
+
+    d = deliveries_df(spark, [delivery(1, "a.xlsx", received_day=1), delivery(2, "a.xlsx", received_day=4),
+                              delivery(3, "b.xlsx", received_day=2)])
+    nan = float("nan")
+    rows = [
+        line(1, 2, Revenue=nan, Hour=None), line(1, 3, Quantity="2"), line(1, 4),
+        line(2, 2, Revenue=nan, Hour=None), line(2, 3, Quantity="3", Store="North "), line(2, 5),
+        line(3, 2),
+    ]
+    got = {(r["file_name"], r["row_no"]): (r["change"], list(r["changed_columns"]))
+           for r in audits.redelivery_changes(d, lines_df(spark, rows)).collect()}
+    assert got == {
+        ("a.xlsx", 3): ("changed", ["Store", "Quantity"]),
+        ("a.xlsx", 4): ("removed", []),
+        ("a.xlsx", 5): ("added", []),
+    }
+
+
+def test_source_profile_counts(spark):
+    from salesmart.plans import cleaning
+
+    nan = float("nan")
+    rows = [line(1, 2, Revenue=nan, Store=" "), line(1, 3, Revenue=nan, Store=None), line(1, 4, Revenue=2.0)]
+    prof = {r["column_name"]: r for r in cleaning.source_profile(lines_df(spark, rows)).collect()}
+    assert (prof["Revenue"]["distinct_values"], prof["Revenue"]["valid"]) == (2, 1)
+    assert (prof["Store"]["nulls"], prof["Store"]["blanks"], prof["Store"]["valid"]) == (1, 1, 1)
+    assert prof["DayName"]["valid"] == 3 and prof["OrderID"]["rows"] == 3
