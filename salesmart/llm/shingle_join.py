@@ -4,11 +4,13 @@ Candidates come from token-combination prefixes.  The shingles of a text are
 ordered from rare to frequent.  Two texts that are similar enough must share a
 shingle near the front of that order, so only the front is indexed:
 
-* a rare shingle is indexed alone, within the first ``n - overlap + 1``;
-* a frequent shingle is indexed only together with the next one.  If the rarest
-  shared shingle is frequent, all shared ones are, and they outnumber the
-  unshared ones so far that two of them must be neighbours in both texts
-  within a prefix extended by ``spread + 2`` places.
+* a rare shingle is indexed alone, within the first ``n - overlap + k`` places.
+  Similar texts share ``k`` of these, so a text that meets others in fewer keys
+  has no partner; ``k`` grows with the text, by one per 20 shingles;
+* a frequent shingle is indexed only together with the next one.  If fewer than
+  ``k`` rare shingles are shared, the shared frequent ones outnumber the unshared
+  so far that two of them must be neighbours in both texts, within a prefix
+  extended by another ``spread + 2`` places.
 
 Frequencies come from a table of hashed counters of fixed size over the whole
 corpus.  They only decide the order, so an overestimate costs work, not links.
@@ -22,6 +24,7 @@ classes is compared pair by pair.  No link that joins two classes is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +39,10 @@ COUNTER_BITS = 20
 BLOCK = 1 << 12
 FILTER_BITS = 23
 PARITY_BITS = 512
-STAR_ROUNDS = 2
+#: Rounds in which sets are compared with central ones, and central sets that a group of copies has in each.
+STAR_ROUNDS, CENTRES = 2, 16
+#: Shingles per shared key that is asked for beyond the first.
+KEY_STEP = 20
 
 _PROFILE = "id long, n int, set_id long, block int, counts binary"
 _INDEX = "token long, set_id long, n int"
@@ -99,16 +105,18 @@ def _add_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, percent: int) -> np.ndarray:
-    """Index keys of one set: rare shingles of the prefix, and neighbours among frequent ones."""
+    """Index keys of one set: rare shingles of the prefix (even), and neighbours among frequent ones (odd)."""
     n = len(shingles)
     unshared = n - -(-percent * n // 100)
     spread = (100 - percent) * n // percent
     seen = np.minimum(counts[_slots(shingles)], 65535).astype(np.uint16)
-    order = np.argsort(seen, kind="stable")[: unshared + spread + 2]
+    prefix = unshared + 1 + n // KEY_STEP
+    order = np.argsort(seen, kind="stable")[: prefix + spread + 2]
     ordered, common = shingles[order], seen[order] > frequent
-    rare = ordered[: unshared + 1][~common[: unshared + 1]]
+    rare = ordered[:prefix][~common[:prefix]]
     pairs = ordered[common]
-    return np.concatenate([rare, mix(pairs[:-1] + mix(pairs[1:]))])
+    one = np.uint64(1)
+    return np.concatenate([rare & ~one, mix(pairs[:-1] + mix(pairs[1:])) | one])
 
 
 def _index(width: int, percent: int, frequent_over: int, counters):
@@ -183,24 +191,33 @@ def _filter_bits(candidates: DataFrame) -> bytes:
     return bytes(bits)
 
 
+def _with_partners(index: DataFrame, percent: int) -> DataFrame:
+    """Drop the sets that meet others in too few keys to be similar to any."""
+    n, odd = F.first("n"), F.max(F.col("token").bitwiseAND(1))
+    met = index.groupBy("set_id").agg(F.count(F.lit(1)).alias("keys"), n.alias("n"), odd.alias("odd"))
+    possible = met.where((F.col("odd") == 1) | (F.col("keys") > F.floor(F.floor(F.col("n") * percent / 100) / KEY_STEP)))
+    return index.join(possible.select("set_id"), "set_id", "left_semi")
+
+
 def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return (a * percent <= b * 100) & (b * percent <= a * 100)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keep the pairs (u, v) whose sets are similar.
+def _parity_fits(a: str, b: str, n: Column, m: Column, percent: int) -> Column:
+    """Whether two sets can be similar: each cell of different parity holds an unshared shingle."""
+    words = range(PARITY_BITS // 64)
+    unshared = reduce(Column.__add__, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in words])
+    return unshared * (100 + percent) <= (n + m) * (100 - percent)
 
-    Cells of different parity hold at least one unshared shingle each, which
-    rules out most dissimilar pairs before any full set is moved.
-    """
-    small = sets.select("set_id", F.size("shingles").alias("n"), "parity")
-    near = (
-        pairs.join(small.toDF("u", "nu", "pu"), "u").join(small.toDF("v", "nv", "pv"), "v")
-        .where(F.expr("aggregate(zip_with(pu, pv, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
-               * (100 + percent) <= (F.col("nu") + F.col("nv")) * (100 - percent))
-        .select("u", "v")
-    )
-    full = near.join(sets.select(F.col("set_id").alias("u"), F.col("shingles").alias("su")), "u").join(
+
+def _plausible(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    both = pairs.join(parities.toDF("u", "nu", "pu"), "u").join(parities.toDF("v", "nv", "pv"), "v")
+    return both.where(_parity_fits("pu", "pv", F.col("nu"), F.col("nv"), percent)).select("u", "v")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Keep the pairs (u, v) whose full sets are similar."""
+    full = pairs.join(sets.select(F.col("set_id").alias("u"), F.col("shingles").alias("su")), "u").join(
         sets.select(F.col("set_id").alias("v"), F.col("shingles").alias("sv")), "v"
     )
     both = F.size(F.array_intersect("su", "sv"))
@@ -219,18 +236,23 @@ def _with_class(index: DataFrame, classes: DataFrame | None) -> DataFrame:
 
 
 def _star_pairs(rows: DataFrame, turn: int, percent: int) -> DataFrame:
-    """For each set, the central set of its keys with which it shares most keys."""
-    order = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("h"), F.col("set_id").alias("v"), F.col("n").alias("m"), F.col("class").alias("c"))
+    """Each set with the central sets of its keys.
+
+    Keys that a group of near copies shares agree on a few centres, however many
+    keys and copies there are.
+    """
+    luck = F.xxhash64("set_id", F.lit(turn), F.pmod(F.shiftright("token", 1), F.lit(CENTRES)))
+    order = F.struct(luck.alias("h"), F.col("set_id").alias("v"), F.col("n").alias("m"), F.col("class").alias("c"))
     centres = rows.groupBy("token").agg(F.min(order).alias("centre")).select("token", "centre.v", "centre.m", "centre.c")
     met = rows.join(centres, "token").where((F.col("class") != F.col("c")) & _sizes_fit(F.col("n"), F.col("m"), percent))
-    shared = met.groupBy("set_id", "v").agg(F.count(F.lit(1)).alias("k"))
-    return shared.groupBy("set_id").agg(F.max_by("v", F.struct("k", "v")).alias("v")).withColumnRenamed("set_id", "u")
+    return met.select(F.least("set_id", "v").alias("u"), F.greatest("set_id", "v").alias("v")).distinct()
 
 
-def _remaining_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different classes that share a key."""
-    other = rows.toDF("token", "v", "m", "c")
-    fits = _sizes_fit(F.col("n"), F.col("m"), percent)
+def _remaining_pairs(rows: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """All plausible pairs of different classes that share a key."""
+    rows = rows.join(parities.select("set_id", "parity"), "set_id").select("token", "set_id", "n", "class", "parity")
+    fits = _sizes_fit(F.col("n"), F.col("m"), percent) & _parity_fits("parity", "q", F.col("n"), F.col("m"), percent)
+    other = rows.toDF("token", "v", "m", "c", "q")
     return rows.join(other, "token").where((F.col("class") < F.col("c")) & fits).select(F.col("set_id").alias("u"), "v").distinct()
 
 
@@ -264,16 +286,18 @@ def link_similar_texts(
         .where("lo <> hi").select("token", "set_id", "n").distinct(),
         "shingle-index",
     )
+    index = stored(_with_partners(index, percent), "shingle-index")
     wanted = spark.sparkContext.broadcast(_filter_bits(index))
     sets = stored(only_text.mapInArrow(_wanted_sets(width, wanted), _SETS).dropDuplicates(["set_id"]), "shingle-sets")
 
     links, classes = stored(spark.createDataFrame([], "u long, v long"), "shingle-links"), None
-    for turn in range(STAR_ROUNDS + 1):
-        rows = _with_class(index, classes)
-        pairs = _star_pairs(rows, turn, percent) if turn < STAR_ROUNDS else _remaining_pairs(rows, percent)
+    parities = sets.select("set_id", F.size("shingles").alias("n"), "parity")
+    for turn in range(STAR_ROUNDS):
+        pairs = _plausible(_star_pairs(_with_class(index, classes), turn, percent), parities, percent)
         links = stored(links.union(_verified(pairs, sets, percent)), "shingle-links")
-        if turn < STAR_ROUNDS:
-            classes = stored(connected_components(links), "shingle-classes")
+        classes = stored(connected_components(links), "shingle-classes")
+    pairs = _remaining_pairs(_with_class(index, classes), parities, percent)
+    links = stored(links.union(_verified(pairs, sets, percent)), "shingle-links")
 
     lookup = smallest_members(profile.where("n > 0").select(F.col("set_id").alias("key"), "id"), links)
     lookup = lookup.withColumnRenamed("key", "set_id")
