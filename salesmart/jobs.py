@@ -25,7 +25,7 @@ DEFAULT_SLICER = {"CustomerType": ["Returning"], "Region": ["Central", "Eastern"
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_sources(spark, data_dir, with_regions=False)
-    return cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
+    return cleaning.clean_sales(src.deliveries, src.order_lines)
 
 
 def _materialised_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def _geo(spark: SparkSession, data_dir: str) -> DataFrame:
     from .functions.calendar import calendar_columns
 
     src = read_sources(spark, data_dir)
-    clean = cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
+    clean = cleaning.clean_sales(src.deliveries, src.order_lines)
     geo = reports.sales_with_geography(clean, star.location_mapping(src.city_regions))
     return geo.select("*", *calendar_columns("OrderDate"))
 
@@ -100,7 +100,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_sources(spark, data_dir)
-    clean = cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
+    clean = cleaning.clean_sales(src.deliveries, src.order_lines)
     return star.dim_location(clean.select("City"), src.city_regions)
 
 
@@ -125,7 +125,11 @@ def measure_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliced_measures(spark: SparkSession, data_dir: str, slicer: dict | None = None) -> DataFrame:
-    return measure_plans.measure_card(_geo(spark, data_dir), DEFAULT_SLICER if slicer is None else slicer)
+    """The measures over the lines that a slicer keeps: star column -> allowed values."""
+    slicer = DEFAULT_SLICER if slicer is None else slicer
+    keyed = {"StoreID", "ProductID"} & set(slicer)
+    lines = star_join(spark, data_dir) if keyed else _geo(spark, data_dir)
+    return measure_plans.measure_card(lines, slicer)
 
 
 def top_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +276,7 @@ def geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_store_share(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_sources(spark, data_dir)
-    clean = cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
+    clean = cleaning.clean_sales(src.deliveries, src.order_lines)
     stores = clean.select("Store", "City").distinct()
     return reports.regional_store_share(stores, star.location_mapping(src.city_regions))
 
@@ -291,7 +295,7 @@ def repeated_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_sources(spark, data_dir, False)
-    clean = cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
+    clean = cleaning.clean_sales(src.deliveries, src.order_lines)
     return audits.late_line_audit(src.deliveries, clean)
 
 
@@ -310,7 +314,7 @@ def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_sources(spark, data_dir)
-    clean = cleaning.clean_sales(src.deliveries, src.order_lines, src.lines_clustered)
+    clean = cleaning.clean_sales(src.deliveries, src.order_lines)
     return audits.unmapped_cities(clean, star.location_mapping(src.city_regions))
 
 

@@ -5,14 +5,10 @@ code-point order, which is Spark's byte order for UTF-8), then formatted with a
 prefix and zero padding.  A new member renumbers the members after it, so the
 fact and its dimensions must always be published together.
 
-Two exact plans, picked by a size check on the distinct key count:
-
-* up to ``single_task_limit`` keys: one ``row_number`` over a global order;
-  the window runs in one task, but its input is proven small by the count;
-* above it: the keys are split into ordered buckets by boundaries drawn from
-  a bounded sample; each bucket is numbered by its own window (in parallel)
-  and shifted by the number of keys in all earlier buckets.  Bucket ids are a
-  pure function of the key, so re-running any task gives the same numbers.
+The keys are split into ordered buckets by boundaries drawn from a bounded
+sample; each bucket is numbered by its own window (in parallel) and shifted by
+the number of keys in all earlier buckets.  Bucket ids are a pure function of the
+key, so re-running any task gives the same numbers.
 """
 
 from __future__ import annotations
@@ -22,7 +18,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SINGLE_TASK_LIMIT = 1_000_000
 KEYS_PER_BUCKET = 500_000
 SAMPLES_PER_BUCKET = 20
 
@@ -42,7 +37,7 @@ def _bucket_of(key: Column, bounds: list[tuple]) -> Column:
 
 def _numbered_in_buckets(distinct: DataFrame, keys: list[str], n: int, seed: int) -> DataFrame:
     buckets = max(2, math.ceil(n / KEYS_PER_BUCKET))
-    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / n)
+    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(n, 1))
     sample = sorted(
         tuple(r) for r in distinct.sample(fraction=fraction, seed=seed).select(*keys).collect()
     )
@@ -69,7 +64,6 @@ def dense_keys(
     keys: list[str],
     key_name: str,
     pattern: str,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
     seed: int = 7,
 ) -> tuple[DataFrame, int]:
     """Number the distinct ``keys`` of ``df`` in ascending order; return (dimension, row count).
@@ -79,9 +73,6 @@ def dense_keys(
     """
     distinct = df.select(*keys).distinct()
     n = distinct.count()
-    if n <= single_task_limit:
-        numbered = distinct.withColumn("_n", F.row_number().over(Window.orderBy(*keys)))
-    else:
-        numbered = _numbered_in_buckets(distinct, keys, n, seed)
+    numbered = _numbered_in_buckets(distinct, keys, n, seed)
     dim = numbered.select(F.format_string(pattern, F.col("_n")).alias(key_name), *keys)
     return dim, n

@@ -8,14 +8,12 @@ cents.  Nothing is imputed; a delivery with any bad line is rejected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells
 from ..schema import CLEAN_COLUMNS, MONEY_COLUMNS, SHEET_COLUMNS, TEXT_COLUMNS
-from ..functions.cells import parse_cells
-from ..operators.joins import lookup_join
-from .deliveries import accepted_deliveries, current_deliveries, layout_ok, line_fails
+from .deliveries import accepted_deliveries
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -41,34 +39,16 @@ def _typed(parsed: DataFrame) -> DataFrame:
     return parsed.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS])
 
 
-def clean_sales(deliveries: DataFrame, order_lines: DataFrame, clustered: bool = False) -> DataFrame:
+def clean_sales(deliveries: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Cleaned order lines of accepted deliveries; key (delivery_id, row_no).
 
-    Two plans with the same result:
-
-    * default, for large landings: one aggregate over all lines decides
-      acceptance per delivery (only a row per delivery is shuffled); a semi
-      join on the accepted delivery ids (one row per file, broadcast when the
-      planner sees it is small, shuffled by delivery otherwise) then keeps
-      their lines, and a single projection types them.  The lines are scanned
-      twice but never shuffled whole.
-    * ``clustered=True``, when the lines are already hash-partitioned by
-      ``delivery_id`` (a small landing spread on reading): the cells are parsed
-      once, and a window per delivery, which needs no further shuffle, drops
-      every delivery that has a failing line.
+    One aggregate over all lines decides acceptance per delivery, so only a row
+    per delivery is shuffled for it.  A semi join on the accepted ids then keeps
+    their lines: it is a broadcast while the ids are few, and moves the lines by
+    delivery beyond that.  Landing the lines bucketed by delivery avoids the move.
     """
-    if not clustered:
-        accepted = accepted_deliveries(deliveries, order_lines).select("delivery_id")
-        return clean_lines(order_lines.join(accepted, "delivery_id", "left_semi"))
-
-    current = current_deliveries(deliveries).select("delivery_id")
-    layout = deliveries.join(current, "delivery_id", "left_semi").where(layout_ok(deliveries)).select("delivery_id")
-    # One id per delivered file: broadcast after counting it, so the lines keep
-    # their partitioning by delivery and the window needs no shuffle.
-    lines = lookup_join(order_lines, layout, "delivery_id", "left_semi", layout.count())
-    bad = F.max(line_fails().cast("int")).over(Window.partitionBy("delivery_id"))
-    parsed = parse_cells(lines, TEXT_COLUMNS).withColumn("_bad", bad).where(F.col("_bad") == 0)
-    return _typed(parsed)
+    accepted = accepted_deliveries(deliveries, order_lines).select("delivery_id")
+    return clean_lines(order_lines.join(accepted, "delivery_id", "left_semi"))
 
 
 def source_profile(order_lines: DataFrame) -> DataFrame:

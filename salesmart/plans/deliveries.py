@@ -117,7 +117,7 @@ def layout_ok(deliveries: DataFrame) -> Column:
     return (
         F.coalesce(F.array_contains("sheet_names", SALES_SHEET), F.lit(False))
         & (F.size(F.array_distinct(trimmed)) == F.size(trimmed))
-        & (F.size(F.filter(required, lambda c: ~F.array_contains(trimmed, c))) == 0)
+        & (F.size(F.filter(required, lambda c: ~F.array_contains(F.array_compact(trimmed), c))) == 0)
     )
 
 
@@ -130,7 +130,7 @@ def header_status(deliveries: DataFrame, summary: DataFrame) -> DataFrame:
     """
     trimmed = F.transform("header", lambda h: cells.trim_ws(h))
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
-    missing = F.filter(required, lambda c: ~F.array_contains(F.col("_trimmed"), c))
+    missing = F.filter(required, lambda c: ~F.array_contains(F.array_compact("_trimmed"), c))
     rows = F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint")
     status = (
         F.when(~F.coalesce(F.array_contains("sheet_names", SALES_SHEET), F.lit(False)), "missing_sheet")

@@ -77,7 +77,7 @@ def measure_card(lines: DataFrame, slicer: Mapping[str, Sequence] | None = None)
         total("total_revenue"), total("total_profit"), total("total_units"), total("total_orders"),
         total("_lines"), total("_new_revenue"), total("_returning_revenue"),
         F.min(F.when(top, F.col("Store"))).alias("top_store_name"),
-        F.sum(F.when(top, F.col("total_revenue"))).alias("top_store_sales"),
+        F.sum(F.when(top, F.col("total_revenue"))).cast("decimal(28,2)").alias("top_store_sales"),
     )
     return card.select(
         "total_revenue", "total_profit", "total_units",

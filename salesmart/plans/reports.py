@@ -98,6 +98,16 @@ def category_sales_profit(clean: DataFrame) -> DataFrame:
     return clean.groupBy("Category").agg(M.total_revenue().alias("revenue"), M.total_profit().alias("profit"))
 
 
+def _with_total_row(rolled: DataFrame, total_gid: int) -> DataFrame:
+    """A rollup over no lines has no total row: put its total through an aggregate, which always has one."""
+    is_total = F.col("_gid") == total_gid
+    empty = {"_gid": F.lit(total_gid), "orders": F.coalesce(F.max("orders"), F.lit(0)) if "orders" in rolled.columns else None}
+    total = rolled.where(is_total).agg(
+        *[(empty.get(c) if empty.get(c) is not None else F.max(c)).cast(t).alias(c) for c, t in rolled.dtypes]
+    )
+    return rolled.where(~is_total).unionByName(total)
+
+
 def performance_matrix(clean: DataFrame) -> DataFrame:
     """Category x product matrix with category subtotals and a grand total.
 
@@ -111,6 +121,7 @@ def performance_matrix(clean: DataFrame) -> DataFrame:
         M.total_orders().alias("orders"),
         M.total_units().alias("_units"),
     )
+    rolled = _with_total_row(rolled, 3)
     level = F.when(F.col("_gid") == 0, "product").when(F.col("_gid") == 1, "category").otherwise("total")
     return rolled.select(
         level.alias("level"), "Category", "Product", "revenue", "profit", "orders",
@@ -272,7 +283,7 @@ def basket_size_distribution(clean: DataFrame) -> DataFrame:
     """Orders by their number of lines, with the revenue of the orders of each size."""
     baskets = clean.groupBy("OrderID").agg(M.line_count().alias("size"), M.total_revenue().alias("revenue"))
     return baskets.groupBy(F.col("size").cast("bigint").alias("size")).agg(
-        M.line_count().alias("orders"), F.sum("revenue").alias("revenue")
+        M.line_count().alias("orders"), F.sum("revenue").cast("decimal(28,2)").alias("revenue")
     ).withColumn("avg_order_value", M.safe_divide("revenue", "orders"))
 
 
@@ -371,6 +382,7 @@ def geo_rollup(geo: DataFrame) -> DataFrame:
     rolled = geo.rollup("Region", "Province", "City").agg(
         F.grouping_id().alias("_gid"), M.total_revenue().alias("revenue")
     )
+    rolled = _with_total_row(rolled, 7)
     level = (
         F.when(F.col("_gid") == 0, "city")
         .when(F.col("_gid") == 1, "province")

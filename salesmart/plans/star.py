@@ -56,7 +56,7 @@ def location_mapping(city_regions: DataFrame) -> DataFrame:
     job when the mapping is evaluated, instead of returning either pair.
     """
     mapping = city_regions.select(
-        cells.trim_ws("City").alias("City"), F.col("Province"), F.col("Region")
+        *[cells.trim_ws(c).alias(c) for c in ("City", "Province", "Region")]
     ).distinct()
     grouped = mapping.groupBy("City").agg(
         F.count(F.lit(1)).alias("_pairs"),

@@ -12,17 +12,14 @@ from salesmart.operators import itemsets
 from salesmart.operators.keys import dense_keys
 
 
-def test_dense_keys_paths_agree(spark):
+def test_dense_keys_follow_code_points(spark):
     rnd = random.Random(3)
     # Made-up store names: mixed case, accents and inner spaces order by code point.
     names = [f"S{rnd.randint(0, 3000)}" for _ in range(4000)] + ["b", "B", "É", "a b", "a  b"]
     df = spark.createDataFrame([(n, n[:2]) for n in names], "Store string, City string")
-    small, n1 = dense_keys(df, ["Store", "City"], "StoreID", "STR_%03d")
-    big, n2 = dense_keys(df, ["Store", "City"], "StoreID", "STR_%03d", single_task_limit=0)
-    a = sorted(tuple(r) for r in small.collect())
-    b = sorted(tuple(r) for r in big.collect())
-    assert n1 == n2 == len(set((n, n[:2]) for n in names))
-    assert a == b
+    keys, n = dense_keys(df, ["Store", "City"], "StoreID", "STR_%03d")
+    a = sorted(tuple(r) for r in keys.collect())
+    assert n == len(set((n, n[:2]) for n in names))
     expected = sorted(set((n, n[:2]) for n in names), key=lambda t: (t[0].encode(), t[1].encode()))
     by_key = {(s, c): k for k, s, c in a}
     assert [by_key[t] for t in expected] == [f"STR_{i:03d}" for i in range(1, len(expected) + 1)]
@@ -83,7 +80,7 @@ def test_dense_keys_many_buckets(spark, monkeypatch):
     rnd = random.Random(11)
     values = sorted({rnd.randint(0, 10**6) for _ in range(5000)})
     df = spark.createDataFrame([(f"{v:07d}",) for v in values], "k string")
-    dim, n = dense_keys(df, ["k"], "id", "K%05d", single_task_limit=0)
+    dim, n = dense_keys(df, ["k"], "id", "K%05d")
     got = dict((r["k"], r["id"]) for r in dim.collect())
     assert n == len(values)
     assert [got[f"{v:07d}"] for v in values] == [f"K{i:05d}" for i in range(1, len(values) + 1)]
