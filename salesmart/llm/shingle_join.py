@@ -16,9 +16,9 @@ Frequencies come from a table of hashed counters of fixed size over the whole
 corpus.  They only decide the order, so an overestimate costs work, not links.
 
 Every candidate is verified on the full shingle sets.  Large groups of near
-copies are first tied together through one central text each, and texts already
-known to be connected are not compared again; what remains between different
-classes is compared pair by pair.  No link that joins two classes is lost.
+copies are first tied together through a few central texts each, and texts
+already known to be connected are not compared again; what remains between
+different classes is compared pair by pair.  No link that joins two classes is lost.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ COUNTER_BITS = 20
 BLOCK = 1 << 12
 FILTER_BITS = 23
 PARITY_BITS = 512
-#: Rounds in which sets are compared with central ones, and central sets that a group of copies has in each.
-STAR_ROUNDS, CENTRES = 2, 16
+#: Turns in which sets are compared with central ones, and central sets that a group of copies has in each.
+STAR_TURNS, CENTRES = 2, 16
 #: Shingles per shared key that is asked for beyond the first.
 KEY_STEP = 20
 
@@ -203,20 +203,33 @@ def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return (a * percent <= b * 100) & (b * percent <= a * 100)
 
 
+def _unshared(a: str, b: str) -> Column:
+    """Least number of unshared shingles: each cell of different parity holds one."""
+    return reduce(Column.__add__, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY_BITS // 64)])
+
+
 def _parity_fits(a: str, b: str, n: Column, m: Column, percent: int) -> Column:
-    """Whether two sets can be similar: each cell of different parity holds an unshared shingle."""
-    words = range(PARITY_BITS // 64)
-    unshared = reduce(Column.__add__, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in words])
-    return unshared * (100 + percent) <= (n + m) * (100 - percent)
+    """Whether two sets can be similar."""
+    return _unshared(a, b) * (100 + percent) <= (n + m) * (100 - percent)
 
 
-def _plausible(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+def _closest(pairs: DataFrame, parities: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Of the plausible pairs keep the closest: one per text at first, then one per two classes.
+
+    So each turn moves a full set about once, however many central ones it met.
+    """
     both = pairs.join(parities.toDF("u", "nu", "pu"), "u").join(parities.toDF("v", "nv", "pv"), "v")
-    return both.where(_parity_fits("pu", "pv", F.col("nu"), F.col("nv"), percent)).select("u", "v")
+    plausible = both.where(_parity_fits("pu", "pv", F.col("nu"), F.col("nv"), percent))
+    group = [F.least("cu", "cv").alias("a"), F.greatest("cu", "cv").alias("b")] if turn else ["u"]
+    closest = F.min(F.struct(_unshared("pu", "pv").alias("unshared"), F.col("u").alias("x"), F.col("v").alias("y"))).alias("best")
+    return plausible.groupBy(*group).agg(closest).select(F.col("best.x").alias("u"), F.col("best.y").alias("v"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keep the pairs (u, v) whose full sets are similar."""
+    """Keep the pairs (u, v) whose full sets are similar; only sets in pairs are moved."""
+    pairs = stored(pairs, "shingle-pairs")
+    named = stored(pairs.select(F.explode(F.array("u", "v")).alias("set_id")).distinct(), "shingle-pairs")
+    sets = sets.join(named, "set_id", "left_semi")
     full = pairs.join(sets.select(F.col("set_id").alias("u"), F.col("shingles").alias("su")), "u").join(
         sets.select(F.col("set_id").alias("v"), F.col("shingles").alias("sv")), "v"
     )
@@ -224,15 +237,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.where(both * 100 >= (F.size("su") + F.size("sv") - both) * percent).select("u", "v")
 
 
-def _with_class(index: DataFrame, classes: DataFrame | None) -> DataFrame:
-    """Index rows of the keys that still meet different classes."""
-    if classes is None:
-        return index.withColumn("class", F.col("set_id"))
-    known = index.join(classes.toDF("set_id", "component"), "set_id", "left").select(
+def _still_mixed(index: DataFrame, classes: DataFrame) -> DataFrame:
+    """Index rows of the keys that still meet different classes, with the new classes."""
+    known = index.drop("class").join(classes.toDF("set_id", "component"), "set_id", "left").select(
         "token", "set_id", "n", F.coalesce("component", "set_id").alias("class")
     )
     mixed = known.groupBy("token").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
-    return known.join(mixed.select("token"), "token", "left_semi")
+    return stored(known.join(mixed.select("token"), "token", "left_semi"), "shingle-index")
 
 
 def _star_pairs(rows: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -245,7 +256,7 @@ def _star_pairs(rows: DataFrame, turn: int, percent: int) -> DataFrame:
     order = F.struct(luck.alias("h"), F.col("set_id").alias("v"), F.col("n").alias("m"), F.col("class").alias("c"))
     centres = rows.groupBy("token").agg(F.min(order).alias("centre")).select("token", "centre.v", "centre.m", "centre.c")
     met = rows.join(centres, "token").where((F.col("class") != F.col("c")) & _sizes_fit(F.col("n"), F.col("m"), percent))
-    return met.select(F.least("set_id", "v").alias("u"), F.greatest("set_id", "v").alias("v")).distinct()
+    return met.select(F.col("set_id").alias("u"), "v", F.col("class").alias("cu"), F.col("c").alias("cv")).distinct()
 
 
 def _remaining_pairs(rows: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
@@ -290,14 +301,15 @@ def link_similar_texts(
     wanted = spark.sparkContext.broadcast(_filter_bits(index))
     sets = stored(only_text.mapInArrow(_wanted_sets(width, wanted), _SETS).dropDuplicates(["set_id"]), "shingle-sets")
 
-    links, classes = stored(spark.createDataFrame([], "u long, v long"), "shingle-links"), None
-    parities = sets.select("set_id", F.size("shingles").alias("n"), "parity")
-    for turn in range(STAR_ROUNDS):
-        pairs = _plausible(_star_pairs(_with_class(index, classes), turn, percent), parities, percent)
-        links = stored(links.union(_verified(pairs, sets, percent)), "shingle-links")
-        classes = stored(connected_components(links), "shingle-classes")
-    pairs = _remaining_pairs(_with_class(index, classes), parities, percent)
-    links = stored(links.union(_verified(pairs, sets, percent)), "shingle-links")
+    parities = stored(sets.select("set_id", F.size("shingles").alias("n"), "parity"), "shingle-parities")
+    index = index.withColumn("class", F.col("set_id"))
+    links = None
+    for turn in range(STAR_TURNS):
+        pairs = _closest(_star_pairs(index, turn, percent), parities, percent, turn)
+        found = stored(_verified(pairs, sets, percent), "shingle-links")
+        links = links.union(found) if links else found
+        index = _still_mixed(index, connected_components(links))
+    links = stored(links.union(_verified(_remaining_pairs(index, parities, percent), sets, percent)), "shingle-links")
 
     lookup = smallest_members(profile.where("n > 0").select(F.col("set_id").alias("key"), "id"), links)
     lookup = lookup.withColumnRenamed("key", "set_id")
