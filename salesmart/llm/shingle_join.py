@@ -222,17 +222,14 @@ def _closest(pairs: DataFrame, parities: DataFrame, percent: int, turn: int) ->
     plausible = both.where(_parity_fits("pu", "pv", F.col("nu"), F.col("nv"), percent))
     group = [F.least("cu", "cv").alias("a"), F.greatest("cu", "cv").alias("b")] if turn else ["u"]
     closest = F.min(F.struct(_unshared("pu", "pv").alias("unshared"), F.col("u").alias("x"), F.col("v").alias("y"))).alias("best")
-    return plausible.groupBy(*group).agg(closest).select(F.col("best.x").alias("u"), F.col("best.y").alias("v"))
+    return plausible.groupBy(*group).agg(closest).select(F.least("best.x", "best.y").alias("u"), F.greatest("best.x", "best.y").alias("v")).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs (u, v) whose full sets are similar; only sets in pairs are moved."""
     pairs = stored(pairs, "shingle-pairs")
-    named = stored(pairs.select(F.explode(F.array("u", "v")).alias("set_id")).distinct(), "shingle-pairs")
-    sets = sets.join(named, "set_id", "left_semi")
-    full = pairs.join(sets.select(F.col("set_id").alias("u"), F.col("shingles").alias("su")), "u").join(
-        sets.select(F.col("set_id").alias("v"), F.col("shingles").alias("sv")), "v"
-    )
+    first, second = sets.select(F.col("set_id").alias("u"), F.col("shingles").alias("su")), sets.select(F.col("set_id").alias("v"), F.col("shingles").alias("sv"))
+    full = pairs.join(first, "u").join(second.join(stored(pairs.select("v").distinct(), "shingle-pairs"), "v", "left_semi"), "v")
     both = F.size(F.array_intersect("su", "sv"))
     return full.where(both * 100 >= (F.size("su") + F.size("sv") - both) * percent).select("u", "v")
 
