@@ -176,11 +176,12 @@ def parse_cells(lines: DataFrame, text_columns: list[str] | tuple = ()) -> DataF
 
 
 def format_hms(seconds) -> Column:
-    """Render seconds after midnight as ``HH:mm:ss``."""
+    """Render seconds after midnight as ``HH:mm:ss``; null stays null."""
     s = _col(seconds)
-    return F.format_string(
+    text = F.format_string(
         "%02d:%02d:%02d", F.floor(s / 3600), F.floor(F.pmod(s, F.lit(3600)) / 60), F.pmod(s, F.lit(60))
     )
+    return F.when(s.isNotNull(), text)
 
 
 def hour_of(seconds) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from .plans import analytics, audits, cleaning, deliveries, reports, star
 from .plans import measures as measure_plans
-from .schema import CLEAN_COLUMNS
 from .session import reliable_checkpoint
 from .sources.tables import read_sources
 
@@ -404,11 +403,7 @@ def star_csv_scan(spark: SparkSession, data_dir: str, out_root: str | None = Non
 def incremental_delivery_merge(
     spark: SparkSession, data_dir: str, state_root: str | None = None, runs: int = 4
 ) -> DataFrame:
-    """Merge the deliveries into a stored cleaned table in ``runs`` arrival-ordered runs; the final table.
-
-    Run boundaries are arrival times taken from the deliveries themselves, so
-    deliveries that arrived at the same instant always fall in the same run.
-    """
+    """Merge the deliveries into a stored cleaned table in ``runs`` arrival-ordered runs; the final table."""
     from .plans import incremental
     from .sources import publish as pub
 
@@ -420,8 +415,8 @@ def incremental_delivery_merge(
         ).select(F.explode("q")).collect()}
     ) if runs > 1 else []
     for until in [*cuts, None]:
-        incremental.merge_since_last(spark, root, src.deliveries, src.order_lines, until)
-    return incremental.read_lines(spark, root).select(*CLEAN_COLUMNS)
+        incremental.merge_new(spark, root, src.deliveries, src.order_lines, until)
+    return incremental.current_lines(spark, root)
 
 
 def workbook_landing(spark: SparkSession, folder: str, deliveries: DataFrame, out_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ cents.  Nothing is imputed; a delivery with any bad line is rejected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells
 from ..schema import CLEAN_COLUMNS, MONEY_COLUMNS, SHEET_COLUMNS, TEXT_COLUMNS
-from .deliveries import accepted_deliveries
+from .deliveries import accepted_deliveries, failed_rules
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -21,7 +21,15 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return _typed(cells.parse_cells(lines, TEXT_COLUMNS))
 
 
-def _typed(parsed: DataFrame) -> DataFrame:
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Typed, trimmed projection of any worksheet lines, with the names of the rules each breaks (``failed``).
+
+    A cell that breaks its rule is null or blank.
+    """
+    return _typed(cells.parse_cells(lines, TEXT_COLUMNS), failed_rules().alias("failed"))
+
+
+def _typed(parsed: DataFrame, *more: Column) -> DataFrame:
     seconds = F.col(cells.PARSED_SECONDS)
     cols = {
         "delivery_id": F.col("delivery_id"),
@@ -36,7 +44,7 @@ def _typed(parsed: DataFrame) -> DataFrame:
         cols[c] = F.col(cells.trimmed(c))
     for c in MONEY_COLUMNS:
         cols[c] = cells.round_money(c)
-    return parsed.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS])
+    return parsed.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS], *more)
 
 
 def clean_sales(deliveries: DataFrame, order_lines: DataFrame) -> DataFrame:

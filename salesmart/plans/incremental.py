@@ -1,19 +1,25 @@
-"""Keep a stored cleaned sales table current as deliveries arrive.
-
-The stored table is keyed by file name: a newer delivery of a name replaces
-every stored line of that name, with its clean lines when it is accepted and
-with none when it is rejected; an older delivery than the stored one is
-ignored.  Acceptance and cleaning are exactly those of the batch load, judged
-per delivery, so after all deliveries are merged, in any split into runs, the
-stored table equals the batch ``clean_sales``.
-
-Storage is copy-on-write: each run writes version ``n + 1`` (lines plus the
-per-name state) into a fresh folder, then appends one row to the commit log
-(the version, its folder, the arrival watermark and, for streams, the batch
-id).  A run
-that stops before that append leaves an unlisted folder; the restart starts
-again from the last committed version, so no delivery is applied twice or
-lost.  Nothing is deleted.
+"""Keep a stored cleaned sales table current as deliveries arrive, without rewriting it.
+
+The store only grows.  Each run cleans the lines that arrived and writes them,
+with small summaries of them, into a fresh folder; one row appended to the
+commit log then makes the folder part of the store.  Which lines are current is
+decided when the store is read, from one row per delivery: the newest delivery
+of a file name replaces all others of that name, with its lines when they pass
+every rule and with none when they do not.  That decision does not depend on the
+order or the number of runs, so in any split into runs the store equals the
+batch ``clean_sales``.  Lines may be added in a later run than their delivery's manifest row.
+
+A run that stops before its commit leaves a folder that is never read, and its
+restart starts again.  Nothing is overwritten or deleted: the lines of replaced
+and rejected deliveries stay, and reading skips them.
+
+Tables of the store:
+
+* ``deliveries``: the manifest rows that arrived;
+* ``lines``: cleaned lines, each with the rules it breaks (``failed``);
+* ``checks``: lines and failing lines per delivery;
+* ``failures``: per delivery and broken rule, the failing lines and the first five of them;
+* ``orders``: per delivery, store, date and order, the order's sums.
 """
 
 from __future__ import annotations
@@ -21,29 +27,43 @@ from __future__ import annotations
 import datetime
 import os
 import uuid
-from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..schema import CLEAN_COLUMNS
-from .cleaning import clean_lines
-from .deliveries import current_deliveries, delivery_line_summary, header_status
+from ..functions import measures as M
+from ..schema import CLEAN_COLUMNS, RULE_NAMES
+from .cleaning import checked_lines
+from .deliveries import header_status, superseded_flags
 
 COMMITS = "_commits"
-FILE_STATE_SCHEMA = "file_name string, delivery_id bigint, received_at timestamp_ntz, accepted boolean"
-COMMIT_SCHEMA = "version bigint, path string, watermark timestamp_ntz, batch_id bigint, committed_at timestamp_ntz"
+COMMIT_SCHEMA = (
+    "path string, tables array<string>, source string, batch_id bigint, "
+    "watermark timestamp_ntz, committed_at timestamp_ntz"
+)
 # Arrival times carry microseconds; the commit log keeps them all.
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-
-@dataclass(frozen=True)
-class Commit:
-    version: int
-    path: str | None
-    watermark: datetime.datetime | None
-    batch_id: int | None
+TABLES = {
+    "deliveries": (
+        "delivery_id bigint, file_name string, period_start date, received_at timestamp_ntz, "
+        "sheet_names array<string>, header array<string>, size_bytes bigint"
+    ),
+    "lines": (
+        "delivery_id bigint, row_no bigint, OrderID bigint, OrderDate date, OrderTime string, "
+        "Hour int, Store string, City string, Category string, Product string, Size string, Quantity bigint, "
+        "UnitPrice decimal(18,2), Discount decimal(18,2), Revenue decimal(18,2), Cost decimal(18,2), "
+        "Profit decimal(18,2), PaymentMethod string, CustomerType string, failed array<string>"
+    ),
+    "checks": "delivery_id bigint, data_rows bigint, failing_lines bigint",
+    "failures": "delivery_id bigint, rule string, failures bigint, first_rows array<bigint>",
+    "orders": (
+        "delivery_id bigint, Store string, City string, OrderDate date, OrderID bigint, "
+        "revenue decimal(28,2), profit decimal(28,2), units bigint, lines bigint"
+    ),
+}
+STORE_DAY = ["Store", "City", "OrderDate"]
 
 
 def ntz_literal(value: datetime.datetime) -> Column:
@@ -51,161 +71,146 @@ def ntz_literal(value: datetime.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def last_commit(spark: SparkSession, root: str) -> Commit:
+def commits(spark: SparkSession, root: str) -> DataFrame:
+    """The commit log: one row per run, with the tables it wrote and its latest arrival time."""
     try:
-        log = spark.read.schema(COMMIT_SCHEMA).option("timestampNTZFormat", TS_FORMAT).json(os.path.join(root, COMMITS))
+        return spark.read.schema(COMMIT_SCHEMA).option("timestampNTZFormat", TS_FORMAT).json(os.path.join(root, COMMITS))
     except AnalysisException:  # nothing committed yet
-        return Commit(0, None, None, None)
-    row = log.orderBy(F.col("version").desc()).first()
-    if row is None:
-        return Commit(0, None, None, None)
-    return Commit(int(row["version"]), row["path"], row["watermark"], row["batch_id"])
-
-
-def new_version_dir(root: str, version: int) -> str:
-    """A fresh folder for one attempt at writing ``version`` (an abandoned attempt is never reused)."""
-    return os.path.join(root, "versions", f"v{version:08d}-{uuid.uuid4().hex[:12]}")
-
-
-def read_lines(spark: SparkSession, root: str, commit: Commit | None = None) -> DataFrame:
-    """The stored cleaned lines of the last (or given) committed version."""
-    commit = commit or last_commit(spark, root)
-    if commit.version == 0:
-        return spark.createDataFrame([], _lines_schema(spark))
-    return spark.read.parquet(os.path.join(commit.path, "lines"))
-
-
-def read_file_state(spark: SparkSession, root: str, commit: Commit | None = None) -> DataFrame:
-    commit = commit or last_commit(spark, root)
-    if commit.version == 0:
-        return spark.createDataFrame([], FILE_STATE_SCHEMA)
-    return spark.read.parquet(os.path.join(commit.path, "files"))
-
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def read_store(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """All committed rows of one of ``TABLES``, those of replaced and rejected deliveries included."""
+    runs = commits(spark, root).where(F.array_contains("tables", table)).select("path").collect()
+    if not runs:
+        return spark.createDataFrame([], TABLES[table])
+    return spark.read.schema(TABLES[table]).parquet(*[os.path.join(r["path"], table) for r in runs])
+
+
+def _is_committed(spark: SparkSession, root: str, source: str, batch_id: int | None) -> bool:
+    if batch_id is None:
+        return False
+    return not commits(spark, root).where((F.col("source") == source) & (F.col("batch_id") == batch_id)).isEmpty()
+
+
+def _write_lines(spark: SparkSession, folder: str, order_lines: DataFrame) -> list[str]:
+    """Clean the lines once, then summarise the written copy."""
+    checked_lines(order_lines).write.parquet(os.path.join(folder, "lines"))
+    lines = spark.read.schema(TABLES["lines"]).parquet(os.path.join(folder, "lines"))
+    # A delivery is one file, which bounds the row numbers listed per rule.
+    rows = F.slice(F.array_sort(F.collect_list("row_no")), 1, 5)
+    summaries = {
+        "checks": lines.groupBy("delivery_id").agg(
+            F.count(F.lit(1)).alias("data_rows"), F.count_if(F.size("failed") > 0).alias("failing_lines")
+        ),
+        "failures": lines.select("delivery_id", "row_no", F.explode("failed").alias("rule"))
+        .groupBy("delivery_id", "rule").agg(F.count(F.lit(1)).alias("failures"), rows.alias("first_rows")),
+        "orders": lines.groupBy("delivery_id", *STORE_DAY, "OrderID").agg(
+            M.total_revenue().alias("revenue"), M.total_profit().alias("profit"),
+            M.total_units().alias("units"), M.line_count().alias("lines"),
+        ),
+    }
+    for name, summary in summaries.items():
+        summary.write.parquet(os.path.join(folder, name))
+    return ["lines", *summaries]
+
+
+def _commit(spark: SparkSession, root: str, run: tuple) -> None:
+    """Append one row to the commit log: from then on the run's folder belongs to the store."""
+    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    log = spark.createDataFrame([(*run, now)], COMMIT_SCHEMA).coalesce(1)
+    log.write.mode("append").option("timestampNTZFormat", TS_FORMAT).json(os.path.join(root, COMMITS))
 
-def _lines_schema(spark: SparkSession) -> str:
-    return (
-        "file_name string, delivery_id bigint, row_no bigint, OrderID bigint, OrderDate date, OrderTime string, "
-        "Hour int, Store string, City string, Category string, Product string, Size string, Quantity bigint, "
-        "UnitPrice decimal(18,2), Discount decimal(18,2), Revenue decimal(18,2), Cost decimal(18,2), "
-        "Profit decimal(18,2), PaymentMethod string, CustomerType string"
-    )
 
+def append_run(
+    spark: SparkSession,
+    root: str,
+    arrived: DataFrame | None = None,
+    order_lines: DataFrame | None = None,
+    source: str = "merge",
+    batch_id: int | None = None,
+) -> bool:
+    """Add manifest rows, lines or both to the store as one run; True when it was committed now.
 
-@dataclass
-class MergePlan:
-    """The next stored state after merging a set of arrived deliveries (lazy DataFrames)."""
+    A run whose ``source`` and ``batch_id`` are committed already is skipped,
+    which makes a replayed stream batch a no-op.
+    """
+    if _is_committed(spark, root, source, batch_id):
+        return False
+    folder = os.path.join(root, "runs", uuid.uuid4().hex)
+    tables, watermark = [], None
+    if order_lines is not None:
+        tables += _write_lines(spark, folder, order_lines)
+    if arrived is not None:
+        arrived.write.parquet(os.path.join(folder, "deliveries"))
+        written = spark.read.schema(TABLES["deliveries"]).parquet(os.path.join(folder, "deliveries"))
+        watermark = written.agg(F.max("received_at")).first()[0]
+        tables.append("deliveries")
+    _commit(spark, root, (folder, tables, source, batch_id, watermark))
+    return True
+
+
+def merge_new(
+    spark: SparkSession, root: str, deliveries: DataFrame, order_lines: DataFrame, until: datetime.datetime | None = None
+) -> bool:
+    """One run: add every delivery that the store does not hold yet (received up to ``until``), with its lines.
+
+    Deliveries are told apart by id, so one that shares its arrival time with
+    an earlier run, or turns up late, is not missed.  Its lines must have landed
+    by then; where they may come later, load by stream.
+    """
+    arrived = deliveries.join(read_store(spark, root, "deliveries").select("delivery_id"), "delivery_id", "left_anti")
+    if until is not None:
+        arrived = arrived.where(F.col("received_at") <= ntz_literal(until))
+    if arrived.isEmpty():
+        return False
+    return append_run(spark, root, arrived, order_lines.join(arrived.select("delivery_id"), "delivery_id", "left_semi"))
 
-    lines: DataFrame
-    files: DataFrame
-    decided: DataFrame
-    replaced_names: DataFrame
 
+def delivery_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Every arrived delivery with its status: the header's, else 'bad_rows' or 'ok'.
 
-def plan_merge(
-    spark: SparkSession,
-    prev: Commit,
-    root: str,
-    arrived: DataFrame,
-    order_lines: DataFrame,
-    checked: DataFrame | None = None,
-) -> MergePlan:
-    """Work out which arrived deliveries win their file name and what the stored lines become.
-
-    ``checked`` may carry the arrived deliveries' header status and failing
-    line counts when the caller has them already; otherwise they are computed.
+    ``failing_lines`` is 0 unless the status is 'bad_rows'; ``superseded`` is
+    set when a later delivery of the same file name arrived.
     """
-    newest = current_deliveries(arrived).select("file_name", "delivery_id", "received_at")
-    stored = read_file_state(spark, root, prev)
-    old = stored.select(
-        "file_name", F.col("received_at").alias("_old_at"), F.col("delivery_id").alias("_old_id")
+    checks = read_store(spark, root, "checks").groupBy("delivery_id").agg(
+        F.sum("data_rows").alias("data_rows"), F.sum("failing_lines").alias("failing_lines")
     )
-    newer = F.struct("received_at", "delivery_id") > F.struct("_old_at", "_old_id")
-    winners = newest.join(old, "file_name", "left").where(F.col("_old_id").isNull() | newer).select(
-        "file_name", "delivery_id", "received_at"
+    judged = superseded_flags(header_status(read_store(spark, root, "deliveries"), checks))
+    bad = (F.col("status") == "ok") & (F.col("failing_lines") > 0)
+    return judged.select(
+        "delivery_id", "file_name", "received_at", F.when(bad, "bad_rows").otherwise(F.col("status")).alias("status"),
+        F.when(bad, F.col("failing_lines")).otherwise(0).cast("bigint").alias("failing_lines"), "superseded",
     )
 
-    winner_rows = arrived.join(winners.select("delivery_id"), "delivery_id", "left_semi")
-    winner_lines = order_lines.join(winners.select("delivery_id"), "delivery_id", "left_semi")
-    if checked is None:
-        checked = header_status(winner_rows, delivery_line_summary(winner_lines))
-    status = checked.join(winners.select("delivery_id"), "delivery_id", "left_semi").select(
-        "delivery_id", ((F.col("status") == "ok") & (F.col("failing_lines") == 0)).alias("accepted")
-    )
-    decided = winners.join(status, "delivery_id").select("file_name", "delivery_id", "received_at", "accepted")
-
-    accepted_ids = decided.where("accepted").select("delivery_id", "file_name")
-    new_lines = clean_lines(winner_lines.join(accepted_ids.select("delivery_id"), "delivery_id", "left_semi"))
-    new_lines = new_lines.join(accepted_ids, "delivery_id").select("file_name", *CLEAN_COLUMNS)
-    kept = read_lines(spark, root, prev).join(winners.select("file_name"), "file_name", "left_anti")
-    files_next = stored.join(winners.select("file_name"), "file_name", "left_anti").unionByName(decided)
-    return MergePlan(kept.unionByName(new_lines), files_next, decided, winners.select("file_name"))
-
-
-def append_commit(
-    spark: SparkSession, root: str, prev: Commit, target: str, arrived: DataFrame, batch_id: int | None = None
-) -> Commit:
-    """Append the commit row that makes the version written in ``target`` the current one."""
-    version = prev.version + 1
-    high = arrived.agg(F.max("received_at")).first()[0]
-    watermark = max([w for w in (prev.watermark, high) if w is not None], default=None)
-    row = [(version, target, watermark, batch_id, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))]
-    log = spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
-    log.write.mode("append").option("timestampNTZFormat", TS_FORMAT).json(os.path.join(root, COMMITS))
-    return Commit(version, target, watermark, batch_id)
 
+def _current(spark: SparkSession, root: str, table: str) -> DataFrame:
+    loaded = delivery_statuses(spark, root).where((F.col("status") == "ok") & ~F.col("superseded"))
+    return read_store(spark, root, table).join(loaded.select("delivery_id"), "delivery_id", "left_semi")
 
-def commit_version(
-    spark: SparkSession,
-    root: str,
-    prev: Commit,
-    tables: dict[str, DataFrame],
-    arrived: DataFrame,
-    batch_id: int | None = None,
-) -> Commit:
-    """Write ``tables`` as the next version in a fresh folder, then append the commit row."""
-    target = new_version_dir(root, prev.version + 1)
-    for name, df in tables.items():
-        df.write.parquet(os.path.join(target, name))
-    return append_commit(spark, root, prev, target, arrived, batch_id)
 
+def current_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned sales table: the lines of the accepted newest delivery of each file name."""
+    return _current(spark, root, "lines").select(*CLEAN_COLUMNS)
 
-def read_version_table(spark: SparkSession, root: str, name: str, schema: str, commit: Commit | None = None) -> DataFrame:
-    """A table stored with the last (or given) committed version; empty with ``schema`` before any commit."""
-    commit = commit or last_commit(spark, root)
-    if commit.version == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(os.path.join(commit.path, name))
 
+def store_day_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, profit, units, orders and lines per store and order date, from the stored order sums.
 
-def merge_batch(
-    spark: SparkSession,
-    root: str,
-    arrived: DataFrame,
-    order_lines: DataFrame,
-    batch_id: int | None = None,
-) -> Commit:
-    """Merge the deliveries in ``arrived`` (with their lines in ``order_lines``) as one committed run.
-
-    Returns the new commit; a batch whose id is already committed is skipped,
-    which makes a replayed stream batch a no-op.
+    The lines of an order can come in several files, so orders are put together first.
     """
-    prev = last_commit(spark, root)
-    if batch_id is not None and prev.batch_id is not None and batch_id <= prev.batch_id:
-        return prev
-    plan = plan_merge(spark, prev, root, arrived, order_lines)
-    return commit_version(spark, root, prev, {"lines": plan.lines, "files": plan.files}, arrived, batch_id)
-
-
-def merge_since_last(
-    spark: SparkSession, root: str, deliveries: DataFrame, order_lines: DataFrame, until=None
-) -> Commit:
-    """One run: merge every delivery received after the last commit's watermark (up to ``until``)."""
-    prev = last_commit(spark, root)
-    arrived = deliveries
-    if prev.watermark is not None:
-        arrived = arrived.where(F.col("received_at") > ntz_literal(prev.watermark))
-    if until is not None:
-        arrived = arrived.where(F.col("received_at") <= ntz_literal(until))
-    if arrived.isEmpty():
-        return prev
-    return merge_batch(spark, root, arrived, order_lines)
+    sums = ["revenue", "profit", "units", "lines"]
+    orders = _current(spark, root, "orders").groupBy(*STORE_DAY, "OrderID").agg(*[F.sum(c).alias(c) for c in sums])
+    days = orders.groupBy(*STORE_DAY).agg(F.count("OrderID").alias("orders"), *[F.sum(c).alias(c) for c in sums])
+    money = [F.col(c).cast("decimal(28,2)").alias(c) for c in ("revenue", "profit")]
+    return days.select(*STORE_DAY, *money, "units", "orders", "lines")
+
+
+def rule_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrived delivery with a well-formed header and broken rule: failing lines, the first five, and whether it is the first rule."""
+    judged = delivery_statuses(spark, root).where("status = 'bad_rows'").select("delivery_id")
+    broken = read_store(spark, root, "failures").join(judged, "delivery_id", "left_semi").groupBy("delivery_id", "rule").agg(
+        F.sum("failures").alias("failures"), F.slice(F.array_sort(F.flatten(F.collect_list("first_rows"))), 1, 5).alias("first_rows")
+    )
+    place = F.array_position(F.array(*[F.lit(r) for r in RULE_NAMES]), F.col("rule"))
+    return broken.withColumn("first_rule", place == F.min(place).over(Window.partitionBy("delivery_id")))

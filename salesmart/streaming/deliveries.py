@@ -1,161 +1,49 @@
 """Structured Streaming load of delivered files as they arrive.
 
-Source: a landing folder where each arriving delivery's lines are written under
-``order_lines/`` before its manifest row is written under ``deliveries/``.
-The stream reads the manifest folder (one file per trigger, in arrival
-order) and hands every micro-batch to :class:`ArrivalHandler`, which applies
-it as one committed version of the stored state:
-
-* ``lines``: the cleaned sales table, each file name's lines replaced by its
-  newest delivery (or removed when that delivery is rejected);
-* ``status``: one row per arrived delivery with its acceptance status;
-* ``violations``: the rule report of the arrived deliveries whose header is fine;
-* ``store_day``: revenue, profit, units, orders and lines per store and order
-  date, recomputed only for the (store, city, date) keys a batch touched, so
-  re-deliveries retract their old lines and late lines correct past days.
-
-Exactly once: the stream's checkpoint records which manifest files each batch
-read, and the state's commit log records the last applied batch id, so a batch
-replayed after a failure is skipped and a restart resumes after the last
-committed batch.  Each version is written to a fresh folder; nothing is
-overwritten or deleted.
+A landing folder receives each delivery's lines under ``order_lines/`` and its
+manifest row under ``deliveries/``, in any order.  Both are read as streams, and
+every micro-batch is appended to the store of :mod:`salesmart.plans.incremental`
+as one run: only what arrived is cleaned and written.  The store works out at
+read time which deliveries are current, so a re-delivery replaces the lines of
+its file name, and late lines change the status of a delivery already known.
+
+Exactly once: each stream's checkpoint records which files a batch read, and the
+store's commit log records the batch id, so a batch replayed after a failure is
+skipped and a restart resumes after the last committed batch.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ..functions import measures as M
 from ..plans import incremental
-from ..plans.deliveries import delivery_rule_summary, header_status, violations_from_summary
-
-DELIVERIES_SCHEMA = (
-    "delivery_id bigint, file_name string, period_start date, received_at timestamp_ntz, "
-    "sheet_names array<string>, header array<string>, size_bytes bigint"
-)
-STATUS_SCHEMA = (
-    "delivery_id bigint, file_name string, received_at timestamp_ntz, status string, failing_lines bigint"
-)
-STORE_DAY_SCHEMA = (
-    "Store string, City string, OrderDate date, revenue decimal(28,2), profit decimal(28,2), "
-    "units bigint, orders bigint, lines bigint"
-)
-VIOLATIONS_SCHEMA = "delivery_id bigint, rule string, failures bigint, first_rows array<bigint>, first_rule boolean"
-STORE_DAY_KEYS = ["Store", "City", "OrderDate"]
-
-
-def store_day_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*STORE_DAY_KEYS).agg(
-        M.total_revenue().alias("revenue"),
-        M.total_profit().alias("profit"),
-        M.total_units().alias("units"),
-        M.total_orders().alias("orders"),
-        M.line_count().alias("lines"),
-    )
+from ..schema import LANDED_SCHEMA
 
 
-def arrival_status(checked: DataFrame) -> DataFrame:
-    """Status of every arrived delivery from its header check: the header status, else 'bad_rows' or 'ok'."""
-    status = F.when(F.col("status") != "ok", F.col("status")).when(F.col("failing_lines") > 0, "bad_rows").otherwise("ok")
-    return checked.select(
-        "delivery_id", "file_name", "received_at", status.alias("status"),
-        F.when(status == "bad_rows", F.col("failing_lines")).otherwise(F.lit(0)).cast("bigint").alias("failing_lines"),
-    )
+def _append(root: str, source: str):
+    """``foreachBatch`` handler that appends each micro-batch of ``source`` to the store."""
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            rows = {"arrived" if source == "deliveries" else "order_lines": batch}
+            incremental.append_run(batch.sparkSession, root, source=source, batch_id=batch_id, **rows)
 
-class ArrivalHandler:
-    """``foreachBatch`` handler applying each micro-batch of arrived deliveries to the stored state."""
+    return handle
 
-    def __init__(self, state_root: str, lines_path: str):
-        self.state_root = state_root
-        self.lines_path = lines_path
 
-    def __call__(self, arrived: DataFrame, batch_id: int) -> None:
-        spark = arrived.sparkSession
-        root = self.state_root
-        prev = incremental.last_commit(spark, root)
-        if prev.batch_id is not None and batch_id <= prev.batch_id:
-            return  # replay of a batch that is already committed
-        if arrived.isEmpty():
-            return
-        order_lines = spark.read.parquet(self.lines_path)
-        target = incremental.new_version_dir(root, prev.version + 1)
-
-        # Check the arrived deliveries once: one per-delivery aggregate gives the
-        # header status inputs, the acceptance and the rule report.
-        arrived_lines = order_lines.join(arrived.select("delivery_id"), "delivery_id", "left_semi")
-        delivery_rule_summary(arrived_lines).write.parquet(os.path.join(target, "checks"))
-        summary = spark.read.parquet(os.path.join(target, "checks"))
-        checked = header_status(arrived, summary)
-        plan = incremental.plan_merge(spark, prev, root, arrived, order_lines, checked)
-
-        # Write the merged lines first and derive the rest from the written copy,
-        # so the merge is evaluated once per batch.
-        plan.lines.write.parquet(os.path.join(target, "lines"))
-        plan.files.write.parquet(os.path.join(target, "files"))
-        lines_next = spark.read.parquet(os.path.join(target, "lines"))
-
-        old_lines = incremental.read_lines(spark, root, prev)
-        removed = old_lines.join(plan.replaced_names, "file_name", "left_semi")
-        added = lines_next.join(plan.replaced_names, "file_name", "left_semi")
-        touched = removed.select(*STORE_DAY_KEYS).unionByName(added.select(*STORE_DAY_KEYS)).distinct()
-        old_totals = incremental.read_version_table(spark, root, "store_day", STORE_DAY_SCHEMA, prev)
-        fresh = store_day_totals(lines_next.join(touched, STORE_DAY_KEYS, "left_semi"))
-        old_totals.join(touched, STORE_DAY_KEYS, "left_anti").unionByName(fresh).write.parquet(
-            os.path.join(target, "store_day")
+def run_delivery_stream(
+    spark: SparkSession, landing_dir: str, state_root: str, checkpoint_dir: str, files_per_trigger: int = 1000
+) -> None:
+    """Load everything that has landed so far, then stop: lines first, so that known deliveries are complete."""
+    for source, schema in (("order_lines", LANDED_SCHEMA), ("deliveries", incremental.TABLES["deliveries"])):
+        arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+        query = (
+            arriving.parquet(os.path.join(landing_dir, source))
+            .writeStream.foreachBatch(_append(state_root, source))
+            .option("checkpointLocation", os.path.join(checkpoint_dir, source))
+            .trigger(availableNow=True)
+            .start()
         )
-        incremental.read_version_table(spark, root, "status", STATUS_SCHEMA, prev).unionByName(
-            arrival_status(checked)
-        ).write.parquet(os.path.join(target, "status"))
-        header_ok = checked.where(F.col("status") == "ok").select("delivery_id")
-        incremental.read_version_table(spark, root, "violations", VIOLATIONS_SCHEMA, prev).unionByName(
-            violations_from_summary(summary.join(header_ok, "delivery_id", "left_semi"))
-        ).write.parquet(os.path.join(target, "violations"))
-        incremental.append_commit(spark, root, prev, target, arrived, batch_id)
-
-
-def start_delivery_stream(
-    spark: SparkSession, landing_dir: str, state_root: str, checkpoint_dir: str, files_per_trigger: int = 1
-):
-    """Start the stream over ``landing_dir`` with ``trigger(availableNow=True)``; returns the query."""
-    manifests = (
-        spark.readStream.schema(DELIVERIES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(os.path.join(landing_dir, "deliveries"))
-    )
-    handler = ArrivalHandler(state_root, os.path.join(landing_dir, "order_lines"))
-    return (
-        manifests.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def run_delivery_stream(spark: SparkSession, landing_dir: str, state_root: str, checkpoint_dir: str) -> None:
-    """Process everything that has landed so far, then stop."""
-    query = start_delivery_stream(spark, landing_dir, state_root, checkpoint_dir)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def current_lines(spark: SparkSession, state_root: str) -> DataFrame:
-    return incremental.read_lines(spark, state_root)
-
-
-def delivery_statuses(spark: SparkSession, state_root: str) -> DataFrame:
-    """Every arrived delivery's status, with ``superseded`` set when a later delivery of its name arrived."""
-    status = incremental.read_version_table(spark, state_root, "status", STATUS_SCHEMA)
-    latest = F.max(F.struct("received_at", "delivery_id")).over(Window.partitionBy("file_name"))
-    return status.select(
-        "delivery_id", "file_name", "received_at", "status", "failing_lines",
-        (F.struct("received_at", "delivery_id") < latest).alias("superseded"),
-    )
-
-
-def store_day_sales(spark: SparkSession, state_root: str) -> DataFrame:
-    return incremental.read_version_table(spark, state_root, "store_day", STORE_DAY_SCHEMA)
+        query.awaitTermination()
