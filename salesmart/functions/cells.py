@@ -78,6 +78,8 @@ PARSED_DATE = "_date"
 PARSED_SECONDS = "_seconds"
 PARSED_QUANTITY = "_quantity"
 PARSED_HOUR_KEY = "_hour_key"
+#: Columns whose rule is that the cell can be parsed, with the parsed column.
+PARSED = {"OrderDate": PARSED_DATE, "OrderTime": PARSED_SECONDS, "Quantity": PARSED_QUANTITY}
 
 
 def trimmed(column: str) -> str:

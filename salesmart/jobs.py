@@ -258,6 +258,12 @@ def store_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.store_hour_heatmap(_fact(spark, data_dir))
 
 
+def store_hour_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _materialised_clean(spark, data_dir)
+    manifest = read_sources(spark, data_dir, with_regions=False).deliveries
+    return reports.store_hour_staffing(clean, manifest, star.dim_store(clean).table)
+
+
 # ------------------------------------------------------------ geography
 
 

@@ -8,6 +8,8 @@ cents.  Nothing is imputed; a delivery with any bad line is rejected whole.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,57 +64,33 @@ def clean_sales(deliveries: DataFrame, order_lines: DataFrame) -> DataFrame:
 def source_profile(order_lines: DataFrame) -> DataFrame:
     """Profile every sheet column of the raw lines: rows, nulls, blanks, distinct values, valid.
 
-    One aggregate computes all 22 columns' counts in a single pass; the result
-    is unpivoted to one row per column.  ``valid`` counts cells that pass the
+    Each column is grouped by value on its own, so only its distinct values are
+    shuffled and judged, each once.  ``valid`` counts cells that pass the
     column's cleaning rule (non-null cells for columns without a rule).
     """
-    parsed = cells.parse_cells(order_lines, TEXT_COLUMNS)
-    valid_expr = {
-        "OrderDate": F.col(cells.PARSED_DATE).isNotNull(),
-        "OrderTime": F.col(cells.PARSED_SECONDS).isNotNull(),
-        "Quantity": F.col(cells.PARSED_QUANTITY).isNotNull(),
-        "OrderID": F.col("OrderID").isNotNull(),
-    }
-    types = dict(order_lines.dtypes)
-    aggs = []
-    for c in SHEET_COLUMNS:
-        if c in valid_expr:
-            valid = valid_expr[c]
-        elif c in MONEY_COLUMNS:
-            valid = cells.money_ok(c)
-        elif c in TEXT_COLUMNS:
-            t = F.col(cells.trimmed(c))
-            valid = t.isNotNull() & (t != "")
-        else:
-            valid = F.col(c).isNotNull()
-        if types[c] != "string":
-            blanks = F.lit(0)
-        elif c in TEXT_COLUMNS:
-            blanks = F.count_if(F.col(cells.trimmed(c)) == "")
-        else:
-            blanks = F.count_if(cells.trim_ws(c) == "")
-        # Doubles count as one value when equal; NaN is one value (Spark normalises NaN in grouping).
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-            blanks.alias(f"{c}__blanks"),
-            F.count_distinct(c).alias(f"{c}__distinct"),
-            F.count_if(valid).alias(f"{c}__valid"),
-        ]
-    wide = parsed.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"{c}__nulls").cast("bigint").alias("nulls"),
-                    F.col(f"{c}__blanks").cast("bigint").alias("blanks"),
-                    F.col(f"{c}__distinct").cast("bigint").alias("distinct_values"),
-                    F.col(f"{c}__valid").cast("bigint").alias("valid"),
-                )
-                for c in SHEET_COLUMNS
-            ]
-        )
-    ).alias("p")
-    return wide.select(F.col("rows").cast("bigint").alias("rows"), stacked).select(
-        "p.column_name", "rows", "p.nulls", "p.blanks", "p.distinct_values", "p.valid"
-    )
+    return reduce(DataFrame.unionAll, [_column_profile(order_lines, c) for c in SHEET_COLUMNS])
+
+
+def _column_profile(order_lines: DataFrame, column: str) -> DataFrame:
+    cell, types = F.col(column), dict(order_lines.dtypes)
+    # Doubles count as one value when equal; NaN is one value (Spark normalises both in grouping).
+    values = order_lines.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    text = cells.trim_ws(column)
+    valid = cell.isNotNull()
+    if column in cells.PARSED:
+        others = [F.lit(None).cast(types[c]).alias(c) for c in SHEET_COLUMNS if c != column]
+        values = cells.parse_cells(values.select("n", column, *others), [])
+        valid = F.col(cells.PARSED[column]).isNotNull()
+    elif column in MONEY_COLUMNS:
+        valid = cells.money_ok(column)
+    elif column in TEXT_COLUMNS:
+        valid = text != ""
+    blank = text == "" if types[column] == "string" else F.lit(False)
+
+    def lines(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return values.agg(
+        lines(F.lit(True)).alias("rows"), lines(cell.isNull()).alias("nulls"), lines(blank).alias("blanks"),
+        F.count(cell).alias("distinct_values"), lines(valid).alias("valid"),
+    ).select(F.lit(column).alias("column_name"), "rows", "nulls", "blanks", "distinct_values", "valid")

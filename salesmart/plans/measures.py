@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import measures as M
@@ -39,6 +39,25 @@ def _type_revenue(customer_type: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col(CUSTOMER_TYPE) == customer_type, F.col("Revenue"))), F.lit(0))
 
 
+def totals_and_top_store(rolled: DataFrame, totals: list[str], value: str, counts: Column) -> DataFrame:
+    """One row: the ``totals`` of a rollup over Store, and the store with the highest ``value``.
+
+    ``rolled`` holds a row per store and a total row, told apart by ``_gid``.
+    Only stores for which ``counts`` holds can be first.  Among tied stores the
+    first name stands for all, and ``top_store_sales`` adds them up.  Stores are
+    put together by value first, so no task sees them all.
+    """
+    store = (F.col("_gid") == 0) & counts
+    levels = rolled.groupBy(F.when(store, F.col(value)).alias("_level")).agg(
+        F.min(F.when(store, F.col("Store"))).alias("_name"),
+        F.sum(F.when(store, F.col(value))).alias("_sales"),
+        *[F.max(F.when(F.col("_gid") == 1, F.col(c))).alias(c) for c in totals],
+    )
+    first = F.when(F.col("_level").isNotNull(), F.struct("_level", "_name", "_sales"))
+    card = levels.agg(F.max(first).alias("_top"), *[F.max(c).alias(c) for c in totals])
+    return card.select(*totals, F.col("_top._name").alias("top_store_name"), F.col("_top._sales").alias("top_store_sales"))
+
+
 def measure_card(lines: DataFrame, slicer: Mapping[str, Sequence] | None = None) -> DataFrame:
     """All thirteen measures over ``lines`` under ``slicer`` in one row.
 
@@ -66,19 +85,8 @@ def measure_card(lines: DataFrame, slicer: Mapping[str, Sequence] | None = None)
         _type_revenue("New").alias("_new_revenue"),
         _type_revenue("Returning").alias("_returning_revenue"),
     )
-    is_store = (F.col("_gid") == 0) & (F.col("_lines") > 0)
-    best = F.max(F.when(is_store, F.col("total_revenue"))).over(Window.partitionBy())
-    top = is_store & (F.col("total_revenue") == F.col("_best"))
-
-    def total(c: str):
-        return F.max(F.when(F.col("_gid") == 1, F.col(c))).alias(c)
-
-    card = rolled.withColumn("_best", best).agg(
-        total("total_revenue"), total("total_profit"), total("total_units"), total("total_orders"),
-        total("_lines"), total("_new_revenue"), total("_returning_revenue"),
-        F.min(F.when(top, F.col("Store"))).alias("top_store_name"),
-        F.sum(F.when(top, F.col("total_revenue"))).cast("decimal(28,2)").alias("top_store_sales"),
-    )
+    totals = ["total_revenue", "total_profit", "total_units", "total_orders", "_lines", "_new_revenue", "_returning_revenue"]
+    card = totals_and_top_store(rolled, totals, "total_revenue", F.col("_lines") > 0)
     return card.select(
         "total_revenue", "total_profit", "total_units",
         F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
@@ -90,5 +98,5 @@ def measure_card(lines: DataFrame, slicer: Mapping[str, Sequence] | None = None)
         M.safe_divide("_returning_revenue", "total_revenue").alias("returning_rev_pct"),
         M.safe_divide("total_profit", "total_revenue").alias("profit_margin"),
         "top_store_name",
-        "top_store_sales",
+        F.col("top_store_sales").cast("decimal(28,2)").alias("top_store_sales"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import calendar
 from ..functions import measures as M
 from ..operators.shares import competition_rank, with_share
-
+from .measures import totals_and_top_store
 
 
 def _year_month(date="OrderDate") -> list[Column]:
@@ -32,12 +32,15 @@ def summary_kpis(clean: DataFrame) -> DataFrame:
     ).withColumn("margin", M.safe_divide("profit", "revenue"))
 
 
-def monthly_trend(clean: DataFrame) -> DataFrame:
-    """Revenue and profit per calendar month (the same month of two years stays apart)."""
+def monthly_trend(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Revenue and profit per calendar month (the same month of two years stays apart).
+
+    ``by`` names columns, such as Store or Category, to draw one line for each of their values.
+    """
     return (
-        clean.groupBy(*_year_month())
+        clean.groupBy(*by, *_year_month())
         .agg(M.total_revenue().alias("revenue"), M.total_profit().alias("profit"))
-        .select("year", "month", calendar.month_name(F.make_date("year", "month", F.lit(1))).alias("month_name"),
+        .select(*by, "year", "month", calendar.month_name(F.make_date("year", "month", F.lit(1))).alias("month_name"),
                 "revenue", "profit")
     )
 
@@ -61,14 +64,14 @@ def category_revenue(clean: DataFrame) -> DataFrame:
     return clean.groupBy("Category").agg(M.total_revenue().alias("revenue"))
 
 
-def top_products(clean: DataFrame, n: int = 10) -> DataFrame:
-    """Products (sizes and categories merged) with rank <= n by revenue; boundary ties kept."""
+def top_products(clean: DataFrame, n: int = 10, by: str = "revenue") -> DataFrame:
+    """Products (sizes and categories merged) with rank <= n by revenue, profit or units; boundary ties kept."""
     per_product = clean.groupBy("Product").agg(
         M.total_revenue().alias("revenue"),
         M.total_profit().alias("profit"),
         M.total_units().alias("units"),
     )
-    ranked = per_product.withColumn("rank", competition_rank("revenue"))
+    ranked = per_product.withColumn("rank", competition_rank(by))
     return ranked.where(F.col("rank") <= n).select("rank", "Product", "revenue", "profit", "units")
 
 
@@ -189,21 +192,13 @@ def store_kpis(clean: DataFrame) -> DataFrame:
         M.total_revenue().alias("revenue"),
         M.total_orders().alias("orders"),
     )
-    best = F.max(F.when(F.col("_gid") == 0, F.col("revenue"))).over(Window.partitionBy())
-    top = (F.col("_gid") == 0) & (F.col("revenue") == F.col("_best"))
-
-    def total(c: str):
-        return F.max(F.when(F.col("_gid") == 1, F.col(c))).alias(c)
-
-    card = rolled.withColumn("_best", best).agg(
-        total("stores"), total("revenue"), total("orders"), F.min(F.when(top, F.col("Store"))).alias("top_store")
-    )
+    card = totals_and_top_store(rolled, ["stores", "revenue", "orders"], "revenue", F.lit(True))
     return card.select(
         F.coalesce("stores", F.lit(0)).alias("stores"),
         "revenue",
         F.coalesce("orders", F.lit(0)).alias("orders"),
         M.safe_divide("revenue", "orders").alias("aov"),
-        "top_store",
+        F.col("top_store_name").alias("top_store"),
     )
 
 
@@ -327,6 +322,31 @@ def store_month_scorecard(fact: DataFrame) -> DataFrame:
     )
 
 
+def store_hour_staffing(clean: DataFrame, deliveries: DataFrame, stores: DataFrame, days: int = 84) -> DataFrame:
+    """Average orders per trading day for each store, weekday and hour over the last ``days`` days.
+
+    The window ends with the latest month that a loaded delivery covers, so a
+    mistyped order date does not move it.  A trading day is one on which the
+    store sold anything; one without orders in an hour counts as 0 there.
+    """
+    latest = deliveries.join(clean.select("delivery_id"), "delivery_id", "left_semi").agg(F.max("period_start")).first()[0]
+    end = F.last_day(F.lit(latest).cast("date"))
+    hours = (
+        clean.where(F.col("OrderDate").between(F.date_sub(end, days - 1), end))
+        .groupBy("Store", "City", "OrderDate", "Hour").agg(M.total_orders().alias("orders"))
+        .withColumn("day_name", calendar.day_name("OrderDate"))
+    )
+    # A weekday of one store has one date a week and 24 hours each at most.
+    dates = F.size(F.collect_set("OrderDate").over(Window.partitionBy("Store", "City", "day_name")))
+    averages = hours.withColumn("trading_days", dates).groupBy("Store", "City", "day_name", "Hour").agg(
+        F.sum("orders").alias("orders"), F.max("trading_days").cast("bigint").alias("trading_days")
+    )
+    return averages.join(stores, ["Store", "City"]).select(
+        "StoreID", "day_name", F.col("Hour").alias("hour"), "orders", "trading_days",
+        (F.col("orders") / F.col("trading_days")).alias("avg_orders"),
+    )
+
+
 def payment_mix_by_store(fact: DataFrame) -> DataFrame:
     per_cell = fact.groupBy("StoreID", "PaymentMethod").agg(
         M.total_orders().alias("orders"), M.total_revenue().alias("revenue")

@@ -10,9 +10,12 @@ import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.plans import measures, reports
 
+from .builders import deliveries_df, delivery
+
 CLEAN_SCHEMA = (
     "delivery_id bigint, row_no bigint, OrderID bigint, OrderDate date, OrderTime string, Hour int, "
     "Store string, City string, Category string, Product string, Size string, Quantity bigint, "
@@ -110,3 +113,30 @@ def test_shares_sum_to_one(clean):
 def test_monthly_trend_keeps_years_apart(clean):
     got = {(r["year"], r["month"]): r["month_name"] for r in reports.monthly_trend(clean).collect()}
     assert got == {(2024, 1): "Jan", (2024, 2): "Feb", (2025, 1): "Jan"}
+
+
+def test_top_products_by_profit_and_units(clean):
+    by_profit = [(r["rank"], r["Product"]) for r in reports.top_products(clean, 2, by="profit").orderBy("rank").collect()]
+    assert by_profit == [(1, "Latte"), (2, "Bagel")]
+    by_units = [(r["rank"], r["Product"]) for r in reports.top_products(clean, 2, by="units").orderBy("rank").collect()]
+    assert by_units == [(1, "Latte"), (2, "Chai")]
+
+
+def test_monthly_trend_per_category(clean):
+    trend = {(r["Category"], r["year"], r["month"]): r["revenue"] for r in reports.monthly_trend(clean, by=("Category",)).collect()}
+    assert trend == {
+        ("Coffee", 2024, 1): D("18.00"), ("Bakery", 2024, 1): D("2.00"), ("Coffee", 2024, 2): D("20.00"), ("Tea", 2025, 1): D("10.00"),
+    }
+
+
+def test_store_hour_staffing(spark, clean):
+    # One more Saturday, with its order in another hour; the orders of 2025 lie beyond the covered month.
+    later = clean.where("OrderID = 1").withColumns({"OrderID": F.lit(9).cast("long"), "OrderDate": F.date_add("OrderDate", 7), "Hour": F.lit(9)})
+    lines = clean.union(later)
+    manifest = deliveries_df(spark, [delivery(1, "a.xlsx", period="2024-02-01"), delivery(2, "rejected.xlsx", period="2025-01-01")])
+    stores = lines.select("Store", "City").distinct().withColumn("StoreID", F.col("Store"))
+    staffing = {tuple(r) for r in reports.store_hour_staffing(lines, manifest, stores).collect()}
+    assert staffing == {
+        ("North", "Saturday", 8, 1, 2, 0.5), ("North", "Saturday", 9, 1, 2, 0.5), ("North", "Monday", 12, 1, 1, 1.0), ("South", "Thursday", 14, 1, 1, 1.0),
+    }
+    assert reports.store_hour_staffing(lines.limit(0), manifest, stores).count() == 0
