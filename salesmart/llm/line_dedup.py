@@ -1,4 +1,7 @@
-"""Delete repeated runs of lines from a corpus, keeping their first copy.
+"""Delete repeated passages from a corpus, keeping their first copy.
+
+Texts are cut at line feeds and after sentences, so a passage is also found where
+it starts or ends inside a line.  A piece between two cuts is called a line here.
 
 The lines of all texts form one sequence of line ids.  Its suffixes are ranked by
 prefix doubling: ranks by the first line give ranks by the first two lines, those
@@ -15,18 +18,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.mixing import word_count
+from salesmart.llm.mixing import BLANKS, word_count
 from salesmart.llm.storage import stored
 
 #: Large groups of suffixes are numbered in so many parts.
 PARTS = 64
+#: Where a sentence ends: before the blank after its mark and a closing quote or bracket, or right after a full-width mark.
+SENTENCE_END = r"""(?=\s)(?<=[.!?]["'”’»)\]]?)|(?<=[。！？])"""
+#: A place is the number of the line feeds before it, and in the lower bits the number of the sentence after the last one.
+SENTENCE_BITS = 32
+
+
+def _pieces(line: Column, row: Column) -> Column:
+    """The sentences between two line feeds with their places; each keeps the blanks before it."""
+    start = F.shiftleft(row.cast("long"), SENTENCE_BITS)
+    return F.transform(F.split(line, SENTENCE_END), lambda piece, number: F.struct((start + number).alias("place"), piece.alias("line")))
 
 
 def _sequence(docs: DataFrame) -> DataFrame:
     """One row per line with words: its text (id, version), number among them, place, id and words."""
-    placed = F.transform(F.split("text", "\n"), lambda line, place: F.struct(place.alias("place"), line.alias("line")))
+    placed = F.flatten(F.transform(F.split("text", "\n"), _pieces))
     rows = docs.select("id", F.xxhash64("text").alias("version"), F.posexplode(F.filter(placed, lambda p: p["line"].rlike(r"\S"))).alias("i", "p"))
-    return rows.select("id", "version", "i", "p.place", F.xxhash64("p.line").alias("line"), word_count(F.col("p.line")).alias("words"))
+    line = F.btrim("p.line", F.lit(BLANKS))
+    return rows.select("id", "version", "i", "p.place", F.xxhash64(line).alias("line"), word_count(F.col("p.line")).alias("words"))
+
+
+def _without(text: Column, deleted: Column) -> Column:
+    """The text without the pieces at the places in ``deleted``; a line feed goes if nothing is left of what it ends."""
+
+    def left(line: Column, row: Column) -> Column:
+        kept = F.filter(_pieces(line, row), lambda p: ~F.array_contains(deleted, p["place"]))
+        return F.struct(line.alias("line"), F.array_join(F.transform(kept, lambda p: p["line"]), "").alias("left"))
+
+    rows = F.filter(F.transform(F.split(text, "\n"), left), lambda r: r["left"].rlike(r"\S") | ~r["line"].rlike(r"\S"))
+    return F.array_join(F.transform(rows, lambda r: r["left"]), "\n")
 
 
 def _first_ranks(lines: DataFrame) -> DataFrame:
@@ -88,10 +113,10 @@ def _runs(suffixes: DataFrame, least: int) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = 25) -> DataFrame:
-    """Delete later copies of runs of lines that have ``least_words`` words or more together.
+    """Delete later copies of passages of whole lines or sentences that have ``least_words`` words or more together.
 
-    Returns all columns of ``docs``, the text without the deleted lines, and
-    ``lines_deleted``.  The first copy, by id and place, stays whole; a run that
+    Returns all columns of ``docs``, the text without the deleted passages, and
+    ``lines_deleted``, the number of lines that lost text or went.  The first copy, by id and place, stays whole; a run that
     repeats within itself keeps its first turn.  Lines without words never
     count.  Null texts stay null, and rows that repeat both id and text are
     treated alike.
@@ -116,6 +141,6 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     text = F.col(text_column)
     joined = docs.join(deleted, (docs[id_column] == F.col("_id")) & (F.xxhash64(text) == F.col("_version")), "left")
-    kept = F.filter(F.split(text, "\n"), lambda line, place: ~F.array_contains("_deleted", place))
-    result = joined.withColumn("lines_deleted", F.coalesce(F.size("_deleted"), F.lit(0)))
-    return result.withColumn(text_column, F.when(F.col("_deleted").isNull(), text).otherwise(F.array_join(kept, "\n"))).drop("_id", "_version", "_deleted")
+    rows = F.array_distinct(F.transform("_deleted", lambda place: F.shiftright(place, SENTENCE_BITS)))
+    result = joined.withColumn("lines_deleted", F.when(F.col("_deleted").isNull(), 0).otherwise(F.size(rows)))
+    return result.withColumn(text_column, F.when(F.col("_deleted").isNull(), text).otherwise(_without(text, F.col("_deleted")))).drop("_id", "_version", "_deleted")

@@ -97,6 +97,13 @@ def test_later_copies_of_line_runs_go(spark):
     assert [rows[i] for i in range(8, 12)] == ["other\n\nlast", "", "short line", "short line"]
 
 
+def test_later_copies_of_passages_inside_lines_go(spark):
+    passage = ". ".join(" ".join(_words(i, 9)) for i in range(4)) + "."
+    texts = [f"One start. {passage} One end.\nlast", f"first\n\nAnother start! {passage} Another end.\nlast", f"x\n{passage}\ny"]
+    rows = {r["doc_id"]: (r["text"], r["lines_deleted"]) for r in line_dedup.drop_repeated_lines(_docs(spark, texts)).collect()}
+    assert rows == {0: (texts[0], 0), 1: ("first\n\nAnother start! Another end.\nlast", 1), 2: ("x\ny", 1)}
+
+
 def test_page_rules_and_link_graph(spark):
     rules = [urls.Rule("allow", "good.test", "/"), urls.Rule("block", "bad.test", "/"), urls.Rule("block", "good.test", "/x")]
     link = '<a href="http://{}/">'.format
