@@ -43,6 +43,17 @@ def _sequence(docs: DataFrame) -> DataFrame:
     return rows.select("id", "version", "i", "p.place", F.xxhash64(line).alias("line"), word_count(F.col("p.line")).alias("words"))
 
 
+def _once(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Keep the lines of one row where rows repeat both id and text; only such rows' lines are moved."""
+    rows = docs.select("id", F.xxhash64("text").alias("version")).groupBy("id", "version").agg(F.count(F.lit(1)).alias("n"))
+    repeated = stored(rows.where("n > 1").select(F.col("id").alias("_id"), F.col("version").alias("_version")), "repeated-texts")
+    if repeated.isEmpty():
+        return lines
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
+    several = lines.join(repeated, same, "left_semi").dropDuplicates(["id", "version", "i"])
+    return stored(lines.join(repeated, same, "left_anti").union(several), "lines")
+
+
 def _without(text: Column, deleted: Column) -> Column:
     """The text without the pieces at the places in ``deleted``; a line feed goes if nothing is left of what it ends."""
 
@@ -118,11 +129,11 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     Returns all columns of ``docs``, the text without the deleted passages, and
     ``lines_deleted``, the number of lines that lost text or went.  The first copy, by id and place, stays whole; a run that
     repeats within itself keeps its first turn.  Lines without words never
-    count.  Null texts stay null, and rows that repeat both id and text are
-    treated alike.
+    count.  Null texts stay null, a null id comes before all others, and rows that
+    repeat both id and text count as one text and are treated alike.
     """
     keyed = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    lines = stored(_sequence(keyed), "lines")
+    lines = _once(stored(_sequence(keyed), "lines"), keyed)
     suffixes = lines.join(_first_ranks(lines), "line").withColumn("ranks", F.array("rank")).select("id", "version", "i", "place", "words", "ranks")
     suffixes = stored(suffixes, "line-suffixes")
     total = suffixes.count()
@@ -134,13 +145,13 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     runs = stored(_runs(suffixes, least_words), "line-runs")
     name = ["length", "head", "tail"]
     firsts = runs.groupBy(*name).agg(F.min(F.struct("id", "version", "i")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    same_text = (F.col("id") == F.col("first.id")) & (F.col("version") == F.col("first.version"))
+    same_text = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
     later = runs.join(firsts, name).where(~(same_text & (F.col("i") < F.col("first.i") + F.col("length"))))
     deleted = later.groupBy("id", "version").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("_deleted"))
     deleted = stored(deleted, "lines-deleted").withColumnsRenamed({"id": "_id", "version": "_version"})
 
     text = F.col(text_column)
-    joined = docs.join(deleted, (docs[id_column] == F.col("_id")) & (F.xxhash64(text) == F.col("_version")), "left")
+    joined = docs.join(deleted, docs[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_version")), "left")
     rows = F.array_distinct(F.transform("_deleted", lambda place: F.shiftright(place, SENTENCE_BITS)))
     result = joined.withColumn("lines_deleted", F.when(F.col("_deleted").isNull(), 0).otherwise(F.size(rows)))
     return result.withColumn(text_column, F.when(F.col("_deleted").isNull(), text).otherwise(_without(text, F.col("_deleted")))).drop("_id", "_version", "_deleted")

@@ -104,6 +104,15 @@ def test_later_copies_of_passages_inside_lines_go(spark):
     assert rows == {0: (texts[0], 0), 1: ("first\n\nAnother start! Another end.\nlast", 1), 2: ("x\ny", 1)}
 
 
+def test_passages_go_from_repeated_rows_and_null_ids(spark):
+    passage = "\n".join(" ".join(_words(i, 9)) for i in range(4))
+    texts = [(None, f"a\n{passage}"), (None, f"b\n{passage}"), (1, f"c\n{passage}\nd"), (1, f"c\n{passage}\nd"), (2, "e"), (2, "e")]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    left = [r["text"] for r in rows if r["doc_id"] is None]
+    assert sorted(map(len, left)) == [1, 1 + 1 + len(passage)]
+    assert sorted((r["doc_id"], r["text"]) for r in rows if r["doc_id"]) == [(1, "c\nd"), (1, "c\nd"), (2, "e"), (2, "e")]
+
+
 def test_page_rules_and_link_graph(spark):
     rules = [urls.Rule("allow", "good.test", "/"), urls.Rule("block", "bad.test", "/"), urls.Rule("block", "good.test", "/x")]
     link = '<a href="http://{}/">'.format
