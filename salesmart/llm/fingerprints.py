@@ -26,25 +26,49 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
 
 
-def _smallest(words: Column) -> Column:
-    """The word sequences with the smallest hashes, each as hash and place in one number, sorted."""
+def _code(packed: Column) -> Column:
+    return F.shiftright(packed, PLACE_BITS)
+
+
+def _packed(code: Column, place: Column) -> Column:
+    return F.shiftleft(F.shiftrightunsigned(code, PLACE_BITS + 1), PLACE_BITS) + place % (1 << PLACE_BITS)
+
+
+def _numbered(again: Column) -> Column:
+    """Hashes of second and later occurrences together with their number; equal sequences stand together."""
+    last = F.size(again) - 1
+    starts = F.filter(F.sequence(F.lit(0), last), lambda i: (i == 0) | (_code(F.get(again, i)) != _code(F.get(again, i - 1))))
+
+    def run(start: Column, after: Column) -> Column:
+        end = F.coalesce(after, last + 1) - 1
+        return F.transform(F.sequence(start, end), lambda i: _packed(F.xxhash64(_code(F.get(again, i)), i - start + 1), F.get(again, i)))
 
-    def packed(place: Column) -> Column:
-        code = F.xxhash64(*[F.get(words, place + j) for j in range(WORDS)])
-        return F.shiftleft(F.shiftrightunsigned(code, PLACE_BITS + 1), PLACE_BITS) + place % (1 << PLACE_BITS)
+    return _with(starts, lambda s: F.flatten(F.zip_with(s, F.slice(s, 2, F.greatest(F.size(s), F.lit(1))), run)))
 
+
+def _smallest(words: Column) -> Column:
+    """The occurrence-numbered word sequences with the smallest hashes, each as hash and place in one number, sorted.
+
+    The first occurrence has the hash of the sequence alone.
+    """
     places = F.sequence(F.lit(0), F.greatest(F.size(words) - WORDS, F.lit(0)))
-    return F.slice(F.sort_array(F.transform(places, packed)), 1, SELECTED)
+    every = F.sort_array(F.transform(places, lambda place: _packed(F.xxhash64(*[F.get(words, place + j) for j in range(WORDS)]), place)))
+
+    def least(sequences: Column) -> Column:
+        def repeats(packed: Column, i: Column) -> Column:
+            return (i > 0) & (_code(packed) == _code(F.get(sequences, i - 1)))
 
+        firsts = F.slice(F.filter(sequences, lambda packed, i: ~repeats(packed, i)), 1, SELECTED)
+        numbered = _with(F.filter(sequences, repeats), lambda again: F.when(F.size(again) > 0, _numbered(again)).otherwise(again))
+        return F.slice(F.sort_array(F.concat(firsts, numbered)), 1, SELECTED)
 
-def _in_text_order(least: Column, codes: Column) -> Column:
-    """Occurrence-numbered hashes by place; equal ones stand together in ``codes``, which gives their number."""
+    return _with(every, least)
 
-    def numbered(packed: Column, index: Column) -> Column:
-        code = F.shiftright(packed, PLACE_BITS)
-        return F.struct((packed % (1 << PLACE_BITS)).alias("place"), F.xxhash64(code, index - F.array_position(codes, code)).alias("code"))
 
-    return F.transform(F.sort_array(F.transform(least, numbered)), lambda s: s["code"])
+def _in_text_order(least: Column) -> Column:
+    """The hashes by place."""
+    placed = F.transform(least, lambda packed: F.struct((packed % (1 << PLACE_BITS)).alias("place"), _code(packed).alias("code")))
+    return F.transform(F.sort_array(placed), lambda s: s["code"])
 
 
 def _neighbours(codes: Column) -> Column:
@@ -56,8 +80,7 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint as an array of whole numbers; a text without words has an empty one."""
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     least = _with(words, lambda w: F.when(F.size(w) > 0, _smallest(w)).otherwise(F.array().cast("array<bigint>")))
-    ordered = _with(least, lambda l: _with(F.transform(l, lambda p: F.shiftright(p, PLACE_BITS)), lambda c: _in_text_order(l, c)))
-    return _with(ordered, _neighbours)
+    return _with(_in_text_order(least), _neighbours)
 
 
 def likeness(a: Column, b: Column) -> Column:

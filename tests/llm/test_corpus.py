@@ -142,6 +142,13 @@ def test_fingerprints_follow_order(spark):
     assert near[0] == near[1] == 1 and near[2] > 0.4 and near[3] == 0
 
 
+def test_a_repeated_sequence_does_not_fill_the_fingerprint(spark):
+    texts = [" ".join([f"again{i // 2}"] * 60 + _words(100 + i, 300)) for i in range(400)] + ["again " * 5, "again " * 9]
+    prints = [set(r["p"]) for r in _docs(spark, texts).orderBy("doc_id").select(fingerprints.fingerprint(F.col("text")).alias("p")).collect()]
+    assert all(len(a & b) < 0.5 * len(a | b) for a, b in zip(prints[:400:2], prints[1:400:2]))
+    assert [len(p) for p in prints[400:]] == [3, 7]
+
+
 def test_next_text_wraps_around(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "ROWS_PER_RANGE", 4)
     texts = [f"t{i}" for i in range(23)]
