@@ -34,10 +34,23 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each class of similar documents, keep the one with the smallest id."""
-    classes = shingle_join.link_similar_texts(docs)
-    copies = stored(classes.where("doc_id <> component_id").select("doc_id").distinct(), "similar-documents")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each class of similar documents, keep one row: with the smallest id, and of several texts under it any one.
+
+    Rows are told apart by id and text, as an id may be repeated.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    classes = shingle_join.link_similar_texts(keyed, id_column="_key").where("n_shingles > 0")
+    rows = classes.groupBy("_key", "component_id").agg(F.count(F.lit(1)).alias("n")).join(keyed.select("_key", "doc_id").distinct(), "_key")
+    rows = stored(rows, "similar-documents")
+    first = rows.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
+    first = stored(first, "first-documents")
+    copies = stored(rows.join(first, "_key", "left_anti").select("_key"), "similar-documents")
+    repeated = stored(rows.where("n > 1").join(first, "_key", "left_semi").select("_key"), "repeated-documents")
+    kept = keyed.join(copies.union(repeated), "_key", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return kept
+    once = keyed.join(repeated, "_key", "left_semi").groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("doc"))
+    return kept.union(once.select("doc.*"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
