@@ -14,15 +14,15 @@ from salesmart.llm import language, line_dedup, mixing, packing, shingle_join
 from salesmart.llm.storage import stored
 from salesmart.sources.tables import read_table
 
-#: A text in which no language reaches this mean probability is in no language known here.
-LEAST_LANGUAGE_SCORE = 0.4
+#: A text is in no language known here if less than this share of its groups of three letters occurs in known ones.
+LEAST_LANGUAGE_FIT = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in no learned language."""
+    """Drop documents without letters and those in no learned language; a text may mix several."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     labelled = language.label_languages(docs, held_out=held_out, keep=docs.columns)
-    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("fit") >= LEAST_LANGUAGE_FIT)
     return labelled.where(known).select(*docs.columns)
 
 

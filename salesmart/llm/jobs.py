@@ -68,7 +68,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from the ones outside the held-out fold."""
     docs = read_table(spark, data_dir, "documents")
-    return language.label_languages(docs, held_out=_fold(5) == 0, keep=["doc_id"])
+    return language.label_languages(docs, held_out=_fold(5) == 0, keep=["doc_id"]).drop("fit")
 
 
 def close_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

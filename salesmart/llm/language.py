@@ -5,6 +5,10 @@ n-grams and itself (the lexicon), all hashed into one table.  Learned
 transitions say how likely the language changes between words.  The
 forward-backward algorithm gives each word its probability of each language;
 a text has the language with the highest mean.
+
+These probabilities add up to 1 for any words, so they don't tell whether a text
+is in a learned language at all.  Its letters do: most groups of three letters in
+a known language occur in the texts learned from, whatever languages a text mixes.
 """
 
 from __future__ import annotations
@@ -37,12 +41,38 @@ class LanguageField:
     languages: list[str]
     weights: np.ndarray  # (2 ** TABLE_BITS, languages)
     transitions: np.ndarray  # log potentials, from row to column
+    triples: np.ndarray  # one bit per three bytes: whether they occur in the texts learned from
 
 
 def _place(codes: np.ndarray) -> np.ndarray:
     return (mix(codes) >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
 
 
+def _letter_triples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where three bytes of letters begin within one text, and these bytes as one number."""
+    lower = LOWER[data].astype(np.int32)
+    letter = ((lower >= 97) & (lower <= 122)) | (lower >= 128)
+    whole = letter[:-2] & letter[1:-1] & letter[2:]
+    for back in (1, 2):
+        over = offsets[1:] - back
+        whole[over[(over >= 0) & (over < len(whole))]] = False
+    places = np.flatnonzero(whole)
+    return places, lower[places] | lower[places + 1] << 8 | lower[places + 2] << 16
+
+
+def text_fit(field: LanguageField, column: pa.Array) -> np.ndarray:
+    """Share of each text's letter triples that occur in the texts learned from; 1 without any."""
+    fit = np.ones(len(column))
+    for row, data, offsets in text_slices(column):
+        places, codes = _letter_triples(data, offsets)
+        seen = np.append(0, np.cumsum(field.triples[codes >> 3] >> (codes & 7) & 1, dtype=np.int64))
+        bounds = np.searchsorted(places, offsets)
+        counts = np.diff(bounds)
+        some = np.flatnonzero(counts)
+        fit[row + some] = np.diff(seen[bounds])[some] / counts[some]
+    return fit
+
+
 def word_features(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the features of each word: a matrix of lexicon and affixes, and the n-gram that begins at each byte.
 
@@ -142,11 +172,14 @@ def fit_field(sample: list[tuple[str, str]], seed: int = 3) -> LanguageField:
     """
     languages = sorted({label for _, label in sample})
     size = len(languages)
-    field = LanguageField(languages, np.zeros((1 << TABLE_BITS, size), np.float32), np.eye(size, dtype=np.float32))
+    field = LanguageField(languages, np.zeros((1 << TABLE_BITS, size), np.float32), np.eye(size, dtype=np.float32), np.zeros(1 << 21, np.uint8))
+    texts = pa.array([text for text, _ in sample], pa.string())
+    for _, data, offsets in text_slices(texts):
+        codes = np.unique(_letter_triples(data, offsets)[1])
+        np.bitwise_or.at(field.triples, codes >> 3, (1 << (codes & 7)).astype(np.uint8))
     if size < 2:
         return field
     rng = np.random.default_rng(seed)
-    texts = pa.array([text for text, _ in sample])
     truth = np.array([languages.index(label) for _, label in sample])
     words, grams, owner = [], [], []
     for row, data, offsets in text_slices(texts):
@@ -202,8 +235,8 @@ def _predicted(field: LanguageField):
             best, score = text_languages(field, batch.column(1)) if field.languages else (np.full(len(batch), -1), np.zeros(len(batch)))
             unknown = (best < 0) | ~batch.column(2).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names[np.where(unknown, -1, best)], pa.string()), pa.array(np.where(unknown, 0.0, score))],
-                names=["doc", "lang_pred", "score"],
+                [batch.column(0), pa.array(names[np.where(unknown, -1, best)], pa.string()), pa.array(np.where(unknown, 0.0, score)), pa.array(text_fit(field, batch.column(1)))],
+                names=["doc", "lang_pred", "score", "fit"],
             )
 
     return run
@@ -215,9 +248,10 @@ def label_languages(
     """Predict the language of every whole text.
 
     Returns the columns named in ``keep``, ``held_out``, ``lang_pred`` (a value
-    of the label column, or ``und`` for a text that is null or has no letter)
-    and ``score``, the mean probability of that language over the words (0 for
-    ``und``).  The field learns from at most ``sample_rows`` texts with a label
+    of the label column, or ``und`` for a text that is null or has no letter),
+    ``score``, the mean probability of that language over the words (0 for
+    ``und``), and ``fit``, the share of the text's groups of three letters that
+    occur in the texts learned from (1 for a text without such groups).  The field learns from at most ``sample_rows`` texts with a label
     for which ``held_out`` is false; without any, every text is ``und``.
     """
     held = F.coalesce(held_out, F.lit(False)).alias("held_out")
@@ -226,5 +260,5 @@ def label_languages(
         F.struct(*[F.col(name) for name in keep], held).alias("doc"), F.col(text_column).alias("text"),
         F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)).alias("letters"),
     )
-    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, lang_pred string, score double"
-    return rows.mapInArrow(_predicted(fit_field(sample)), schema).select("doc.*", "lang_pred", "score")
+    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, lang_pred string, score double, fit double"
+    return rows.mapInArrow(_predicted(fit_field(sample)), schema).select("doc.*", "lang_pred", "score", "fit")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from tests.llm.test_corpus import _words
 
@@ -12,3 +14,14 @@ def test_one_row_of_each_similar_class_stays_where_ids_repeat(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, "fourth text"), (1, copied), (2, other), (3, third), (4, " "), (4, " ")])
+
+
+def test_texts_in_several_known_languages_stay(spark):
+    rng = random.Random(5)
+    syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ver", "ein"], "cc": ["qui", "eau", "oux", "gne"], None: ["zh", "yw", "pf", "jd"]}
+    say = {lang: lambda n, s=s: " ".join("".join(rng.choices(s, k=3)) for _ in range(n)) for lang, s in syllables.items()}
+    rows = [(i, say[lang](40), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 60)]
+    rows += [(1000, "\n".join(say[lang](30) for lang in ("aa", "bb", "cc")), None), (1001, say[None](90), None), (1002, "12 345", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(180), 1000}
