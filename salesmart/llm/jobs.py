@@ -5,14 +5,19 @@ Every job reads its whole table and returns its full result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
+    clusters,
     embeddings,
     fingerprints,
     language,
     line_dedup,
+    main_text,
+    manifest,
     mixing,
     packing,
     quality,
@@ -20,6 +25,7 @@ from salesmart.llm import (
     shingle_join,
     urls,
 )
+from salesmart.llm.storage import stored
 from salesmart.sources.tables import read_table
 
 
@@ -112,3 +118,47 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without later copies of repeated runs of lines."""
     return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of the embeddings, with each cluster's inertia and the digest of its centroid."""
+    start = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    assigned, centroids = clusters.cluster_vectors(vectors, start)
+    assigned = stored(assigned, "assigned-vectors")
+    digests = [(i, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()) for i, centroid in enumerate(centroids)]
+    # One row per centroid.
+    inertia = assigned.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
+    inertia = inertia.join(F.broadcast(spark.createDataFrame(digests, "cluster int, centroid_sha256 string")), "cluster")
+    inertia = inertia.withColumn("inertia", F.try_sum("cluster_inertia").over(Window.partitionBy()))
+    return assigned.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every crawled page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of the documents per language, and whether each row still matches it.
+
+    Every seventh document, by a hash of its id, is checked with a changed
+    ``n_chars``, which must not match unless it has none.
+    """
+    docs = read_table(spark, data_dir, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    changed = F.when(tampered & F.col("n_chars").isNotNull(), leaf(F.col("n_chars").cast("decimal(20,0)") + 1))
+    rows = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), changed.alias("changed"))
+    proven = manifest.prove(rows, group=F.col("lang"), order=F.col("doc_id"), leaf=F.col("leaf"))
+    folded = proven.withColumn("folded_root", manifest.fold(F.coalesce("changed", "leaf"), F.col("merkle.proof")))
+    return folded.select(
+        "doc_id", "merkle.leaf", "merkle.subroot", "merkle.root", F.sha2(manifest.siblings(F.col("merkle.proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("merkle.root")).alias("verified"),
+    )
