@@ -28,7 +28,9 @@ MAX_DATE_SERIAL = 2958465
 _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
 _SLASH_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 _NAMED_DATE = r"^([A-Za-z]{3}) (\d{1,2}), (\d{4})$"
-_SERIAL_DATE = r"^\d{1,7}$"
+# A bare number: its whole part without leading zeros, as far as a date can reach.
+_WHOLE_PART = r"^0*(\d{0,9})"
+_DIGIT_DATE = r"^0*[1-9]\d{7}(?:\.0*)?$"
 
 _CLOCK_24 = r"^(\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?$"
 _CLOCK_12 = r"^(\d{1,2}):(\d{2})(?::(\d{2}))? ?([AaPp][Mm])$"
@@ -97,8 +99,8 @@ def parse_cells(lines: DataFrame, text_columns: list[str] | tuple = ()) -> DataF
 
     * date: ``yyyy-MM-dd`` with an optional `` HH:mm:ss``; ``M/d/yyyy`` (read as
       ``d/M/yyyy`` when the first number exceeds 12); ``MMM d, yyyy`` with an
-      English month abbreviation; a bare whole number n meaning 1899-12-30 plus
-      n days.  The day must exist.
+      English month abbreviation; a bare number up to 9999-12-31, rounded down,
+      as days after 1899-12-30; eight digits as ``yyyyMMdd``.  The day must exist.
     * time: ``H:mm``, ``H:mm:ss`` with an optional fraction of a second
       (dropped), ``h:mm`` or ``h:mm:ss`` with AM/PM, or a day fraction in [0, 1]
       rounded to the nearest second (1 wraps to midnight).
@@ -121,13 +123,14 @@ def parse_cells(lines: DataFrame, text_columns: list[str] | tuple = ()) -> DataF
     d, t = F.col("_d"), F.col("_t")
     date_kind = (
         F.when(d.rlike(_ISO_DATE), 1).when(d.rlike(_SLASH_DATE), 2)
-        .when(d.rlike(_NAMED_DATE), 3).when(d.rlike(_SERIAL_DATE), 4)
+        .when(d.rlike(_NAMED_DATE), 3).when(d.rlike(_DECIMAL), 4)
     )
     time_kind = F.when(t.rlike(_CLOCK_24), 1).when(t.rlike(_CLOCK_12), 2).when(t.rlike(_DECIMAL), 3)
     classified = staged.select(
         "*",
         date_kind.alias("_dk"),
         F.regexp_extract_all(d, F.lit(r"[0-9]+|[A-Za-z]+"), 0).alias("_dp"),
+        F.concat(F.lit("0"), F.regexp_extract(d, _WHOLE_PART, 1)).alias("_dn"),
         time_kind.alias("_tk"),
         F.regexp_extract_all(t, F.lit(r"[0-9]+|[AaPp][Mm]"), 0).alias("_tp"),
         _plain_int(F.col("_q")).alias("_qi"),
@@ -141,8 +144,10 @@ def parse_cells(lines: DataFrame, text_columns: list[str] | tuple = ()) -> DataF
     slash = _ymd_date(dp[2], F.when(first > 12, second).otherwise(first), F.when(first > 12, first).otherwise(second))
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), dp[0])
     named = F.when(month_no > 0, _ymd_date(dp[2], month_no, dp[1]))
-    serial_no = d.cast("int")
-    serial = F.when(serial_no <= MAX_DATE_SERIAL, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial_no))
+    digits, number = F.col("_dn"), F.col("_dn").cast("int")
+    serial = F.when(number <= MAX_DATE_SERIAL, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), number)).when(
+        d.rlike(_DIGIT_DATE), _ymd_date(F.substring(digits, 2, 4), F.substring(digits, 6, 2), F.substring(digits, 8, 2))
+    )
     parsed_date = (
         F.when(dk == 1, d.try_cast("timestamp_ntz").cast("date"))
         .when(dk == 2, slash).when(dk == 3, named).when(dk == 4, serial)

@@ -243,19 +243,19 @@ def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_store_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_store_product_sales(_fact(spark, data_dir))
+    return star.keyed_report(_clean(spark, data_dir), reports.daily_store_product_sales)
 
 
 def store_month_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.store_month_scorecard(_fact(spark, data_dir))
+    return star.keyed_report(_clean(spark, data_dir), reports.store_month_scorecard)
 
 
 def payment_mix_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.payment_mix_by_store(_fact(spark, data_dir))
+    return star.keyed_report(_clean(spark, data_dir), reports.payment_mix_by_store)
 
 
 def store_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.store_hour_heatmap(_fact(spark, data_dir))
+    return star.keyed_report(_clean(spark, data_dir), reports.store_hour_heatmap)
 
 
 def store_hour_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,11 +332,11 @@ def load_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_orders_by_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_orders_by_store_month(_fact(spark, data_dir))
+    return star.keyed_report(_clean(spark, data_dir), analytics.approx_orders_by_store_month)
 
 
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.order_value_quantiles(_fact(spark, data_dir))
+    return star.keyed_report(_clean(spark, data_dir), analytics.order_value_quantiles)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

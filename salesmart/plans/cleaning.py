@@ -10,17 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import cells
-from ..schema import CLEAN_COLUMNS, MONEY_COLUMNS, SHEET_COLUMNS, TEXT_COLUMNS
-from .deliveries import accepted_deliveries, failed_rules
-
-
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Typed, trimmed projection of worksheet lines that already passed every rule."""
-    return _typed(cells.parse_cells(lines, TEXT_COLUMNS))
+from ..schema import CLEAN_COLUMNS, MONEY_COLUMNS, SALES_SHEET, SHEET_COLUMNS, TEXT_COLUMNS
+from .deliveries import failed_rules, line_fails, well_formed_deliveries
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
@@ -49,16 +44,18 @@ def _typed(parsed: DataFrame, *more: Column) -> DataFrame:
     return parsed.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS], *more)
 
 
-def clean_sales(deliveries: DataFrame, order_lines: DataFrame) -> DataFrame:
+def clean_sales(deliveries: DataFrame, order_lines: DataFrame, sheet: str = SALES_SHEET) -> DataFrame:
     """Cleaned order lines of accepted deliveries; key (delivery_id, row_no).
 
-    One aggregate over all lines decides acceptance per delivery, so only a row
-    per delivery is shuffled for it.  A semi join on the accepted ids then keeps
-    their lines: it is a broadcast while the ids are few, and moves the lines by
-    delivery beyond that.  Landing the lines bucketed by delivery avoids the move.
+    The lines of a delivery are brought together once, as they landed.  Each is
+    then parsed once, and a window over its delivery (one file) tells whether
+    all of them pass.  Everything built on the result reads the landing once.
     """
-    accepted = accepted_deliveries(deliveries, order_lines).select("delivery_id")
-    return clean_lines(order_lines.join(accepted, "delivery_id", "left_semi"))
+    loadable = well_formed_deliveries(deliveries, sheet).select("delivery_id")
+    lines = order_lines.repartition("delivery_id").join(loadable, "delivery_id", "left_semi")
+    judged = _typed(cells.parse_cells(lines, TEXT_COLUMNS), line_fails().alias("_fails"))
+    rejected = F.max("_fails").over(Window.partitionBy("delivery_id"))
+    return judged.withColumn("_rejected", rejected).where(~F.col("_rejected")).select(*CLEAN_COLUMNS)
 
 
 def source_profile(order_lines: DataFrame) -> DataFrame:

@@ -110,39 +110,37 @@ def delivery_line_summary(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def layout_ok(deliveries: DataFrame) -> Column:
-    """True when a delivery's sheet and trimmed header pass every layout check."""
+def _layout_columns(sheet: str) -> dict[str, Column]:
+    """Sheet and header checks as columns: ``_missing`` (absent required names) and ``_layout`` (first failing check or null)."""
     trimmed = F.transform("header", lambda h: cells.trim_ws(h))
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
-    return (
-        F.coalesce(F.array_contains("sheet_names", SALES_SHEET), F.lit(False))
-        & (F.size(F.array_distinct(trimmed)) == F.size(trimmed))
-        & (F.size(F.filter(required, lambda c: ~F.array_contains(F.array_compact(trimmed), c))) == 0)
+    missing = F.filter(required, lambda c: ~F.array_contains(F.array_compact(trimmed), c))
+    layout = (
+        F.when(~F.coalesce(F.array_contains("sheet_names", sheet), F.lit(False)), "missing_sheet")
+        .when(F.size(F.array_distinct(trimmed)) < F.size(trimmed), "duplicate_header")
+        .when(F.size(missing) > 0, "missing_columns")
     )
+    return {"_missing": missing, "_layout": layout}
+
+
+def well_formed_deliveries(deliveries: DataFrame, sheet: str = SALES_SHEET) -> DataFrame:
+    """Current deliveries whose sheet and header pass every layout check, whatever their lines."""
+    current = current_deliveries(deliveries).select("delivery_id")
+    return deliveries.join(current, "delivery_id", "left_semi").where(_layout_columns(sheet)["_layout"].isNull())
 
 
-def header_status(deliveries: DataFrame, summary: DataFrame) -> DataFrame:
+def header_status(deliveries: DataFrame, summary: DataFrame, sheet: str = SALES_SHEET) -> DataFrame:
     """Sheet and header status of every delivery, with data_rows and failing_lines.
 
     status is the first failing check of: missing_sheet, duplicate_header,
     missing_columns, empty; else ok.  ``missing`` lists absent required names in
     their required order when the status is missing_columns.
     """
-    trimmed = F.transform("header", lambda h: cells.trim_ws(h))
-    required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
-    missing = F.filter(required, lambda c: ~F.array_contains(F.array_compact("_trimmed"), c))
     rows = F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint")
-    status = (
-        F.when(~F.coalesce(F.array_contains("sheet_names", SALES_SHEET), F.lit(False)), "missing_sheet")
-        .when(F.size(F.array_distinct("_trimmed")) < F.size("_trimmed"), "duplicate_header")
-        .when(F.size("_missing") > 0, "missing_columns")
-        .when(rows == 0, "empty")
-        .otherwise("ok")
-    )
+    status = F.coalesce("_layout", F.when(rows == 0, "empty").otherwise("ok"))
     return (
         deliveries.join(summary, "delivery_id", "left")
-        .withColumn("_trimmed", trimmed)
-        .withColumn("_missing", missing)
+        .withColumns(_layout_columns(sheet))
         .withColumn("status", status)
         .select(
             "delivery_id", "file_name", "period_start", "received_at", "status",

@@ -104,8 +104,11 @@ parsed AS (
         SELECT CASE WHEN coalesce(mo, 0) > 0 THEN try_cast(y || '-' || lpad(CAST(mo AS VARCHAR), 2, '0') || '-' || lpad(dd, 2, '0') AS DATE) END
         FROM (SELECT list_position({_MONTHS}, substr(d, 1, 3)) AS mo,
                      regexp_extract(d, ' (\\d{{1,2}}),', 1) AS dd, right(d, 4) AS y))
-      WHEN regexp_full_match(d, '\\d{{1,7}}') AND try_cast(d AS INT) <= {MAX_DATE_SERIAL}
-        THEN CAST(DATE '{SERIAL_EPOCH}' + try_cast(d AS INT) AS DATE)
+      WHEN regexp_full_match(d, '\\d+(\\.\\d*)?|\\.\\d+') THEN (
+        SELECT CASE WHEN n <= {MAX_DATE_SERIAL} THEN CAST(DATE '{SERIAL_EPOCH}' + CAST(n AS INT) AS DATE)
+                    WHEN n = try_cast(d AS DECIMAL(38, 10)) AND n BETWEEN 10000101 AND 99991231
+                      THEN try_cast(try_strptime(CAST(CAST(n AS BIGINT) AS VARCHAR), '%Y%m%d') AS DATE) END
+        FROM (SELECT floor(try_cast(d AS DECIMAL(38, 10))) AS n))
     END AS p_date,
     CASE
       WHEN regexp_full_match(t, '\\d{{1,2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?') THEN (

@@ -101,14 +101,12 @@ def category_sales_profit(clean: DataFrame) -> DataFrame:
     return clean.groupBy("Category").agg(M.total_revenue().alias("revenue"), M.total_profit().alias("profit"))
 
 
-def _with_total_row(rolled: DataFrame, total_gid: int) -> DataFrame:
-    """A rollup over no lines has no total row: put its total through an aggregate, which always has one."""
-    is_total = F.col("_gid") == total_gid
-    empty = {"_gid": F.lit(total_gid), "orders": F.coalesce(F.max("orders"), F.lit(0)) if "orders" in rolled.columns else None}
-    total = rolled.where(is_total).agg(
-        *[(empty.get(c) if empty.get(c) is not None else F.max(c)).cast(t).alias(c) for c, t in rolled.dtypes]
-    )
-    return rolled.where(~is_total).unionByName(total)
+def _with_total_row(rolled: DataFrame, total_gid: int, keys: list[str]) -> DataFrame:
+    """A rollup over no lines has no total row: merge an empty one into it."""
+    empty = {"_gid": F.lit(total_gid), "orders": F.lit(0)}
+    total = rolled.sparkSession.range(1).select(*[empty.get(c, F.lit(None)).cast(t).alias(c) for c, t in rolled.dtypes])
+    values = [c for c in rolled.columns if c not in ("_gid", *keys)]
+    return rolled.unionByName(total).groupBy("_gid", *keys).agg(*[F.max(c).alias(c) for c in values])
 
 
 def performance_matrix(clean: DataFrame) -> DataFrame:
@@ -124,7 +122,7 @@ def performance_matrix(clean: DataFrame) -> DataFrame:
         M.total_orders().alias("orders"),
         M.total_units().alias("_units"),
     )
-    rolled = _with_total_row(rolled, 3)
+    rolled = _with_total_row(rolled, 3, ["Category", "Product"])
     level = F.when(F.col("_gid") == 0, "product").when(F.col("_gid") == 1, "category").otherwise("total")
     return rolled.select(
         level.alias("level"), "Category", "Product", "revenue", "profit", "orders",
@@ -241,10 +239,8 @@ def weekend_sales_split(clean: DataFrame) -> DataFrame:
 def year_over_year_monthly(clean: DataFrame) -> DataFrame:
     """Monthly revenue next to the same month one year earlier, with growth."""
     monthly = clean.groupBy(*_year_month()).agg(M.total_revenue().alias("revenue"))
-    prior = monthly.select(
-        (F.col("year") + 1).alias("year"), "month", F.col("revenue").alias("prior_revenue")
-    )
-    joined = monthly.join(prior, ["year", "month"], "left")
+    year_before = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
+    joined = monthly.withColumn("prior_revenue", F.max("revenue").over(year_before))
     growth = F.when(
         F.col("prior_revenue") != 0,
         (F.col("revenue") - F.col("prior_revenue")).cast("double") / F.col("prior_revenue").cast("double"),
@@ -305,20 +301,13 @@ def store_month_scorecard(fact: DataFrame) -> DataFrame:
         M.total_profit().alias("profit"),
         M.total_orders().alias("orders"),
     )
-    month_index = F.col("year") * 12 + F.col("month")
-    previous = monthly.select(
-        "StoreID", (month_index + 1).alias("_idx"), F.col("revenue").alias("prev_revenue")
-    )
-    return (
-        monthly.withColumn("_idx", month_index)
-        .join(previous, ["StoreID", "_idx"], "left")
-        .select(
-            "StoreID", "year", "month", "revenue", "profit", "orders",
-            M.safe_divide("profit", "revenue").alias("margin"),
-            competition_rank("revenue", by=["year", "month"]).alias("rank"),
-            "prev_revenue",
-            (F.col("revenue") - F.col("prev_revenue")).alias("change"),
-        )
+    month_before = Window.partitionBy("StoreID").orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-1, -1)
+    return monthly.withColumn("prev_revenue", F.max("revenue").over(month_before)).select(
+        "StoreID", "year", "month", "revenue", "profit", "orders",
+        M.safe_divide("profit", "revenue").alias("margin"),
+        competition_rank("revenue", by=["year", "month"]).alias("rank"),
+        "prev_revenue",
+        (F.col("revenue") - F.col("prev_revenue")).alias("change"),
     )
 
 
@@ -402,7 +391,7 @@ def geo_rollup(geo: DataFrame) -> DataFrame:
     rolled = geo.rollup("Region", "Province", "City").agg(
         F.grouping_id().alias("_gid"), M.total_revenue().alias("revenue")
     )
-    rolled = _with_total_row(rolled, 7)
+    rolled = _with_total_row(rolled, 7, ["Region", "Province", "City"])
     level = (
         F.when(F.col("_gid") == 0, "city")
         .when(F.col("_gid") == 1, "province")

@@ -8,6 +8,7 @@ dimension only when its counted size allows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from ..functions import calendar, cells
 from ..operators.joins import lookup_join
 from ..operators.keys import dense_keys
 from ..schema import FACT_COLUMNS
+from ..session import reliable_checkpoint
 
 STORE_KEYS = ["Store", "City"]
 PRODUCT_KEYS = ["Product", "Category", "Size"]
@@ -88,6 +90,23 @@ def fact_sales(clean: DataFrame, stores: Dimension, products: Dimension) -> Data
     return with_both.select(*FACT_COLUMNS)
 
 
+def keyed_report(clean: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A report per StoreID or ProductID, for which only its result is given keys, not every line.
+
+    ``report`` must have a row for every store or product, as the keys are
+    numbered over its result.
+    """
+    naturals = {"StoreID": STORE_KEYS, "ProductID": PRODUCT_KEYS}
+    result = reliable_checkpoint(report(clean.withColumns({key: F.struct(*columns) for key, columns in naturals.items()})))
+    columns = result.columns
+    for key, dimension in (("StoreID", dim_store), ("ProductID", dim_product)):
+        if key in columns:
+            keyed = dimension(result.select(f"{key}.*"))
+            lookup = keyed.table.select(key, F.struct(*naturals[key]).alias("_natural"))
+            result = lookup_join(result.withColumnRenamed(key, "_natural"), lookup, "_natural", "left", keyed.rows).drop("_natural")
+    return result.select(*columns)
+
+
 @dataclass
 class Star:
     clean: DataFrame

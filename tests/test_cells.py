@@ -32,6 +32,18 @@ def parse(spark, **cells_by_column):
         ("45292", "2024-01-01"),
         ("45351", "2024-02-29"),
         ("60", "1900-02-28"),
+        ("45292.5", "2024-01-01"),
+        (".75", "1899-12-30"),
+        ("2958465.99", "9999-12-31"),
+        ("2958466", None),
+        ("20240305", "2024-03-05"),
+        ("20240230", None),
+        ("20240305.5", None),
+        ("10000100", None),
+        ("10000101", "1000-01-01"),
+        ("99991231", "9999-12-31"),
+        ("123456789012", None),
+        ("-3", None),
         ("2024-02-30", None),
         ("31/31/2024", None),
         ("Foo 5, 2024", None),

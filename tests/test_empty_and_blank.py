@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from salesmart.plans import deliveries, reports, star
-from salesmart.schema import REQUIRED_COLUMNS, SALES_SHEET
+from salesmart.schema import REQUIRED_COLUMNS
+
+from .builders import deliveries_df, delivery
 
 LINES = (
     "Category string, Product string, OrderID long, Quantity long, Revenue decimal(18,2), Profit decimal(18,2),"
@@ -25,5 +27,5 @@ def test_mapping_rows_equal_after_trimming_count_once(spark):
 
 def test_empty_header_cell_does_not_hide_a_missing_column(spark):
     header = [c for c in REQUIRED_COLUMNS if c != "Quantity"] + [None]
-    table = spark.createDataFrame([([SALES_SHEET], header)], "sheet_names array<string>, header array<string>")
-    assert table.select(deliveries.layout_ok(table)).first()[0] is False
+    table = deliveries_df(spark, [delivery(1, "a.xlsx", header=header), delivery(2, "b.xlsx")])
+    assert [r["delivery_id"] for r in deliveries.well_formed_deliveries(table).collect()] == [2]
