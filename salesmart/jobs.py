@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analytics, audits, cleaning, deliveries, reports, star
+from .plans import analytics, audits, changes, cleaning, deliveries, reports, star
 from .plans import measures as measure_plans
 from .session import reliable_checkpoint
 from .sources.tables import read_sources
@@ -131,6 +131,10 @@ def sliced_measures(spark: SparkSession, data_dir: str, slicer: dict | None = No
     return measure_plans.measure_card(lines, slicer)
 
 
+def measures_by_slicer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measure_plans.measures_by_slicer(reliable_checkpoint(star_join(spark, data_dir)))
+
+
 def top_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_store(_clean(spark, data_dir))
 
@@ -328,6 +332,32 @@ def load_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.load_quality_by_month(src.deliveries, src.order_lines)
 
 
+# ------------------------------------------------------------ changes and their reasons
+
+
+def month_restatement_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = read_sources(spark, data_dir, False)
+    return changes.month_restatement_log(src.deliveries, src.order_lines)
+
+
+def trend_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.trend_drivers(_clean(spark, data_dir))
+
+
+def store_product_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.store_product_leaders(_clean(spark, data_dir))
+
+
+def correction_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = read_sources(spark, data_dir, False)
+    return changes.correction_worklist(src.deliveries, src.order_lines)
+
+
+def swapped_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = read_sources(spark, data_dir, False)
+    return changes.swapped_date_audit(src.deliveries, src.order_lines)
+
+
 # ------------------------------------------------------------ analytics
 
 
@@ -381,6 +411,14 @@ def sales_star_build(spark: SparkSession, data_dir: str, out_root: str | None =
     return pub.counts_frame(spark, counts)
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Compute and publish the tables of all report pages as one set; rows and control sum per table."""
+    from .plans import dashboard
+    from .sources import publish as pub
+
+    return dashboard.refresh_dashboard(spark, read_sources(spark, data_dir), out_root or pub.output_root(spark, "dashboard"))
+
+
 def star_csv_export(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Build and publish the star, then export it as CSV; data lines written per table."""
     from .plans import publishing

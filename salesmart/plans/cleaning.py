@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import cells
 from ..schema import CLEAN_COLUMNS, MONEY_COLUMNS, SALES_SHEET, SHEET_COLUMNS, TEXT_COLUMNS
-from .deliveries import failed_rules, line_fails, well_formed_deliveries
+from .deliveries import current_deliveries, failed_rules, line_fails, well_formed_deliveries
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
@@ -44,18 +44,23 @@ def _typed(parsed: DataFrame, *more: Column) -> DataFrame:
     return parsed.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS], *more)
 
 
-def clean_sales(deliveries: DataFrame, order_lines: DataFrame, sheet: str = SALES_SHEET) -> DataFrame:
-    """Cleaned order lines of accepted deliveries; key (delivery_id, row_no).
+def accepted_lines(well_formed: DataFrame, order_lines: DataFrame, *more: Column) -> DataFrame:
+    """Cleaned lines of those ``well_formed`` deliveries whose lines all pass, with ``more`` columns of the landed lines.
 
     The lines of a delivery are brought together once, as they landed.  Each is
     then parsed once, and a window over its delivery (one file) tells whether
     all of them pass.  Everything built on the result reads the landing once.
     """
-    loadable = well_formed_deliveries(deliveries, sheet).select("delivery_id")
-    lines = order_lines.repartition("delivery_id").join(loadable, "delivery_id", "left_semi")
-    judged = _typed(cells.parse_cells(lines, TEXT_COLUMNS), line_fails().alias("_fails"))
+    lines = order_lines.repartition("delivery_id").join(well_formed.select("delivery_id"), "delivery_id", "left_semi")
+    judged = _typed(cells.parse_cells(lines, TEXT_COLUMNS), line_fails().alias("_fails"), *more)
     rejected = F.max("_fails").over(Window.partitionBy("delivery_id"))
-    return judged.withColumn("_rejected", rejected).where(~F.col("_rejected")).select(*CLEAN_COLUMNS)
+    return judged.withColumn("_rejected", rejected).where(~F.col("_rejected")).drop("_fails", "_rejected")
+
+
+def clean_sales(deliveries: DataFrame, order_lines: DataFrame, sheet: str = SALES_SHEET, more: tuple[Column, ...] = ()) -> DataFrame:
+    """Cleaned order lines of accepted deliveries; key (delivery_id, row_no)."""
+    current = deliveries.join(current_deliveries(deliveries).select("delivery_id"), "delivery_id", "left_semi")
+    return accepted_lines(well_formed_deliveries(current, sheet), order_lines, *more)
 
 
 def source_profile(order_lines: DataFrame) -> DataFrame:

@@ -98,8 +98,8 @@ def line_fails() -> Column:
     return out
 
 
-def delivery_line_summary(order_lines: DataFrame) -> DataFrame:
-    """Per delivery_id: data_rows and failing_lines (lines breaking any rule).
+def delivery_line_summary(order_lines: DataFrame, **more: Column) -> DataFrame:
+    """Per delivery_id: data_rows, failing_lines (lines breaking any rule) and the aggregates named in ``more``.
 
     One scan of the lines with a partial aggregate per partition, so only one
     small row per delivery and partition crosses the shuffle.
@@ -107,6 +107,7 @@ def delivery_line_summary(order_lines: DataFrame) -> DataFrame:
     return parsed_lines(order_lines).groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("data_rows"),
         F.count_if(line_fails()).alias("failing_lines"),
+        *[aggregate.alias(name) for name, aggregate in more.items()],
     )
 
 
@@ -124,9 +125,8 @@ def _layout_columns(sheet: str) -> dict[str, Column]:
 
 
 def well_formed_deliveries(deliveries: DataFrame, sheet: str = SALES_SHEET) -> DataFrame:
-    """Current deliveries whose sheet and header pass every layout check, whatever their lines."""
-    current = current_deliveries(deliveries).select("delivery_id")
-    return deliveries.join(current, "delivery_id", "left_semi").where(_layout_columns(sheet)["_layout"].isNull())
+    """Deliveries whose sheet and header pass every layout check, whatever their lines."""
+    return deliveries.where(_layout_columns(sheet)["_layout"].isNull())
 
 
 def header_status(deliveries: DataFrame, summary: DataFrame, sheet: str = SALES_SHEET) -> DataFrame:
@@ -134,8 +134,10 @@ def header_status(deliveries: DataFrame, summary: DataFrame, sheet: str = SALES_
 
     status is the first failing check of: missing_sheet, duplicate_header,
     missing_columns, empty; else ok.  ``missing`` lists absent required names in
-    their required order when the status is missing_columns.
+    their required order when the status is missing_columns.  Further columns
+    of ``summary`` are kept.
     """
+    more = [c for c in summary.columns if c not in ("delivery_id", "data_rows", "failing_lines")]
     rows = F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint")
     status = F.coalesce("_layout", F.when(rows == 0, "empty").otherwise("ok"))
     return (
@@ -148,15 +150,19 @@ def header_status(deliveries: DataFrame, summary: DataFrame, sheet: str = SALES_
             .otherwise(F.array().cast("array<string>")).alias("missing"),
             rows.alias("data_rows"),
             F.coalesce(F.col("failing_lines"), F.lit(0)).cast("bigint").alias("failing_lines"),
+            *more,
         )
     )
 
 
-def delivery_status(deliveries: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Every current delivery with its header status, line counts and ``accepted`` flag."""
+def delivery_status(deliveries: DataFrame, order_lines: DataFrame, sheet: str = SALES_SHEET, **more: Column) -> DataFrame:
+    """Every current delivery with its header status, line counts and ``accepted`` flag.
+
+    ``more`` names further aggregates over a delivery's parsed lines.
+    """
     current = current_deliveries(deliveries).select("delivery_id")
     current_rows = deliveries.join(current, "delivery_id", "left_semi")
-    status = header_status(current_rows, delivery_line_summary(order_lines))
+    status = header_status(current_rows, delivery_line_summary(order_lines, **more), sheet)
     return status.withColumn(
         "accepted", (F.col("status") == "ok") & (F.col("failing_lines") == 0)
     )

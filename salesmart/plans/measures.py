@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import measures as M
@@ -87,8 +87,13 @@ def measure_card(lines: DataFrame, slicer: Mapping[str, Sequence] | None = None)
     )
     totals = ["total_revenue", "total_profit", "total_units", "total_orders", "_lines", "_new_revenue", "_returning_revenue"]
     card = totals_and_top_store(rolled, totals, "total_revenue", F.col("_lines") > 0)
-    return card.select(
-        "total_revenue", "total_profit", "total_units",
+    return card.select(*_card_columns())
+
+
+def _card_columns() -> list[Column]:
+    """The thirteen measures from their sums, counts and top store."""
+    return [
+        F.col("total_revenue"), F.col("total_profit"), F.col("total_units"),
         F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
         M.safe_divide("total_revenue", "total_orders").alias("aov"),
         M.safe_divide("total_revenue", "total_units").alias("average_price"),
@@ -97,6 +102,40 @@ def measure_card(lines: DataFrame, slicer: Mapping[str, Sequence] | None = None)
         M.safe_divide("_new_revenue", "total_revenue").alias("new_rev_pct"),
         M.safe_divide("_returning_revenue", "total_revenue").alias("returning_rev_pct"),
         M.safe_divide("total_profit", "total_revenue").alias("profit_margin"),
-        "top_store_name",
+        F.col("top_store_name"),
         F.col("top_store_sales").cast("decimal(28,2)").alias("top_store_sales"),
+    ]
+
+
+#: Attributes of a sales line that a dashboard offers as slicers.
+SLICERS = [
+    "OrderDate", "Year", "Quarter", "Month", "DayName", "Hour", "StoreID", "Store", "City", "Province", "Region",
+    "ProductID", "Product", "Category", "Size", "PaymentMethod", "CustomerType",
+]
+
+
+def measures_by_slicer(lines: DataFrame, slicers: list[str] | tuple[str, ...] = tuple(SLICERS)) -> DataFrame:
+    """All thirteen measures for every value of every slicer, from two aggregates whatever the number of slicers.
+
+    Each line counts once per slicer.  Lines are combined per slicer, value and
+    order before they are shuffled, so a value that most lines share is no hot
+    spot, and orders are distinct exactly.  As in :func:`measure_card`, a
+    condition on CustomerType doesn't restrict the revenue of new and returning customers.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(name).alias("slicer"), F.col(name).cast("string").alias("value")) for name in slicers]))
+    sliced = lines.select(values.alias("s"), "OrderID", "Store", "Revenue", "Profit", "Quantity", CUSTOMER_TYPE).select("s.*", "*").drop("s")
+    keys = ["slicer", "value"]
+    totals = sliced.groupBy(*keys).agg(
+        M.total_revenue().alias("total_revenue"), M.total_profit().alias("total_profit"), M.total_units().alias("total_units"),
+        M.total_orders().alias("total_orders"), M.line_count().alias("_lines"),
+        _type_revenue("New").alias("_new_revenue"), _type_revenue("Returning").alias("_returning_revenue"),
     )
+    stores = sliced.groupBy(*keys, "Store").agg(M.total_revenue().alias("_level"))
+    levels = stores.groupBy(*keys, "_level").agg(F.min("Store").alias("_name"), F.sum("_level").alias("_sales"))
+    first = levels.groupBy(*keys).agg(F.max(F.struct("_level", "_name", "_sales")).alias("_top"))
+    first = first.select(F.col("slicer").alias("_slicer"), F.col("value").alias("_value"), F.col("_top._name").alias("top_store_name"), F.col("_top._sales").alias("top_store_sales"))
+    cards = totals.join(first, (F.col("slicer") == F.col("_slicer")) & F.col("value").eqNullSafe(F.col("_value")))
+    # Few customer types exist; for other slicers the sum has no partner and stays unused.
+    of_types = Window.partitionBy("slicer", F.when(F.col("slicer") != CUSTOMER_TYPE, F.col("value")))
+    of_all = {c: F.when(F.col("slicer") == CUSTOMER_TYPE, F.sum(c).over(of_types)).otherwise(F.col(c)) for c in ("_new_revenue", "_returning_revenue")}
+    return cards.withColumns(of_all).select(*keys, *_card_columns())

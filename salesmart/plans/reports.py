@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar
 from ..functions import measures as M
+from ..operators.ranks import with_rank
 from ..operators.shares import competition_rank, with_share
 from .measures import totals_and_top_store
 
@@ -52,7 +53,7 @@ def store_revenue(clean: DataFrame) -> DataFrame:
 
 def top_outlets(clean: DataFrame) -> DataFrame:
     """Every store name with its revenue and competition rank (ties share a rank)."""
-    return store_revenue(clean).withColumn("rank", competition_rank("revenue"))
+    return with_rank(store_revenue(clean), "revenue")
 
 
 def top_store(clean: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def top_products(clean: DataFrame, n: int = 10, by: str = "revenue") -> DataFram
         M.total_profit().alias("profit"),
         M.total_units().alias("units"),
     )
-    ranked = per_product.withColumn("rank", competition_rank(by))
+    ranked = with_rank(per_product, by)
     return ranked.where(F.col("rank") <= n).select("rank", "Product", "revenue", "profit", "units")
 
 
