@@ -466,22 +466,19 @@ def incremental_delivery_merge(
 def workbook_landing(spark: SparkSession, folder: str, deliveries: DataFrame, out_dir: str) -> DataFrame:
     """Land every workbook under ``folder`` (one sub-folder per delivery id) as raw worksheet rows.
 
-    The workbooks are read once into a staged table (each file is opened by one
-    task), from which the landed rows and the per-file manifest (sheet found,
-    rows read, error for a workbook that could not be opened) are written as
-    Parquet tables under ``out_dir``; returns the landed rows.
+    Writes the rows and a per-file manifest (sheets, header cells, rows read, error
+    of a workbook that could not be opened) under ``out_dir``; returns the rows.
     """
-    import os
+    from .plans import workbook_load
 
-    from .sources import workbook
+    return workbook_load.land(spark, folder, deliveries, out_dir)[0]
 
-    raw_path = os.path.join(out_dir, "read")
-    workbook.read_workbooks(spark, folder).write.parquet(raw_path)
-    raw = spark.read.parquet(raw_path)
-    lines, files = workbook.land_workbooks(raw, deliveries)
-    lines.write.parquet(os.path.join(out_dir, "order_lines"))
-    files.write.parquet(os.path.join(out_dir, "manifest"))
-    return spark.read.parquet(os.path.join(out_dir, "order_lines"))
+
+def workbook_sales_load(spark: SparkSession, folder: str, deliveries: DataFrame, out_dir: str, sheet: str) -> DataFrame:
+    """Load the workbooks under ``folder`` into the cleaned sales table; rejected ones are listed under ``out_dir``."""
+    from .plans import workbook_load
+
+    return workbook_load.load_workbooks(spark, folder, deliveries, out_dir, sheet)[0]
 
 
 def delivery_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:

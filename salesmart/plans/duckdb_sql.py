@@ -654,3 +654,110 @@ SELECT Product, Size, usual_price, count(*) AS lines,
   CAST(sum(gap) FILTER (WHERE abs(gap) > 0.01) AS DECIMAL(28, 2)) AS revenue_gap
 FROM gaps GROUP BY Product, Size, usual_price
 """)
+
+# What was known at the end of every day, worked out anew for each day.
+MONTH_RESTATEMENT_LOG = CLEANING_CTES + f""",
+loadable AS (
+  SELECT d.delivery_id
+  FROM (SELECT *, list_transform(header, lambda h: trim(h, {_WS})) AS th FROM deliveries) d
+  JOIN delivery_lines l USING (delivery_id)
+  WHERE l.failing_lines = 0 AND list_contains(sheet_names, 'SalesData') AND len(list_distinct(th)) = len(th)
+    AND len(list_filter({_REQUIRED}, lambda r: NOT list_contains(th, r))) = 0
+),
+sums AS (
+  SELECT delivery_id, year(p_date) AS year, month(p_date) AS month,
+         sum(CAST(round_even(Revenue * 100, 0) / 100 AS DECIMAL(18, 2))) AS revenue, count(*) AS lines
+  FROM flagged SEMI JOIN loadable USING (delivery_id) GROUP BY ALL
+),
+days AS (SELECT DISTINCT CAST(received_at AS DATE) AS day FROM deliveries),
+in_force AS (
+  SELECT day, delivery_id FROM days JOIN deliveries d ON CAST(d.received_at AS DATE) <= day
+  QUALIFY row_number() OVER (PARTITION BY day, file_name ORDER BY received_at DESC, delivery_id DESC) = 1
+),
+known AS (
+  SELECT day, year, month, sum(revenue) AS revenue, sum(lines) AS lines FROM in_force JOIN sums USING (delivery_id) GROUP BY ALL
+),
+daily AS (
+  SELECT m.year, m.month, days.day, coalesce(k.revenue, 0) AS revenue, coalesce(k.lines, 0) AS lines
+  FROM days CROSS JOIN (SELECT DISTINCT year, month FROM sums) m
+  LEFT JOIN known k ON k.day = days.day AND k.year = m.year AND k.month = m.month
+),
+compared AS (
+  SELECT *, revenue - lag(revenue, 1, 0) OVER w AS revenue_change, lines - lag(lines, 1, 0) OVER w AS lines_change
+  FROM daily WINDOW w AS (PARTITION BY year, month ORDER BY day)
+)
+SELECT year, month, day AS known_on, revenue, lines, revenue_change, lines_change
+FROM compared WHERE revenue_change <> 0 OR lines_change <> 0
+"""
+
+TREND_DRIVERS = CLEANING_CTES + """,
+sold AS (
+  SELECT 'store' AS breakdown, StoreID AS member, year(OrderDate) * 12 + month(OrderDate) - 1 AS m, Revenue, Profit FROM fact_sales
+  UNION ALL
+  SELECT 'category', Category, year(OrderDate) * 12 + month(OrderDate) - 1, Revenue, Profit FROM clean_sales
+),
+sums AS (SELECT breakdown, member, m, sum(Revenue) AS revenue, sum(Profit) AS profit FROM sold GROUP BY ALL),
+ends AS (SELECT min(m) AS first, max(m) AS last FROM sums),
+grid AS (
+  SELECT b.breakdown, b.member, g.m FROM (SELECT DISTINCT breakdown, member FROM sums) b, ends, generate_series(first, last) g(m)
+),
+months AS (
+  SELECT g.breakdown, g.member, g.m, s.m IS NOT NULL AS sells, p.m IS NOT NULL AS sold_before,
+    coalesce(s.revenue, 0) AS revenue, coalesce(s.profit, 0) AS profit,
+    CASE WHEN g.m > first THEN coalesce(s.revenue, 0) - coalesce(p.revenue, 0) END AS revenue_change,
+    CASE WHEN g.m > first THEN coalesce(s.profit, 0) - coalesce(p.profit, 0) END AS profit_change
+  FROM grid g CROSS JOIN ends
+  LEFT JOIN sums s ON s.breakdown = g.breakdown AND s.member = g.member AND s.m = g.m
+  LEFT JOIN sums p ON p.breakdown = g.breakdown AND p.member = g.member AND p.m = g.m - 1
+)
+SELECT breakdown, member, CAST(m // 12 AS INT) AS year, CAST(m % 12 + 1 AS INT) AS month, revenue, profit, revenue_change, profit_change,
+  CASE WHEN revenue_change IS NOT NULL THEN rank() OVER (PARTITION BY breakdown, m ORDER BY abs(revenue_change) DESC) END AS driver_rank
+FROM months WHERE sells OR sold_before
+"""
+
+STORE_PRODUCT_LEADERS = CLEANING_CTES + """,
+sold AS (SELECT f.StoreID, p.Product, f.Revenue, f.Profit, f.Quantity FROM fact_sales f JOIN dim_product p USING (ProductID)),
+sums AS (
+  SELECT StoreID, Product, sum(Revenue) AS revenue, sum(Profit) AS profit, sum(Quantity) AS units
+  FROM sold GROUP BY GROUPING SETS ((StoreID, Product), (Product))
+),
+measured AS (
+  SELECT StoreID, 'revenue' AS measure, Product, revenue AS value FROM sums
+  UNION ALL SELECT StoreID, 'profit', Product, profit FROM sums
+  UNION ALL SELECT StoreID, 'units', Product, units FROM sums
+),
+ranked AS (SELECT *, rank() OVER (PARTITION BY StoreID, measure ORDER BY value DESC) AS rank FROM measured)
+SELECT r.StoreID, r.measure, r.Product, CAST(r.value AS DECIMAL(28, 2)) AS value, r.rank, c.rank AS chain_rank
+FROM ranked r JOIN ranked c ON c.StoreID IS NULL AND c.measure = r.measure AND c.Product = r.Product
+WHERE r.rank <= 10
+"""
+
+CORRECTION_WORKLIST = CLEANING_CTES + f""",
+held AS (
+  SELECT delivery_id, sum(CASE WHEN {_money_ok('Revenue')} THEN CAST(round_even(Revenue * 100, 0) / 100 AS DECIMAL(18, 2)) END) AS held
+  FROM order_lines GROUP BY delivery_id
+),
+rejected AS (
+  SELECT s.delivery_id, s.file_name, s.period_start, CASE WHEN s.status = 'ok' THEN 'bad_rows' ELSE s.status END AS reason,
+    s.data_rows AS lines, CASE WHEN s.status = 'ok' THEN s.failing_lines END AS bad_lines, coalesce(h.held, 0) AS held_revenue
+  FROM status s LEFT JOIN held h USING (delivery_id) WHERE NOT s.accepted
+)
+SELECT *, rank() OVER (ORDER BY held_revenue DESC) AS rank FROM rejected
+"""
+
+SWAPPED_DATE_AUDIT = CLEANING_CTES + f""",
+typed AS (
+  SELECT c.delivery_id, c.OrderDate, c.Revenue, string_split({_t('o.OrderDate')}, '/') AS p
+  FROM clean_sales c JOIN order_lines o USING (delivery_id, row_no)
+  WHERE regexp_full_match({_t('o.OrderDate')}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}')
+),
+judged AS (
+  SELECT d.delivery_id, d.file_name, d.period_start, t.Revenue, CAST(p[1] AS INT) > 12 AS day_first,
+    CAST(p[1] AS INT) <= 12 AND CAST(p[2] AS INT) <= 12 AND date_trunc('month', t.OrderDate) <> date_trunc('month', d.period_start)
+      AND date_trunc('month', try_cast(p[3] || '-' || lpad(p[2], 2, '0') || '-' || lpad(p[1], 2, '0') AS DATE)) = date_trunc('month', d.period_start) AS misread
+  FROM typed t JOIN deliveries d USING (delivery_id)
+)
+SELECT delivery_id, file_name, period_start, count(*) FILTER (WHERE misread) AS misread_lines,
+  sum(Revenue) FILTER (WHERE misread) AS misread_revenue, count(*) FILTER (WHERE day_first) AS day_first_lines
+FROM judged GROUP BY ALL HAVING count(*) FILTER (WHERE misread) > 0
+"""

@@ -70,6 +70,11 @@ CASES = {
     "product_pairs": (jobs.product_pairs, S.PRODUCT_PAIRS),
     "store_day_anomalies": (jobs.store_day_anomalies, S.STORE_DAY_ANOMALIES),
     "delivery_arrival_lag": (jobs.delivery_arrival_lag, S.DELIVERY_ARRIVAL_LAG),
+    "month_restatement_log": (jobs.month_restatement_log, S.MONTH_RESTATEMENT_LOG),
+    "trend_drivers": (jobs.trend_drivers, S.TREND_DRIVERS),
+    "store_product_leaders": (jobs.store_product_leaders, S.STORE_PRODUCT_LEADERS),
+    "correction_worklist": (jobs.correction_worklist, S.CORRECTION_WORKLIST),
+    "swapped_date_audit": (jobs.swapped_date_audit, S.SWAPPED_DATE_AUDIT),
     "price_consistency_audit": (jobs.price_consistency_audit, S.PRICE_CONSISTENCY_AUDIT),
 }
 
