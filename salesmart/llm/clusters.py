@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart.llm.storage import stored
 
@@ -99,7 +100,6 @@ def cluster_vectors(
     whole = stored(whole, "whole-vectors")
     first = whole.orderBy(F.col("start").asc_nulls_last(), "vector").limit(clusters).select("vector").collect()
     centroids = np.array([row["vector"] for row in first], np.int64).reshape(-1, dimensions)
-    row_type = whole.schema["row"].dataType.simpleString()
     if not len(centroids):
         return whole.select("row.*", F.lit(0).alias("cluster"), F.lit(0).cast("long").alias("distance")), []
     for _ in range(rounds):
@@ -107,5 +107,5 @@ def cluster_vectors(
         sums = F.array(*[F.sum(F.col("sums")[i]) for i in range(dimensions)])
         for moved in parts.groupBy("cluster").agg(F.sum("n").alias("n"), sums.alias("sums")).collect():
             centroids[moved["cluster"]] = np.array(moved["sums"]) // moved["n"]
-    placed = whole.select("row", "vector").mapInArrow(_assigned(centroids), f"row {row_type}, cluster int, distance long")
+    placed = whole.select("row", "vector").mapInArrow(_assigned(centroids), StructType([whole.schema["row"]]).add("cluster", "integer").add("distance", "long"))
     return placed.select("row.*", "cluster", "distance"), centroids.tolist()

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart.llm.sampling import bounded_sample
 from salesmart.llm.words import LOWER, mix, text_slices, word_hashes, word_starts
@@ -164,11 +165,12 @@ def text_languages(field: LanguageField, column: pa.Array) -> tuple[np.ndarray,
     return best, score
 
 
-def fit_field(sample: list[tuple[str, str]], seed: int = 3) -> LanguageField:
+def fit_field(sample: list[tuple[str, str]], segments: int = 20_000, seed: int = 3) -> LanguageField:
     """Fit weights and transitions by gradient steps (Adagrad) on word sequences of known language.
 
     Half of the sequences switch from one sample text to another midway, which
-    teaches the transitions what a switch looks like.
+    teaches the transitions what a switch looks like.  At most ``segments`` runs of
+    12 words are learned from, taken in turn from all texts, so long ones don't crowd out the others.
     """
     languages = sorted({label for _, label in sample})
     size = len(languages)
@@ -197,7 +199,12 @@ def fit_field(sample: list[tuple[str, str]], seed: int = 3) -> LanguageField:
     if not len(begins):
         return field
     squares, squares_move = np.full_like(field.weights, 1e-3), np.full_like(field.transitions, 1e-3)
-    begins = rng.permutation(begins)[: 20 * BATCH * 10]
+    begins = rng.permutation(begins)
+    by_text = np.argsort(owner[begins], kind="stable")
+    of_text = owner[begins][by_text]
+    turn = np.empty(len(begins), np.int64)
+    turn[by_text] = np.arange(len(begins)) - np.searchsorted(of_text, of_text)
+    begins = begins[np.argsort(turn, kind="stable")[:segments]]
     for _ in range(EPOCHS):
         first, second = rng.permutation(begins), rng.permutation(begins)
         stay = rng.random(len(begins)) < 0.5
@@ -243,7 +250,14 @@ def _predicted(field: LanguageField):
 
 
 def label_languages(
-    docs: DataFrame, held_out: Column, keep: list[str], text_column: str = "text", label_column: str = "lang", sample_rows: int = 2000
+    docs: DataFrame,
+    held_out: Column,
+    keep: list[str],
+    text_column: str = "text",
+    label_column: str = "lang",
+    sample_rows: int = 2000,
+    sample_longest: int = 50_000,
+    sample_segments: int = 20_000,
 ) -> DataFrame:
     """Predict the language of every whole text.
 
@@ -251,14 +265,17 @@ def label_languages(
     of the label column, or ``und`` for a text that is null or has no letter),
     ``score``, the mean probability of that language over the words (0 for
     ``und``), and ``fit``, the share of the text's groups of three letters that
-    occur in the texts learned from (1 for a text without such groups).  The field learns from at most ``sample_rows`` texts with a label
-    for which ``held_out`` is false; without any, every text is ``und``.
+    occur in the texts learned from (1 for a text without such groups).
+
+    The field learns from at most ``sample_rows`` different texts of at most
+    ``sample_longest`` characters with a label, for which ``held_out`` is false,
+    and from at most ``sample_segments`` runs of 12 words in them.  Without any, every text is ``und``.
     """
     held = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    sample = bounded_sample(docs.where(~held).select(F.col(text_column).alias("text"), F.col(label_column).alias("label")), sample_rows)
+    sample = bounded_sample(docs.where(~held).select(F.col(text_column).alias("text"), F.col(label_column).alias("label")), sample_rows, sample_longest)
     rows = docs.select(
         F.struct(*[F.col(name) for name in keep], held).alias("doc"), F.col(text_column).alias("text"),
         F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)).alias("letters"),
     )
-    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, lang_pred string, score double, fit double"
-    return rows.mapInArrow(_predicted(fit_field(sample)), schema).select("doc.*", "lang_pred", "score", "fit")
+    schema = StructType([rows.schema["doc"]]).add("lang_pred", "string").add("score", "double").add("fit", "double")
+    return rows.mapInArrow(_predicted(fit_field(sample, sample_segments)), schema).select("doc.*", "lang_pred", "score", "fit")

@@ -161,19 +161,20 @@ def _scored(network: ByteNetwork):
 
 def score_quality(
     docs: DataFrame, labels: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text",
-    label_column: str = "quality", sample_rows: int = 3000, threshold: float = 0.7,
+    label_column: str = "quality", sample_rows: int = 3000, sample_longest: int = 50_000, threshold: float = 0.7,
 ) -> DataFrame:
     """Score every whole text; return id, held_out, score (0 to 1) and predicted (1 from ``threshold`` on).
 
-    The network learns from at most ``sample_rows`` labelled texts for which
-    ``held_out`` (an expression over the id) is false.  Null and empty texts get
+    The network learns from at most ``sample_rows`` different labelled texts of at most
+    ``sample_longest`` characters, for which ``held_out`` (an expression over the id) is false.
+    Labels that repeat an id all count.  Null and empty texts get
     the score of no evidence.  Without any labelled text, scores carry no meaning.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_column).alias("text"))
     known = labels.select(F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("label"))
     known = known.where("label IS NOT NULL AND _id IS NOT NULL").orderBy(F.xxhash64("_id"), "label").limit(sample_rows * 2)
     labelled = texts.where("NOT held_out").join(F.broadcast(known), F.col("id") == F.col("_id"))
-    network = fit_network(bounded_sample(labelled.select("text", "label"), sample_rows))
+    network = fit_network(bounded_sample(labelled.select("text", "label"), sample_rows, sample_longest))
     schema = f"id {docs.schema[id_column].dataType.simpleString()}, held_out boolean, score double"
     scored = texts.mapInArrow(_scored(network), schema)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int")).withColumnRenamed("id", id_column)
