@@ -18,19 +18,30 @@ from salesmart.sources.tables import read_table
 LEAST_LANGUAGE_FIT = 0.5
 
 
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others in one, so that no name clashes with an operator's own columns."""
+    return docs.select(*used, F.struct(*[F.col(f"`{name}`") for name in docs.columns if name not in used]).alias("_others"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    others = packed.schema["_others"].dataType.names
+    return packed.select(*[F.col("_others")[name].alias(name) if name in others else F.col(name) for name in columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those in no learned language; a text may mix several."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
-    labelled = language.label_languages(docs, held_out=held_out, keep=docs.columns)
+    packed = _packed(docs, "doc_id", "text", "lang")
+    labelled = language.label_languages(packed, held_out=held_out, keep=packed.columns)
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("fit") >= LEAST_LANGUAGE_FIT)
-    return labelled.where(known).select(*docs.columns)
+    return _unpacked(labelled.where(known), docs.columns)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete later copies of repeated passages, and documents of which nothing is left."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    cleaned = line_dedup.drop_repeated_lines(_packed(docs, "doc_id", "text"))
     left = (F.col("lines_deleted") == 0) | F.col("text").rlike(r"\S")
-    return cleaned.where(left).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return _unpacked(cleaned.where(left), docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,7 +49,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows are told apart by id and text, as an id may be repeated.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    packed = _packed(docs, "doc_id", "text")
+    keyed = packed.withColumn("_key", F.xxhash64("doc_id", "text"))
     classes = shingle_join.link_similar_texts(keyed, id_column="_key").where("n_shingles > 0")
     rows = classes.groupBy("_key", "component_id").agg(F.count(F.lit(1)).alias("n")).join(keyed.select("_key", "doc_id").distinct(), "_key")
     rows = stored(rows, "similar-documents")
@@ -46,17 +58,17 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     first = stored(first, "first-documents")
     copies = stored(rows.join(first, "_key", "left_anti").select("_key"), "similar-documents")
     repeated = stored(rows.where("n > 1").join(first, "_key", "left_semi").select("_key"), "repeated-documents")
-    kept = keyed.join(copies.union(repeated), "_key", "left_anti").select(*docs.columns)
+    kept = keyed.join(copies.union(repeated), "_key", "left_anti").select(*packed.columns)
     if repeated.isEmpty():
-        return kept
-    once = keyed.join(repeated, "_key", "left_semi").groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("doc"))
-    return kept.union(once.select("doc.*"))
+        return _unpacked(kept, docs.columns)
+    once = keyed.join(repeated, "_key", "left_semi").groupBy("_key").agg(F.min(F.struct(*packed.columns)).alias("doc"))
+    return _unpacked(kept.union(once.select("doc.*")), docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source has its target share of words."""
-    mixed = mixing.mix_sources(docs).where("mix.copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int")))).select(*docs.columns)
+    mixed = mixing.mix_sources(_packed(docs, "doc_id", "text", "source")).where("mix.copies > 0")
+    return _unpacked(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int")))), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
