@@ -3,12 +3,14 @@
 Texts are cut at line feeds and after sentences, so a passage is also found where
 it starts or ends inside a line.  A piece between two cuts is called a line here.
 
-The lines of all texts form one sequence of line ids.  Its suffixes are ranked by
-prefix doubling: ranks by the first line give ranks by the first two lines, those
-by four, and so on, each as joins and aggregates over all suffixes at once.
-Suffixes that agree on their first lines are neighbours in that order, an
-interval of common prefix; two ranks name the interval of any length.  A run of
-consecutive lines is deleted where the same run stands earlier in the corpus.
+The lines of all texts form one sequence of line ids.  Its suffixes are named by
+prefix doubling: names of the first line give names of the first two lines, those
+names of the first four, and so on.  A name is a hash of the two before it, so
+texts are doubled where they lie, without an exchange for each length.
+Suffixes that agree on their first lines share a name, an interval of common
+prefix; two names tell the interval of any length.  A run of consecutive lines
+is deleted where the same run stands earlier in the corpus, and overlapping
+runs join to maximal ones.
 
 Only lines that occur more than once take part: any other line ends a run.
 """
@@ -21,8 +23,6 @@ from pyspark.sql import functions as F
 from salesmart.llm.mixing import BLANKS, word_count
 from salesmart.llm.storage import stored
 
-#: Large groups of suffixes are numbered in so many parts.
-PARTS = 64
 #: Where a sentence ends: before the blank after its mark and a closing quote or bracket, or right after a full-width mark.
 SENTENCE_END = r"""(?=\s)(?<=[.!?]["'”’»)\]]?)|(?<=[。！？])"""
 #: A place is the number of the line feeds before it, and in the lower bits the number of the sentence after the last one.
@@ -54,75 +54,71 @@ def _once(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(lines.join(repeated, same, "left_anti").union(several), "lines")
 
 
-def _without(text: Column, deleted: Column) -> Column:
-    """The text without the pieces at the places in ``deleted``; a line feed goes if nothing is left of what it ends."""
+def _without(text: Column, runs: Column) -> Column:
+    """Per line feed: the line, and what is left of it without the pieces with words inside ``runs`` (first and last place)."""
 
     def left(line: Column, row: Column) -> Column:
-        kept = F.filter(_pieces(line, row), lambda p: ~F.array_contains(deleted, p["place"]))
+        kept = F.filter(_pieces(line, row), lambda p: ~(F.exists(runs, lambda r: p["place"].between(r["first"], r["last"])) & p["line"].rlike(r"\S")))
         return F.struct(line.alias("line"), F.array_join(F.transform(kept, lambda p: p["line"]), "").alias("left"))
 
-    rows = F.filter(F.transform(F.split(text, "\n"), left), lambda r: r["left"].rlike(r"\S") | ~r["line"].rlike(r"\S"))
-    return F.array_join(F.transform(rows, lambda r: r["left"]), "\n")
+    return F.transform(F.split(text, "\n"), left)
 
 
-def _first_ranks(lines: DataFrame) -> DataFrame:
-    """Rank of each repeated line: one more than the number of lines that come before it."""
-    repeated = stored(lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-lines")
-    part = F.shiftright("line", 54)
-    sums = repeated.groupBy(part.alias("part")).agg(F.sum("n").alias("sum"))
-    # At most 1024 parts, by the first bits of the line's hash.
-    offsets = sums.select("part", (F.sum("sum").over(Window.orderBy("part")) - F.col("sum")).alias("offset"))
-    within = F.sum("n").over(Window.partitionBy("part").orderBy("line")) - F.col("n")
-    return repeated.withColumn("part", part).withColumn("within", within).join(offsets, "part").select("line", (F.col("offset") + F.col("within") + 1).alias("rank"))
-
-
-def _doubled(suffixes: DataFrame, reach: int, total: int) -> DataFrame:
-    """Ranks by twice as many lines: within equal ranks, order by the rank of what follows ``reach`` lines later."""
+def _named(lines: DataFrame, least: int) -> DataFrame:
+    """Lines that occur more than once, with the names of the first 1, 2, 4... lines of the suffix they begin (null past a run's end)."""
+    repeated = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line")
     text = Window.partitionBy("id", "version").orderBy("i")
-    joined = F.lead("i", reach).over(text) == F.col("i") + reach
-    rank = F.element_at("ranks", -1)
-    suffixes = stored(
-        suffixes.withColumn("next", F.when(joined, F.lead(rank, reach).over(text)).otherwise(0)).withColumn("rank", rank), "line-suffixes"
+    named, levels = lines.join(repeated, "line", "left_semi").withColumn("name0", F.col("line")), 0
+    while 2 ** (levels + 1) <= least:
+        reach, name = 2**levels, F.col(f"name{levels}")
+        follows = F.lead("i", reach).over(text) == F.col("i") + reach
+        named = named.withColumn(f"name{levels + 1}", F.when(follows, F.xxhash64(name, F.lead(name, reach).over(text))))
+        levels += 1
+    upto = F.sum("words").over(text)
+    return named.select(
+        "id", "version", "i", "place", upto.alias("upto"), (upto - F.col("words")).alias("before"),
+        (F.col("i") - F.row_number().over(text)).alias("run"), F.array(*[f"name{k}" for k in range(levels + 1)]).alias("names"),
     )
-    groups = suffixes.groupBy("rank", "next").agg(F.count(F.lit(1)).alias("n")).withColumn("part", F.floor(F.col("next") * PARTS / (total + 1)))
-    groups = stored(groups, "line-groups")
-    parts = groups.groupBy("rank", "part").agg(F.sum("n").alias("sum"))
-    offsets = parts.select("rank", "part", (F.sum("sum").over(Window.partitionBy("rank").orderBy("part")) - F.col("sum")).alias("offset"))
-    within = F.sum("n").over(Window.partitionBy("rank", "part").orderBy("next")) - F.col("n")
-    finer = groups.withColumn("within", within).join(offsets, ["rank", "part"])
-    finer = finer.select("rank", "next", (F.col("rank") + F.col("offset") + F.col("within")).alias("finer"))
-    ranked = suffixes.join(finer, ["rank", "next"]).withColumn("ranks", F.concat("ranks", F.array("finer")))
-    return ranked.select("id", "version", "i", "place", "words", "ranks")
-
-
-def _runs(suffixes: DataFrame, least: int) -> DataFrame:
+
+
+def _runs(named: DataFrame, least: int) -> DataFrame:
     """The shortest runs of ``least`` words or more that start or end at each line, with the name of what they say."""
-    text = Window.partitionBy("id", "version").orderBy("i")
-    upto = F.sum("words").over(text)
-    rows = suffixes.withColumn("upto", upto).withColumn("before", upto - F.col("words")).withColumn("run", F.col("i") - F.row_number().over(text))
-    lines = F.sort_array(F.collect_list(F.struct("i", "place", "before", "upto", "run", "ranks")))
-    texts = rows.groupBy("id", "version").agg(lines.alias("lines"))
+    lines = F.sort_array(F.collect_list(F.struct("i", "place", "before", "upto", "run", "names")))
+    texts = named.groupBy("id", "version").agg(lines.alias("lines"))
+    texts = texts.select("*", F.col("lines.before").alias("before"), F.col("lines.upto").alias("upto"))
 
     def starting(line: Column, at: Column) -> Column:
-        short = F.filter(F.slice("lines", at + 1, F.lit(least)), lambda x: x["upto"] < line["before"] + least)
+        short = F.filter(F.slice("upto", at + 1, F.lit(least)), lambda x: x < line["before"] + least)
         return F.struct(at.cast("int").alias("at"), (F.size(short) + 1).alias("length"))
 
     def ending(line: Column, at: Column) -> Column:
         first = F.greatest(at - least + 2, F.lit(1))
-        short = F.filter(F.slice("lines", first, at + 2 - first), lambda x: x["before"] > line["upto"] - least)
+        short = F.filter(F.slice("before", first, at + 2 - first), lambda x: x > line["upto"] - least)
         return F.struct((at - F.size(short)).cast("int").alias("at"), (F.size(short) + 1).alias("length"))
 
-    runs = texts.select("id", "version", "lines", F.explode(F.array_union(F.transform("lines", starting), F.transform("lines", ending))).alias("r"))
-    first, last = F.get("lines", F.col("r.at")), F.get("lines", F.col("r.at") + F.col("r.length") - 1)
-    level = F.floor(F.log2(F.col("r.length").cast("double"))).cast("int")
-    tail = F.get("lines", F.col("r.at") + F.col("r.length") - F.pow(F.lit(2), level).cast("int"))
-    return runs.where((F.col("r.at") >= 0) & (first["run"] == last["run"])).select(
-        "id", "version", first["i"].alias("i"), F.col("r.length").alias("length"),
-        F.get(first["ranks"], level).alias("head"), F.get(tail["ranks"], level).alias("tail"),
-        F.transform(F.slice("lines", F.col("r.at") + 1, F.col("r.length")), lambda x: x["place"]).alias("places"),
+    # A run that ends at a line is new unless it is the shortest from its start too.
+    last = F.col("length") + F.col("at") - 1
+    ends = texts.select("*", F.transform("lines", ending).alias("ends"))
+    fresh = F.filter("ends", lambda r: (r["at"] >= 0) & (F.get("before", r["at"] + r["length"] - 1) - F.get("before", r["at"]) >= least))
+    runs = ends.select("id", "version", "lines", F.explode(F.concat(F.transform("lines", starting), fresh)).alias("r")).select("id", "version", "lines", "r.*")
+    first, final = F.get("lines", F.col("at")), F.get("lines", last)
+    level = F.floor(F.log2(F.col("length").cast("double"))).cast("int")
+    tail = F.get("lines", last + 1 - F.pow(F.lit(2), level).cast("int"))
+    name = F.xxhash64("length", F.get(first["names"], level), F.get(tail["names"], level))
+    return runs.where(first["run"] == final["run"]).select(
+        name.alias("name"), "id", "version", first["i"].alias("i"), "length", first["place"].alias("first"), final["place"].alias("last")
     )
 
 
+def _maximal(runs: DataFrame) -> DataFrame:
+    """Per text the maximal runs that overlapping or touching ones form."""
+    before = Window.partitionBy("id", "version").orderBy("i", "length")
+    reached = F.max(F.col("i") + F.col("length")).over(before.rowsBetween(Window.unboundedPreceding, -1))
+    parts = runs.withColumn("opens", F.when(F.col("i") <= reached, 0).otherwise(1)).withColumn("part", F.sum("opens").over(before))
+    joined = parts.groupBy("id", "version", "part").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return joined.groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
+
+
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = 25) -> DataFrame:
     """Delete later copies of passages of whole lines or sentences that have ``least_words`` words or more together.
 
@@ -134,24 +130,17 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     keyed = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     lines = _once(stored(_sequence(keyed), "lines"), keyed)
-    suffixes = lines.join(_first_ranks(lines), "line").withColumn("ranks", F.array("rank")).select("id", "version", "i", "place", "words", "ranks")
-    suffixes = stored(suffixes, "line-suffixes")
-    total = suffixes.count()
-    reach = 1
-    while reach * 2 <= least_words:
-        suffixes = _doubled(suffixes, reach, total)
-        reach *= 2
-
-    runs = stored(_runs(suffixes, least_words), "line-runs")
-    name = ["length", "head", "tail"]
-    firsts = runs.groupBy(*name).agg(F.min(F.struct("id", "version", "i")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    same_text = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
-    later = runs.join(firsts, name).where(~(same_text & (F.col("i") < F.col("first.i") + F.col("length"))))
-    deleted = later.groupBy("id", "version").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("_deleted"))
-    deleted = stored(deleted, "lines-deleted").withColumnsRenamed({"id": "_id", "version": "_version"})
+    runs = stored(_runs(_named(lines, least_words), least_words), "line-runs")
+    firsts = runs.groupBy("name").agg(F.min(F.struct("id", "version", "i")).alias("copy"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    same_text = F.col("id").eqNullSafe(F.col("copy.id")) & (F.col("version") == F.col("copy.version"))
+    later = runs.join(firsts, "name").where(~(same_text & (F.col("i") < F.col("copy.i") + F.col("length"))))
+    deleted = stored(_maximal(later), "lines-deleted").withColumnsRenamed({"id": "_id", "version": "_version"})
 
     text = F.col(text_column)
     joined = docs.join(deleted, docs[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_version")), "left")
-    rows = F.array_distinct(F.transform("_deleted", lambda place: F.shiftright(place, SENTENCE_BITS)))
-    result = joined.withColumn("lines_deleted", F.when(F.col("_deleted").isNull(), 0).otherwise(F.size(rows)))
-    return result.withColumn(text_column, F.when(F.col("_deleted").isNull(), text).otherwise(_without(text, F.col("_deleted")))).drop("_id", "_version", "_deleted")
+    lines = joined.withColumn("_lines", F.when(F.col("_runs").isNotNull(), _without(text, F.col("_runs"))))
+    kept = F.filter("_lines", lambda r: r["left"].rlike(r"\S") | ~r["line"].rlike(r"\S"))
+    return lines.withColumns({
+        "lines_deleted": F.when(F.col("_lines").isNull(), 0).otherwise(F.size(F.filter("_lines", lambda r: r["left"] != r["line"]))),
+        text_column: F.when(F.col("_lines").isNull(), text).otherwise(F.array_join(F.transform(kept, lambda r: r["left"]), "\n")),
+    }).drop("_id", "_version", "_runs", "_lines")
