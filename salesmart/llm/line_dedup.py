@@ -67,6 +67,8 @@ def _without(text: Column, runs: Column) -> Column:
 def _named(lines: DataFrame, least: int) -> DataFrame:
     """Lines that occur more than once, with the names of the first 1, 2, 4... lines of the suffix they begin (null past a run's end)."""
     repeated = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line")
+    # Stored, so that the join has exchanges of its own and Spark can split a line that very many texts share.
+    repeated = stored(repeated, "repeated-lines")
     text = Window.partitionBy("id", "version").orderBy("i")
     named, levels = lines.join(repeated, "line", "left_semi").withColumn("name0", F.col("line")), 0
     while 2 ** (levels + 1) <= least:
@@ -97,17 +99,21 @@ def _runs(named: DataFrame, least: int) -> DataFrame:
         return F.struct((at - F.size(short)).cast("int").alias("at"), (F.size(short) + 1).alias("length"))
 
     # A run that ends at a line is new unless it is the shortest from its start too.
-    last = F.col("length") + F.col("at") - 1
-    ends = texts.select("*", F.transform("lines", ending).alias("ends"))
+    texts = texts.select("*", F.transform("lines", ending).alias("ends"))
     fresh = F.filter("ends", lambda r: (r["at"] >= 0) & (F.get("before", r["at"] + r["length"] - 1) - F.get("before", r["at"]) >= least))
-    runs = ends.select("id", "version", "lines", F.explode(F.concat(F.transform("lines", starting), fresh)).alias("r")).select("id", "version", "lines", "r.*")
-    first, final = F.get("lines", F.col("at")), F.get("lines", last)
-    level = F.floor(F.log2(F.col("length").cast("double"))).cast("int")
-    tail = F.get("lines", last + 1 - F.pow(F.lit(2), level).cast("int"))
-    name = F.xxhash64("length", F.get(first["names"], level), F.get(tail["names"], level))
-    return runs.where(first["run"] == final["run"]).select(
-        name.alias("name"), "id", "version", first["i"].alias("i"), "length", first["place"].alias("first"), final["place"].alias("last")
-    )
+
+    def told(run: Column) -> Column:
+        first, last = F.get("lines", run["at"]), F.get("lines", run["at"] + run["length"] - 1)
+        level = F.floor(F.log2(run["length"].cast("double"))).cast("int")
+        tail = F.get("lines", run["at"] + run["length"] - F.pow(F.lit(2), level).cast("int"))
+        name = F.xxhash64(run["length"], F.get(first["names"], level), F.get(tail["names"], level))
+        return F.when(first["run"] == last["run"], F.struct(
+            name.alias("name"), first["i"].alias("i"), run["length"].alias("length"), first["place"].alias("first"), last["place"].alias("last")
+        ))
+
+    runs = F.transform(F.concat(F.transform("lines", starting), fresh), told)
+    # Only the runs themselves go through the explosion, not the lines they were read from.
+    return texts.select("id", "version", F.array_compact(runs).alias("runs")).select("id", "version", F.explode("runs").alias("r")).select("id", "version", "r.*")
 
 
 def _maximal(runs: DataFrame) -> DataFrame:
@@ -132,6 +138,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     lines = _once(stored(_sequence(keyed), "lines"), keyed)
     runs = stored(_runs(_named(lines, least_words), least_words), "line-runs")
     firsts = runs.groupBy("name").agg(F.min(F.struct("id", "version", "i")).alias("copy"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    firsts = stored(firsts, "first-copies")
     same_text = F.col("id").eqNullSafe(F.col("copy.id")) & (F.col("version") == F.col("copy.version"))
     later = runs.join(firsts, "name").where(~(same_text & (F.col("i") < F.col("copy.i") + F.col("length"))))
     deleted = stored(_maximal(later), "lines-deleted").withColumnsRenamed({"id": "_id", "version": "_version"})
