@@ -87,7 +87,8 @@ def _runs(named: DataFrame, least: int) -> DataFrame:
     """The shortest runs of ``least`` words or more that start or end at each line, with the name of what they say."""
     lines = F.sort_array(F.collect_list(F.struct("i", "place", "before", "upto", "run", "names")))
     texts = named.groupBy("id", "version").agg(lines.alias("lines"))
-    texts = texts.select("*", F.col("lines.before").alias("before"), F.col("lines.upto").alias("upto"))
+    # By transform, as Spark would read a field of all lines anew for every line.
+    texts = texts.select("*", F.transform("lines", lambda x: x["before"]).alias("before"), F.transform("lines", lambda x: x["upto"]).alias("upto"))
 
     def starting(line: Column, at: Column) -> Column:
         short = F.filter(F.slice("upto", at + 1, F.lit(least)), lambda x: x < line["before"] + least)
