@@ -77,44 +77,36 @@ def _named(lines: DataFrame, least: int) -> DataFrame:
         named = named.withColumn(f"name{levels + 1}", F.when(follows, F.xxhash64(name, F.lead(name, reach).over(text))))
         levels += 1
     upto = F.sum("words").over(text)
-    return named.select(
-        "id", "version", "i", "place", upto.alias("upto"), (upto - F.col("words")).alias("before"),
-        (F.col("i") - F.row_number().over(text)).alias("run"), F.array(*[f"name{k}" for k in range(levels + 1)]).alias("names"),
-    )
+    names = F.array(*[f"name{k}" for k in range(levels + 1)])
+    return named.select("id", "version", "i", "place", upto.alias("upto"), (upto - F.col("words")).alias("before"), names.alias("names"))
 
 
 def _runs(named: DataFrame, least: int) -> DataFrame:
-    """The shortest runs of ``least`` words or more that start or end at each line, with the name of what they say."""
-    lines = F.sort_array(F.collect_list(F.struct("i", "place", "before", "upto", "run", "names")))
-    texts = named.groupBy("id", "version").agg(lines.alias("lines"))
-    # By transform, as Spark would read a field of all lines anew for every line.
-    texts = texts.select("*", F.transform("lines", lambda x: x["before"]).alias("before"), F.transform("lines", lambda x: x["upto"]).alias("upto"))
-
-    def starting(line: Column, at: Column) -> Column:
-        short = F.filter(F.slice("upto", at + 1, F.lit(least)), lambda x: x < line["before"] + least)
-        return F.struct(at.cast("int").alias("at"), (F.size(short) + 1).alias("length"))
-
-    def ending(line: Column, at: Column) -> Column:
-        first = F.greatest(at - least + 2, F.lit(1))
-        short = F.filter(F.slice("before", first, at + 2 - first), lambda x: x > line["upto"] - least)
-        return F.struct((at - F.size(short)).cast("int").alias("at"), (F.size(short) + 1).alias("length"))
+    """The shortest runs of ``least`` words or more that start or end at each line, with the name of what they say.
 
+    Every line has a word, so such a run lies within ``least`` lines.
+    """
+    text = Window.partitionBy("id", "version").orderBy("i")
+    line = F.struct("i", "place", "before", "upto", "names")
+    near = named.withColumn("ahead", F.collect_list(line).over(text.rowsBetween(0, least - 1)))
+    near = near.withColumn("behind", F.collect_list(line).over(text.rowsBetween(1 - least, 0)))
+    near = near.withColumn("on", F.size(F.filter("ahead", lambda x: x["upto"] < F.col("before") + least)))
+    near = near.withColumn("back", F.size(F.filter("behind", lambda x: x["before"] > F.col("upto") - least)))
+
+    def run(lines: Column, first: Column, more: Column) -> Column:
+        """The run from place ``first`` of ``lines`` over ``more`` further lines, or null where it is interrupted."""
+        start, last = F.get(lines, first), F.get(lines, first + more)
+        level = F.floor(F.log2((more + 1).cast("double"))).cast("int")
+        tail = F.get(lines, first + more + 1 - F.pow(F.lit(2), level).cast("int"))
+        name = F.xxhash64(more, F.get(start["names"], level), F.get(tail["names"], level))
+        told = F.struct(name.alias("name"), start["i"].alias("i"), (more + 1).alias("length"), start["place"].alias("first"), last["place"].alias("last"))
+        return F.when(last["i"] == start["i"] + more, told)
+
+    first = F.size("behind") - 1 - F.col("back")
     # A run that ends at a line is new unless it is the shortest from its start too.
-    texts = texts.select("*", F.transform("lines", ending).alias("ends"))
-    fresh = F.filter("ends", lambda r: (r["at"] >= 0) & (F.get("before", r["at"] + r["length"] - 1) - F.get("before", r["at"]) >= least))
-
-    def told(run: Column) -> Column:
-        first, last = F.get("lines", run["at"]), F.get("lines", run["at"] + run["length"] - 1)
-        level = F.floor(F.log2(run["length"].cast("double"))).cast("int")
-        tail = F.get("lines", run["at"] + run["length"] - F.pow(F.lit(2), level).cast("int"))
-        name = F.xxhash64(run["length"], F.get(first["names"], level), F.get(tail["names"], level))
-        return F.when(first["run"] == last["run"], F.struct(
-            name.alias("name"), first["i"].alias("i"), run["length"].alias("length"), first["place"].alias("first"), last["place"].alias("last")
-        ))
-
-    runs = F.transform(F.concat(F.transform("lines", starting), fresh), told)
-    # Only the runs themselves go through the explosion, not the lines they were read from.
-    return texts.select("id", "version", F.array_compact(runs).alias("runs")).select("id", "version", F.explode("runs").alias("r")).select("id", "version", "r.*")
+    fresh = (first >= 0) & (F.col("before") - F.get("behind", first)["before"] >= least)
+    both = F.array(run(F.col("ahead"), F.lit(0), F.col("on")), F.when(fresh, run(F.col("behind"), first, F.col("back"))))
+    return near.select("id", "version", F.explode(F.array_compact(both)).alias("r")).select("id", "version", "r.*")
 
 
 def _maximal(runs: DataFrame) -> DataFrame:
