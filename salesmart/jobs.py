@@ -353,6 +353,14 @@ def correction_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.correction_worklist(src.deliveries, src.order_lines)
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.revenue_bridge(_clean(spark, data_dir))
+
+
+def label_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.label_spelling_audit(_clean(spark, data_dir))
+
+
 def swapped_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_sources(spark, data_dir, False)
     return changes.swapped_date_audit(src.deliveries, src.order_lines)
@@ -394,6 +402,19 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_revenue_forecast(_fact(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Past forecasts next to what was sold; the errors per store are written below ``out_root``."""
+    from .sources import publish as pub
+
+    clean = _materialised_clean(spark, data_dir)
+    loaded = read_sources(spark, data_dir, False).deliveries.join(clean.select("delivery_id"), "delivery_id", "left_semi")
+    fact = star.fact_sales(clean, star.dim_store(clean), star.dim_product(clean))
+    backtest = reliable_checkpoint(analytics.forecast_backtest(fact, loaded.agg(F.max("period_start").alias("period_start"))))
+    root = out_root or pub.output_root(spark, f"forecast-errors/{pub.new_run_id()}")
+    analytics.forecast_errors(backtest).write.parquet(root)
+    return backtest
+
+
 def customer_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.customer_type_model(_fact(spark, data_dir))
 
@@ -463,6 +484,22 @@ def incremental_delivery_merge(
     return incremental.current_lines(spark, root)
 
 
+def sales_store_compaction(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """Fill a stored sales table in one run per quarter of arrival, then rewrite it; its size before and after."""
+    from .plans import incremental
+    from .sources import publish as pub
+
+    src = read_sources(spark, data_dir, with_regions=False)
+    root = state_root or pub.output_root(spark, f"incremental/{pub.new_run_id()}")
+    quarters = src.deliveries.groupBy(F.year("received_at"), F.quarter("received_at")).agg(F.max("received_at").alias("until"))
+    for row in quarters.orderBy("until").collect():
+        incremental.merge_new(spark, root, src.deliveries, src.order_lines, row["until"])
+    before = reliable_checkpoint(incremental.store_size(spark, root))
+    incremental.compact(spark, root)
+    after = incremental.store_size(spark, root)
+    return before.select(F.lit("before").alias("state"), "*").union(after.select(F.lit("after"), "*"))
+
+
 def workbook_landing(spark: SparkSession, folder: str, deliveries: DataFrame, out_dir: str) -> DataFrame:
     """Land every workbook under ``folder`` (one sub-folder per delivery id) as raw worksheet rows.
 

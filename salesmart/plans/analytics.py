@@ -9,7 +9,7 @@ size is bounded by the menu, not by the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar
@@ -162,55 +162,108 @@ def store_segments(fact: DataFrame, products: DataFrame, k: int = 4, seed: int =
 # ------------------------------------------------------------------ forecast
 
 
-def daily_revenue_forecast(fact: DataFrame, horizon_days: int = 28) -> DataFrame:
-    """Forecast daily revenue per store for the ``horizon_days`` after its last sales day.
+#: Days after which a day of a store's history counts half.
+LEVEL_HALF_LIFE = 60
+
+
+def _season(history: DataFrame) -> DataFrame:
+    """Factor per cutoff and calendar month: how far the month lies from the year around it, in the years known.
 
-    Model per store, fitted with aggregates only: a least-squares linear trend
-    of daily revenue over time, times a weekday factor (the store's mean
-    revenue on that weekday over its overall daily mean).  Days without sales
-    count as zero revenue inside the store's history.
+    The chain's average revenue per store and day is compared with its centred
+    twelve-month average.  A month that no full year surrounds yet has no factor.
     """
-    daily = fact.groupBy("StoreID", "OrderDate").agg(F.sum("Revenue").cast("double").alias("y"))
-    bounds = daily.groupBy("StoreID").agg(F.min("OrderDate").alias("_first"), F.max("OrderDate").alias("_last"))
-    # Dense calendar per store (one row per day of its history) so gaps count as zero.
-    days = bounds.select(
-        "StoreID", "_first", "_last", F.explode(F.sequence("_first", "_last")).alias("OrderDate")
-    )
-    dense = days.join(daily, ["StoreID", "OrderDate"], "left").na.fill(0.0, ["y"])
-    dense = dense.withColumn("x", F.datediff("OrderDate", "_first").cast("double")).withColumn(
-        "wd", F.weekday("OrderDate")
+    m = (F.year("OrderDate") * 12 + F.month("OrderDate")).alias("m")
+    months = history.groupBy("cutoff", m).agg(F.avg("y").alias("y"))
+    # One row per month of the history.
+    order = Window.partitionBy("cutoff").orderBy("m")
+    year = (F.avg("y").over(order.rangeBetween(-6, 5)) + F.avg("y").over(order.rangeBetween(-5, 6))) / 2
+    full = F.count("y").over(order.rangeBetween(-6, 6)) == 13
+    ratio = F.when(full & (year > 0), F.col("y") / year)
+    seen = months.select("cutoff", F.pmod(F.col("m") - 1, F.lit(12)).alias("month"), ratio.alias("ratio"))
+    return seen.groupBy("cutoff", "month").agg(F.avg("ratio").alias("season")).where("season > 0")
+
+
+def forecast_revenue(daily: DataFrame, cutoffs: DataFrame, horizon_days: int = 28) -> DataFrame:
+    """Forecast every store's revenue of the days after each ``cutoff`` from only the sales up to it.
+
+    ``daily`` has StoreID, OrderDate and revenue.  A forecast is the store's recent
+    level, times its factor for the weekday, times the chain's factor for the
+    month.  Level and weekday factors are ratios of weighted sums, in which old
+    days count less.  Days without sales since a store's first one count as zero,
+    so a store that has closed fades out.
+    """
+    known = daily.select("StoreID", "OrderDate", F.col("revenue").cast("double").alias("y"))
+    # A handful of dates.
+    series = known.groupBy("StoreID").agg(F.min("OrderDate").alias("first")).join(F.broadcast(cutoffs), F.col("first") <= F.col("cutoff"))
+    days = series.select("StoreID", "cutoff", F.explode(F.sequence("first", "cutoff")).alias("OrderDate"))
+    history = reliable_checkpoint(days.join(known, ["StoreID", "OrderDate"], "left").na.fill(0.0, ["y"]))
+    # At most twelve rows per cutoff.
+    season = F.broadcast(reliable_checkpoint(_season(history)))
+
+    def with_season(df: DataFrame) -> DataFrame:
+        placed = df.withColumn("month", F.month("OrderDate") - 1).join(season, ["cutoff", "month"], "left")
+        return placed.withColumn("season", F.coalesce("season", F.lit(1.0))).withColumn("weekday", F.weekday("OrderDate"))
+
+    weight = F.pow(F.lit(0.5), F.datediff("cutoff", "OrderDate") / LEVEL_HALF_LIFE)
+    by_weekday = with_season(history).groupBy("StoreID", "cutoff", "weekday").agg(
+        F.sum(weight * F.col("y")).alias("sold"), F.sum(weight * F.col("season")).alias("days")
     )
-    fit = dense.groupBy("StoreID", "_first", "_last").agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
+    # Seven rows per store and cutoff.
+    store = Window.partitionBy("StoreID", "cutoff")
+    level = F.sum("sold").over(store) / F.sum("days").over(store)
+    factors = by_weekday.select("StoreID", "cutoff", "weekday", level.alias("level"), (F.col("sold") / F.col("days")).alias("weekday_level"))
+    ahead = F.explode(F.sequence(F.date_add("cutoff", 1), F.date_add("cutoff", horizon_days)))
+    levels = factors.groupBy("StoreID", "cutoff").agg(
+        F.max("level").alias("level"), F.map_from_entries(F.collect_list(F.struct("weekday", "weekday_level"))).alias("by_weekday")
     )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
-    weekday = dense.groupBy("StoreID", "wd").agg(F.avg("y").alias("wd_mean"))
-    overall = dense.groupBy("StoreID").agg(F.avg("y").alias("mean"))
-    factors = weekday.join(overall, "StoreID").select(
-        "StoreID", "wd", M.safe_divide("wd_mean", "mean", 1.0).alias("weekday_factor")
+    future = with_season(levels.select("*", ahead.alias("OrderDate")))
+    weekday = M.safe_divide(F.coalesce(F.col("by_weekday")[F.col("weekday")], F.col("level")), F.col("level"), 1.0)
+    return future.select(
+        "StoreID", "cutoff", "OrderDate", (F.col("level") * weekday * F.col("season")).alias("forecast"),
+        "level", weekday.alias("weekday_factor"), F.col("season").alias("season_factor"),
     )
-    future = fit.select(
-        "StoreID", "_first", "slope", "intercept",
-        F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias("OrderDate"),
+
+
+def _daily(fact: DataFrame) -> DataFrame:
+    return reliable_checkpoint(fact.groupBy("StoreID", "OrderDate").agg(M.total_revenue().cast("decimal(28,2)").alias("revenue")))
+
+
+def daily_revenue_forecast(fact: DataFrame, horizon_days: int = 28) -> DataFrame:
+    """Forecast daily revenue per store for the ``horizon_days`` after the last day with sales."""
+    daily = _daily(fact)
+    last = daily.agg(F.max("OrderDate").alias("cutoff")).where("cutoff is not null")
+    return forecast_revenue(daily, last, horizon_days).select(
+        "StoreID", "OrderDate", calendar.day_name("OrderDate").alias("day_name"), F.col("forecast").alias("forecast_revenue"),
+        "level", "weekday_factor", "season_factor",
     )
-    trend = F.col("intercept") + F.col("slope") * F.datediff("OrderDate", "_first").cast("double")
-    return (
-        future.withColumn("wd", F.weekday("OrderDate"))
-        .join(factors, ["StoreID", "wd"], "left")
-        .select(
-            "StoreID", "OrderDate",
-            calendar.day_name("OrderDate").alias("day_name"),
-            F.greatest(F.lit(0.0), trend * F.coalesce("weekday_factor", F.lit(1.0))).alias("forecast_revenue"),
-            trend.alias("trend"),
-            F.coalesce("weekday_factor", F.lit(1.0)).alias("weekday_factor"),
-        )
+
+
+def forecast_backtest(fact: DataFrame, latest_month: DataFrame, months: int = 6, horizon_days: int = 28) -> DataFrame:
+    """What the forecast would have said at the end of each of the ``months`` before the latest, next to what was sold.
+
+    ``latest_month`` is one row with the first day of the latest month (``period_start``).
+    ``naive`` is the store's revenue 28 days before, which a useful forecast must beat.
+    """
+    daily = _daily(fact)
+    ends = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda back: F.date_sub(F.add_months("period_start", -back), 1))
+    cutoffs = latest_month.where("period_start is not null").select(F.explode(ends).alias("cutoff"))
+    told = forecast_revenue(daily, cutoffs, horizon_days).select("StoreID", "cutoff", "OrderDate", "forecast")
+    before = daily.select("StoreID", F.date_add("OrderDate", 28).alias("OrderDate"), F.col("revenue").alias("naive"))
+    both = told.join(daily, ["StoreID", "OrderDate"], "left").join(before, ["StoreID", "OrderDate"], "left")
+    zero = F.lit(0).cast("decimal(28,2)")
+    return both.select(
+        "StoreID", "cutoff", "OrderDate", F.coalesce("revenue", zero).alias("revenue"), "forecast", F.coalesce("naive", zero).alias("naive")
     )
 
 
+def forecast_errors(backtest: DataFrame) -> DataFrame:
+    """Root mean squared error of the forecast and of the naive one, per store."""
+    def error(column: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col(column).cast("double") - F.col("revenue").cast("double"), 2)))
+
+    return backtest.groupBy("StoreID").agg(error("forecast").alias("forecast_error"), error("naive").alias("naive_error"))
+
+
 # ------------------------------------------------------------------ customer type model
 
 

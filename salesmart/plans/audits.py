@@ -2,18 +2,21 @@
 
 They explain what the load kept or rejected: repaired hours, repeated lines,
 late lines, what a re-delivery changed, store names shared by cities, products
-filed under two categories, cities missing from the location mapping and the
-acceptance figures of each covered month.
+filed under two categories, cities missing from the location mapping, labels in
+several spellings, files loaded twice and the acceptance figures of each covered month.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import cells
 from ..functions import measures as M
-from ..schema import CLEAN_COLUMNS, SHEET_COLUMNS
+from ..schema import CLEAN_COLUMNS, SHEET_COLUMNS, TEXT_COLUMNS
+from ..session import reliable_checkpoint
 from .deliveries import accepted_deliveries, delivery_status
 
 
@@ -212,3 +215,50 @@ def price_consistency_audit(clean: DataFrame) -> DataFrame:
             F.sum(F.when(F.abs(gap) > F.lit(0.01), gap)).cast("decimal(28,2)").alias("revenue_gap"),
         )
     )
+
+
+def label_spelling_audit(clean: DataFrame) -> DataFrame:
+    """Labels typed in several spellings, which split one store, product or payment method into several report rows.
+
+    Spellings of one label differ in letter case or in the white space between
+    words only.  ``keep`` is the one with the most lines.  The lines are counted
+    per value first, for all columns in one pass.
+    """
+    cells_ = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in TEXT_COLUMNS]))
+    values = clean.select(cells_.alias("cell"), "Revenue").groupBy("cell.column_name", "cell.value").agg(
+        M.line_count().alias("lines"), M.total_revenue().alias("revenue")
+    )
+    label = F.lower(F.regexp_replace("value", f"[{re.escape(cells.WHITESPACE)}]+", " "))
+    spellings = Window.partitionBy("column_name", label)
+    keep = F.min(F.struct(F.negative("lines").alias("fewer"), F.col("value"))).over(spellings)["value"]
+    return values.select(
+        "column_name", "value", keep.alias("keep"), "lines", F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.count(F.lit(1)).over(spellings).alias("_spellings"),
+    ).where("_spellings > 1").drop("_spellings")
+
+
+def double_load_audit(clean: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Pairs of loaded files that carry the same sales, with the lines, revenue and share that would be counted twice.
+
+    Lines are the same sale when all their cells are equal.  They are counted per
+    file first, and only sales found in several files are paired.
+    """
+    sale = [c for c in clean.columns if c not in ("delivery_id", "row_no")]
+    names = deliveries.select("delivery_id", "file_name")
+    counted = reliable_checkpoint(clean.groupBy("delivery_id", *sale).agg(M.line_count().alias("n")))
+    # 128 bits stand for the cells of a sale.
+    cells_ = F.struct(*sale)
+    sales = counted.select(F.xxhash64(cells_).alias("a"), F.xxhash64(F.lit(1), cells_).alias("b"), "delivery_id", "Revenue", "n")
+    repeated = sales.groupBy("a", "b").agg(F.count(F.lit(1)).alias("files")).where("files > 1").select("a", "b")
+    repeated = reliable_checkpoint(sales.join(repeated, ["a", "b"], "left_semi").join(names, "delivery_id").drop("delivery_id"))
+    other = repeated.select("a", "b", F.col("file_name").alias("file_b"), F.col("n").alias("m"))
+    shared = F.least("n", "m")
+    pairs = (
+        repeated.withColumnRenamed("file_name", "file_a").join(other, ["a", "b"]).where("file_a < file_b")
+        .groupBy("file_a", "file_b").agg(F.sum(shared).alias("shared_lines"), F.sum(shared * F.col("Revenue")).cast("decimal(28,2)").alias("shared_revenue"))
+    )
+    sizes = counted.groupBy("delivery_id").agg(F.sum("n").alias("size")).join(names, "delivery_id")
+    for side in ("file_a", "file_b"):
+        pairs = pairs.join(sizes.select(F.col("file_name").alias(side), F.col("size").alias(f"{side}_lines")), side)
+    share = F.col("shared_lines") / F.least("file_a_lines", "file_b_lines")
+    return pairs.select("file_a", "file_b", "shared_lines", "shared_revenue", share.alias("share"))

@@ -146,3 +146,55 @@ def swapped_date_audit(deliveries: DataFrame, order_lines: DataFrame) -> DataFra
         F.count_if(misread).alias("misread_lines"), F.sum(F.when(misread, F.col("Revenue"))).cast("decimal(28,2)").alias("misread_revenue"),
         F.count_if(first > 12).alias("day_first_lines"),
     ).where("misread_lines > 0")
+
+
+def revenue_bridge(clean: DataFrame) -> DataFrame:
+    """Why each month's revenue differs from the same month a year before: stores, range, volume, mix and price.
+
+    Stores that sold in one of the two months only make the store effect.  In the
+    other stores, items (a product in a size) without units in one of the months
+    make the range effect.  For the rest, the volume effect is what the change in
+    units is worth at last year's average price, the mix effect what the items'
+    new shares of the units add at last year's item prices, and the price effect
+    what is left.  The five add up to the change.
+
+    Every month counts as itself and as the year before of a later month, so one
+    aggregation per item brings both years together, and each further step works
+    on its result.
+    """
+    month = F.year("OrderDate") * 12 + F.month("OrderDate") - 1
+    items = clean.groupBy(month.alias("m"), "Store", "City", "Product", "Size").agg(
+        F.sum("Quantity").alias("u"), M.total_revenue().alias("r")
+    )
+    turns = F.explode(F.array(F.struct(F.col("m").alias("m"), F.lit(True).alias("now")), F.struct((F.col("m") + 12).alias("m"), F.lit(False).alias("now"))))
+    turned = items.select(turns.alias("t"), "Store", "City", "Product", "Size", "u", "r").select("t.*", "Store", "City", "Product", "Size", "u", "r")
+
+    def total(column: str, now: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("now") == now, F.col(column))), F.lit(0))
+
+    paired = turned.groupBy("m", "Store", "City", "Product", "Size").agg(
+        *[total(c, now).alias(f"{c}{int(now)}") for c in ("u", "r") for now in (True, False)],
+        F.bool_or("now").alias("now"), F.bool_or(~F.col("now")).alias("before"),
+    )
+    same = (F.col("u1") != 0) & (F.col("u0") != 0)
+    change = F.col("r1") - F.col("r0")
+    sums = [F.sum(F.when(same, F.col(c))).alias(c) for c in ("u1", "u0", "r1", "r0")]
+    at_old_prices = F.sum(F.when(same, F.col("u1") * F.col("r0").cast("double") / F.col("u0"))).alias("b")
+    stores = paired.groupBy("m", "Store", "City").agg(
+        F.bool_or("now").alias("now"), F.bool_or("before").alias("before"), F.sum(change).alias("change"),
+        F.sum(F.when(~same, change)).alias("unmatched"), *sums, at_old_prices,
+    )
+    both = F.col("now") & F.col("before")
+    months = stores.groupBy("m").agg(
+        F.bool_or("now").alias("now"), F.bool_or("before").alias("before"), F.sum("change").alias("revenue_change"),
+        F.sum(F.when(~both, F.col("change"))).alias("store_effect"), F.sum(F.when(both, F.col("unmatched"))).alias("range_effect"),
+        *[F.sum(c).alias(c) for c in ("u1", "u0", "r1", "r0", "b")],
+    ).where("now and before")
+    r0, r1 = F.col("r0").cast("double"), F.col("r1").cast("double")
+    at_old_mix = r0 * F.col("u1") / F.nullif(F.col("u0"), F.lit(0))
+    money = [F.coalesce(c, F.lit(0)).cast("decimal(29,2)").alias(c) for c in ("revenue_change", "store_effect", "range_effect")]
+    effects = {"volume_effect": at_old_mix - r0, "mix_effect": F.col("b") - at_old_mix, "price_effect": r1 - F.col("b")}
+    return months.select(
+        F.floor(F.col("m") / 12).cast("int").alias("year"), (F.col("m") % 12 + 1).cast("int").alias("month"), *money,
+        *[F.coalesce(effect, F.lit(0.0)).alias(name) for name, effect in effects.items()],
+    )

@@ -761,3 +761,43 @@ SELECT delivery_id, file_name, period_start, count(*) FILTER (WHERE misread) AS
   sum(Revenue) FILTER (WHERE misread) AS misread_revenue, count(*) FILTER (WHERE day_first) AS day_first_lines
 FROM judged GROUP BY ALL HAVING count(*) FILTER (WHERE misread) > 0
 """
+
+REVENUE_BRIDGE = CLEANING_CTES + """,
+sold AS (
+  SELECT year(OrderDate) * 12 + month(OrderDate) - 1 AS m, f.StoreID, p.Product, p.Size, f.Quantity, f.Revenue
+  FROM fact_sales f JOIN dim_product p USING (ProductID)
+),
+items AS (SELECT m, StoreID, Product, Size, sum(Quantity) AS u, sum(Revenue) AS r FROM sold GROUP BY ALL),
+months AS (SELECT m, sum(r) AS r FROM items GROUP BY m),
+stores AS (SELECT m, StoreID, sum(r) AS r FROM items GROUP BY ALL),
+bridged AS (SELECT a.m, a.r - b.r AS revenue_change FROM months a JOIN months b ON b.m = a.m - 12),
+lone AS (
+  SELECT m, sum(r) AS store_effect FROM (
+    SELECT m, r FROM stores s WHERE NOT EXISTS (FROM stores o WHERE o.m = s.m - 12 AND o.StoreID = s.StoreID)
+    UNION ALL
+    SELECT m + 12, -r FROM stores s WHERE NOT EXISTS (FROM stores o WHERE o.m = s.m + 12 AND o.StoreID = s.StoreID)
+  ) GROUP BY m
+),
+matched AS (
+  SELECT a.m, sum(a.u) AS u1, sum(b.u) AS u0, sum(a.r) AS r1, sum(b.r) AS r0, sum(CAST(a.u AS DOUBLE) * b.r / b.u) AS b
+  FROM items a JOIN items b ON b.m = a.m - 12 AND b.StoreID = a.StoreID AND b.Product = a.Product AND b.Size = a.Size
+  WHERE a.u <> 0 AND b.u <> 0 GROUP BY a.m
+)
+SELECT CAST(m // 12 AS INT) AS year, CAST(m % 12 + 1 AS INT) AS month, revenue_change, coalesce(store_effect, 0) AS store_effect,
+  revenue_change - coalesce(store_effect, 0) - coalesce(r1 - r0, 0) AS range_effect,
+  coalesce(CAST(r0 AS DOUBLE) * u1 / u0 - r0, 0) AS volume_effect, coalesce(b - CAST(r0 AS DOUBLE) * u1 / u0, 0) AS mix_effect, coalesce(r1 - b, 0) AS price_effect
+FROM bridged LEFT JOIN lone USING (m) LEFT JOIN matched USING (m)
+"""
+
+LABEL_SPELLING_AUDIT = CLEANING_CTES + f""",
+cells AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value, Revenue FROM clean_sales" for c in _TEXT)}
+),
+spelled AS (
+  SELECT column_name, value, lower(array_to_string(list_filter(string_split(translate(value, {_WS}, repeat(' ', {len(WHITESPACE)})), ' '), lambda x: x <> ''), ' ')) AS label,
+    count(*) AS lines, sum(Revenue) AS revenue
+  FROM cells GROUP BY ALL
+)
+SELECT column_name, value, first_value(value) OVER (PARTITION BY column_name, label ORDER BY lines DESC, value) AS keep, lines, revenue
+FROM spelled QUALIFY count(*) OVER (PARTITION BY column_name, label) > 1
+"""

@@ -13,6 +13,11 @@ A run that stops before its commit leaves a folder that is never read, and its
 restart starts again.  Nothing is overwritten or deleted: the lines of replaced
 and rejected deliveries stay, and reading skips them.
 
+``compact`` rewrites the runs so far into one run of few files without those
+lines.  Its commit row names the runs that it stands for, so readers change from
+the old files to the new ones at once, and those that began before still find
+the old ones.  Runs that are committed meanwhile are not touched.
+
 Tables of the store:
 
 * ``deliveries``: the manifest rows that arrived;
@@ -29,7 +34,7 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import measures as M
@@ -40,7 +45,7 @@ from .deliveries import header_status, superseded_flags
 COMMITS = "_commits"
 COMMIT_SCHEMA = (
     "path string, tables array<string>, source string, batch_id bigint, "
-    "watermark timestamp_ntz, committed_at timestamp_ntz"
+    "watermark timestamp_ntz, replaces array<string>, committed_at timestamp_ntz"
 )
 # Arrival times carry microseconds; the commit log keeps them all.
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -64,6 +69,9 @@ TABLES = {
     ),
 }
 STORE_DAY = ["Store", "City", "OrderDate"]
+REWRITE = "rewrite"
+#: Rows of one rewritten file: some 100 MB of lines.
+ROWS_PER_FILE = 2_000_000
 
 
 def ntz_literal(value: datetime.datetime) -> Column:
@@ -79,12 +87,28 @@ def commits(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def read_store(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """All committed rows of one of ``TABLES``, those of replaced and rejected deliveries included."""
-    runs = commits(spark, root).where(F.array_contains("tables", table)).select("path").collect()
-    if not runs:
+def active_runs(spark: SparkSession, root: str) -> list[Row]:
+    """The runs that make up the store now: one small row each.
+
+    Of two rewrites of the same run the first counts, and the other is ignored.
+    """
+    log = commits(spark, root).orderBy("committed_at", "path").collect()
+    active = {run["path"]: run for run in log if not run["replaces"]}
+    for run in log:
+        if run["replaces"] and all(path in active for path in run["replaces"]):
+            for path in run["replaces"]:
+                del active[path]
+            active[run["path"]] = run
+    return list(active.values())
+
+
+def read_store(spark: SparkSession, root: str, table: str, runs: list[Row] | None = None) -> DataFrame:
+    """All rows of one of ``TABLES`` in the given or all active runs, those of replaced and rejected deliveries included."""
+    runs = active_runs(spark, root) if runs is None else runs
+    paths = [os.path.join(run["path"], table) for run in runs if table in run["tables"]]
+    if not paths:
         return spark.createDataFrame([], TABLES[table])
-    return spark.read.schema(TABLES[table]).parquet(*[os.path.join(r["path"], table) for r in runs])
+    return spark.read.schema(TABLES[table]).parquet(*paths)
 
 
 def _is_committed(spark: SparkSession, root: str, source: str, batch_id: int | None) -> bool:
@@ -146,7 +170,7 @@ def append_run(
         written = spark.read.schema(TABLES["deliveries"]).parquet(os.path.join(folder, "deliveries"))
         watermark = written.agg(F.max("received_at")).first()[0]
         tables.append("deliveries")
-    _commit(spark, root, (folder, tables, source, batch_id, watermark))
+    _commit(spark, root, (folder, tables, source, batch_id, watermark, None))
     return True
 
 
@@ -167,16 +191,16 @@ def merge_new(
     return append_run(spark, root, arrived, order_lines.join(arrived.select("delivery_id"), "delivery_id", "left_semi"))
 
 
-def delivery_statuses(spark: SparkSession, root: str) -> DataFrame:
-    """Every arrived delivery with its status: the header's, else 'bad_rows' or 'ok'.
+def delivery_statuses(spark: SparkSession, root: str, runs: list[Row] | None = None) -> DataFrame:
+    """Every delivery that arrived in the given or all active runs, with its status: the header's, else 'bad_rows' or 'ok'.
 
     ``failing_lines`` is 0 unless the status is 'bad_rows'; ``superseded`` is
     set when a later delivery of the same file name arrived.
     """
-    checks = read_store(spark, root, "checks").groupBy("delivery_id").agg(
+    checks = read_store(spark, root, "checks", runs).groupBy("delivery_id").agg(
         F.sum("data_rows").alias("data_rows"), F.sum("failing_lines").alias("failing_lines")
     )
-    judged = superseded_flags(header_status(read_store(spark, root, "deliveries"), checks))
+    judged = superseded_flags(header_status(read_store(spark, root, "deliveries", runs), checks))
     bad = (F.col("status") == "ok") & (F.col("failing_lines") > 0)
     return judged.select(
         "delivery_id", "file_name", "received_at", F.when(bad, "bad_rows").otherwise(F.col("status")).alias("status"),
@@ -214,3 +238,41 @@ def rule_report(spark: SparkSession, root: str) -> DataFrame:
     )
     place = F.array_position(F.array(*[F.lit(r) for r in RULE_NAMES]), F.col("rule"))
     return broken.withColumn("first_rule", place == F.min(place).over(Window.partitionBy("delivery_id")))
+
+
+def compact(spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE) -> bool:
+    """Rewrite the store into few files without the lines of replaced and rejected deliveries; True when there was something to do.
+
+    What is dropped can never count again: a later delivery of the name stays
+    later, and a bad line stays bad.  Lines whose delivery has not arrived yet
+    are kept, as is one row per delivery, so that later arrivals are judged as before.
+    The old files stay for readers that began before; ``replaced_runs`` lists them.
+    """
+    runs = active_runs(spark, root)
+    if not runs or (len(runs) == 1 and runs[0]["source"] == REWRITE):
+        return False
+    folder = os.path.join(root, "runs", uuid.uuid4().hex)
+    dropped = delivery_statuses(spark, root, runs).where("superseded or status <> 'ok'").select("delivery_id")
+    for name in TABLES:
+        rows = read_store(spark, root, name, runs)
+        if name in ("lines", "orders"):
+            rows = rows.join(dropped, "delivery_id", "left_anti")
+        # The number of files follows from the rows alone; each holds whole deliveries.
+        files = max(1, -(-rows.count() // rows_per_file))
+        rows.repartition(files, "delivery_id").sortWithinPartitions("delivery_id").write.parquet(os.path.join(folder, name))
+    watermarks = [run["watermark"] for run in runs if run["watermark"] is not None]
+    _commit(spark, root, (folder, list(TABLES), REWRITE, None, max(watermarks, default=None), [run["path"] for run in runs]))
+    return True
+
+
+def replaced_runs(spark: SparkSession, root: str) -> list[str]:
+    """Folders of committed runs that a rewrite stands for; a retention job may remove them once no reader uses them."""
+    active = {run["path"] for run in active_runs(spark, root)}
+    return sorted(run["path"] for run in commits(spark, root).select("path").collect() if run["path"] not in active)
+
+
+def store_size(spark: SparkSession, root: str) -> DataFrame:
+    """One row: lines and revenue that a reader gets, data files of lines that it opens, and lines stored in them."""
+    stored = read_store(spark, root, "lines")
+    sums = current_lines(spark, root).agg(M.line_count().alias("rows"), M.total_revenue().cast("decimal(28,2)").alias("revenue"))
+    return sums.select("rows", "revenue", F.lit(len(stored.inputFiles())).cast("bigint").alias("files"), F.lit(stored.count()).cast("bigint").alias("stored_rows"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +70,37 @@ def test_forecast_covers_four_weeks_per_store(fact):
     assert f.where(F.col("forecast_revenue") < 0).count() == 0
 
 
+def _made_up_days(spark, last):
+    """Three years of a store that sells double on Saturdays and half as much again in December, and a store that closed."""
+    rows, day = [], datetime.date(2021, 1, 1)
+    while day <= last:
+        rows.append(("S1", day, Decimal(100 * (2 if day.weekday() == 5 else 1) * (3 if day.month == 12 else 2) // 2)))
+        if day.year == 2021:
+            rows.append(("S2", day, Decimal(100)))
+        day += datetime.timedelta(days=1)
+    return spark.createDataFrame(rows, "StoreID string, OrderDate date, Revenue decimal(18,2)")
+
+
+def test_forecast_finds_weekdays_season_and_closed_stores(spark):
+    told = analytics.daily_revenue_forecast(_made_up_days(spark, datetime.date(2023, 11, 30))).collect()
+    assert len(told) == 56 and {r["OrderDate"].month for r in told} == {12}
+    for r in told:
+        expected = (300 if r["OrderDate"].weekday() == 5 else 150) if r["StoreID"] == "S1" else 0
+        assert abs(r["forecast_revenue"] - expected) < 15, r
+
+
+def test_backtest_knows_nothing_of_later_sales(spark):
+    month = spark.createDataFrame([(datetime.date(2023, 11, 1),)], "period_start date")
+    whole = analytics.forecast_backtest(_made_up_days(spark, datetime.date(2023, 11, 30)), month).collect()
+    early = analytics.forecast_backtest(_made_up_days(spark, datetime.date(2023, 5, 31)), month).collect()
+    cutoffs = sorted({r["cutoff"] for r in whole})
+    assert cutoffs == [datetime.date(2023, m, d) for m, d in ((5, 31), (6, 30), (7, 31), (8, 31), (9, 30), (10, 31))]
+    first = [{(r["StoreID"], r["OrderDate"]): round(r["forecast"], 6) for r in rows if r["cutoff"] == cutoffs[0]} for rows in (whole, early)]
+    assert first[0] == first[1] and len(first[0]) == 56
+    errors = {r["StoreID"]: r for r in analytics.forecast_errors(spark.createDataFrame(whole)).collect()}
+    assert errors["S1"]["forecast_error"] < 15 and errors["S2"]["naive_error"] == 0
+
+
 def test_customer_type_model_reports_held_out_split(fact):
     rows = {r["split"]: r for r in analytics.customer_type_model(fact).collect()}
     assert set(rows) == {"train", "test"}

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 
 from salesmart.operators.ranks import with_rank
-from salesmart.plans import changes, cleaning, dashboard, measures, reports
+from salesmart.plans import audits, changes, cleaning, dashboard, measures, reports
 from salesmart.sources import publish as pub
 from salesmart.sources.tables import SourceTables
 
@@ -126,3 +126,37 @@ def test_dashboard_is_published_whole_or_not_at_all(spark, tmp_path, monkeypatch
         dashboard.refresh_dashboard(spark, src, str(tmp_path))
     assert pub.latest_complete_run(spark, str(tmp_path)) == first
     assert dashboard.read_dashboard(spark, str(tmp_path))["city_contribution"].count() == 1
+
+
+def test_revenue_bridge_of_one_month(spark):
+    old, new = {"OrderDate": "2023-05-02"}, {"OrderDate": "2024-05-03"}
+    clean = _clean(spark, [
+        {**old, "Product": "Latte", "Quantity": "10", "Revenue": 20.0}, {**old, "Product": "Mocha", "Quantity": "10", "Revenue": 40.0},
+        {**new, "Product": "Latte", "Quantity": "30", "Revenue": 63.0}, {**new, "Product": "Mocha", "Quantity": "10", "Revenue": 41.0},
+        # A new product, a dropped one, a closed store, a new one, and a month without one a year before.
+        {**new, "Product": "Chai", "Revenue": 7.0}, {**old, "Product": "Bagel", "Revenue": 5.0},
+        {**old, "Store": "South", "Revenue": 11.0}, {**new, "Store": "East", "Revenue": 13.0}, {"OrderDate": "2024-06-01", "Revenue": 99.0},
+    ])
+    # 20 units at 3.00 became 40; at the old item prices they are worth 30 * 2 + 10 * 4 = 100.
+    assert [tuple(map(float, r)) for r in changes.revenue_bridge(clean).collect()] == [(2024, 5, 48, 2, 2, 60, -20, 4)]
+
+
+def test_spellings_of_a_label_agree_on_the_most_used(spark):
+    clean = _clean(spark, [
+        {"PaymentMethod": "Gift  card", "Revenue": 1.0}, {"PaymentMethod": "GIFT CARD", "Revenue": 2.0}, {"PaymentMethod": "GIFT CARD", "Revenue": 3.0},
+        {"PaymentMethod": "Caf\u00e9"}, {"PaymentMethod": "CAF\u00c9"}, {"PaymentMethod": "Cafe"},
+    ])
+    assert _rows(audits.label_spelling_audit(clean), "column_name", "value", "keep", "lines", "revenue") == [
+        ("PaymentMethod", "CAF\u00c9", "CAF\u00c9", 1, 8), ("PaymentMethod", "Caf\u00e9", "CAF\u00c9", 1, 8),
+        ("PaymentMethod", "GIFT CARD", "GIFT CARD", 2, 5), ("PaymentMethod", "Gift  card", "GIFT CARD", 1, 1),
+    ]
+
+
+def test_files_share_the_smaller_number_of_each_sale(spark):
+    manifest = deliveries_df(spark, [delivery(1, "b.xlsx", 1), delivery(2, "a.xlsx", 2), delivery(3, "c.xlsx", 3)])
+    lines = lines_df(spark, [
+        line(1, 2), line(1, 3), line(1, 4), line(1, 5, OrderID=2, Revenue=3.0), line(2, 2), line(2, 9), line(2, 3, OrderID=2, Revenue=3.0),
+        line(2, 4, OrderID=3), line(3, 2, OrderID=9), line(3, 3, OrderID=9),
+    ])
+    found = audits.double_load_audit(cleaning.clean_sales(manifest, lines), manifest)
+    assert _rows(found, *found.columns) == [("a.xlsx", "b.xlsx", 3, 19, 0.75)]

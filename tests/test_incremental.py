@@ -81,3 +81,56 @@ def test_stream_loads_lines_that_land_after_their_delivery(spark, root):
     assert loaded(spark, state) == [(1, 2), (2, 2)]
     day = incremental.store_day_sales(spark, state).first()
     assert (day["orders"], day["lines"], day["units"], str(day["revenue"])) == (1, 2, 4, "16.00")
+
+
+def _sizes(spark, root):
+    row = incremental.store_size(spark, root).first()
+    return row["rows"], str(row["revenue"]), row["files"], row["stored_rows"]
+
+
+def test_a_rewrite_keeps_the_sales_and_later_arrivals_merge_as_before(spark, root, monkeypatch):
+    lines = lines_df(spark, [line(1, 2), line(1, 2), line(2, 2), line(3, 2, Quantity="x"), line(4, 2), line(5, 2)])
+    known = [delivery(1, "a.xlsx", 3), delivery(2, "b.xlsx", 3), delivery(3, "c.xlsx", 3), delivery(4, "b.xlsx", 5)]
+    for n in (1, 2, 3, 4):
+        assert incremental.merge_new(spark, root, deliveries_df(spark, known[:n]), lines)
+    assert loaded(spark, root) == [(1, 2), (1, 2), (4, 2)]
+    before, report = _sizes(spark, root), incremental.rule_report(spark, root).collect()
+    assert before[:2] == (3, "24.00") and before[3] == 5
+    reader = incremental.current_lines(spark, root)
+
+    def stop(*args):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            incremental.compact(spark, root)
+    assert _sizes(spark, root) == before
+
+    assert incremental.compact(spark, root)
+    assert _sizes(spark, root) == (3, "24.00", 1, 3)
+    assert reader.count() == 3 and len(incremental.replaced_runs(spark, root)) == 4
+    assert incremental.rule_report(spark, root).collect() == report
+    assert not incremental.compact(spark, root)
+
+    # An older file of a known name changes nothing; a newer one replaces rewritten lines.
+    late = [*known, delivery(5, "b.xlsx", 4)]
+    assert incremental.merge_new(spark, root, deliveries_df(spark, late), lines)
+    assert loaded(spark, root) == [(1, 2), (1, 2), (4, 2)]
+    more = lines.union(lines_df(spark, [line(6, 2)]))
+    assert incremental.merge_new(spark, root, deliveries_df(spark, [*late, delivery(6, "a.xlsx", 9)]), more)
+    assert loaded(spark, root) == [(4, 2), (6, 2)]
+    assert incremental.compact(spark, root) and loaded(spark, root) == [(4, 2), (6, 2)]
+
+
+def test_of_two_rewrites_at_once_only_the_first_counts(spark, root, monkeypatch):
+    lines = lines_df(spark, [line(1, 2), line(2, 2)])
+    for n in (1, 2):
+        incremental.merge_new(spark, root, deliveries_df(spark, [delivery(i, f"{i}.xlsx") for i in range(1, n + 1)]), lines)
+    both = incremental.active_runs(spark, root)
+    assert incremental.compact(spark, root)
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "active_runs", lambda *args: both)
+        assert incremental.compact(spark, root)
+    assert loaded(spark, root) == [(1, 2), (2, 2)]
+    assert len(incremental.active_runs(spark, root)) == 1

@@ -74,6 +74,8 @@ CASES = {
     "trend_drivers": (jobs.trend_drivers, S.TREND_DRIVERS),
     "store_product_leaders": (jobs.store_product_leaders, S.STORE_PRODUCT_LEADERS),
     "correction_worklist": (jobs.correction_worklist, S.CORRECTION_WORKLIST),
+    "revenue_bridge": (jobs.revenue_bridge, S.REVENUE_BRIDGE),
+    "label_spelling_audit": (jobs.label_spelling_audit, S.LABEL_SPELLING_AUDIT),
     "swapped_date_audit": (jobs.swapped_date_audit, S.SWAPPED_DATE_AUDIT),
     "price_consistency_audit": (jobs.price_consistency_audit, S.PRICE_CONSISTENCY_AUDIT),
 }
