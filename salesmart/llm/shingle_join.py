@@ -234,12 +234,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.where(both * 100 >= (F.size("su") + F.size("sv") - both) * percent).select("u", "v")
 
 
-def _still_mixed(index: DataFrame, classes: DataFrame) -> DataFrame:
-    """Index rows of the keys that still meet different classes, with the new classes."""
+def _still_mixed(index: DataFrame, classes: DataFrame, alike: int) -> DataFrame:
+    """Index rows of the keys that still meet different classes, with the new classes.
+
+    Texts with a common passage meet in hundreds of keys.  Keys that exactly the
+    same sets share say the same, so only ``alike`` of them or fewer are kept.
+    """
     known = index.drop("class").join(classes.toDF("set_id", "component"), "set_id", "left").select(
         "token", "set_id", "n", F.coalesce("component", "set_id").alias("class")
     )
-    mixed = known.groupBy("token").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi")
+    # Two exclusive sums of hashes, 128 bits together, stand for the sets that share a key.
+    members = [F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"members{i}") for i in range(2)]
+    mixed = known.groupBy("token").agg(F.min("class").alias("lo"), F.max("class").alias("hi"), *members).where("lo <> hi")
+    mixed = mixed.groupBy("members0", "members1", F.pmod(F.shiftright("token", 1), F.lit(alike))).agg(F.min("token").alias("token"))
     return stored(known.join(mixed.select("token"), "token", "left_semi"), "shingle-index")
 
 
@@ -305,7 +312,8 @@ def link_similar_texts(
         pairs = _closest(_star_pairs(index, turn, percent), parities, percent, turn)
         found = stored(_verified(pairs, sets, percent), "shingle-links")
         links = links.union(found) if links else found
-        index = _still_mixed(index, connected_components(links))
+        # The next turn takes a different central set from each of several keys.
+        index = _still_mixed(index, connected_components(links), alike=CENTRES if turn + 1 < STAR_TURNS else 1)
     links = stored(links.union(_verified(_remaining_pairs(index, parities, percent), sets, percent)), "shingle-links")
 
     lookup = smallest_members(profile.where("n > 0").select(F.col("set_id").alias("key"), "id"), links)
