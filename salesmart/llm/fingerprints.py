@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 WORDS = 3
 SELECTED = 32
-#: A sequence's hash and place share one whole number; places take the lower bits.
-PLACE_BITS = 24
+#: A sequence's hash and place share one whole number; places take the lower bits.  No text holds 2^30 words.
+PLACE_BITS = 30
 ROWS_PER_RANGE = 4_000
 
 
