@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from salesmart.llm.storage import stored
 
 DAMPING = 0.85
-STEPS = 12
 STORE_EVERY = 4
 
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>\\]+)"""
@@ -59,28 +58,34 @@ def _fitting_rule(rules: list[Rule]) -> Column:
     return choice
 
 
-def _spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+def _spread(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame:
     """Personalised PageRank per ``kind``; edges (kind, src, dst, share), seeds (kind, host, start)."""
-    ranks = seeds.select("kind", "host", F.col("start").alias("score"))
-    for step in range(1, STEPS + 1):
-        moved = ranks.withColumnRenamed("host", "src").join(edges, ["kind", "src"]).select(
-            "kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
-        )
-        restart = seeds.select("kind", "host", (F.col("start") * (1 - DAMPING)).alias("score"))
-        ranks = moved.union(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % STORE_EVERY == 0:
-            ranks = stored(ranks, "host-ranks")
+    total = seeds.agg(F.sum("start")).first()[0] or 0.0
+    restart = seeds.select("kind", "host", (F.col("start") * (1 - DAMPING)).alias("score"))
+    ranks, change = restart, total
+    while change > tolerance * total:
+        before = ranks
+        for _ in range(STORE_EVERY):
+            moved = ranks.withColumnRenamed("host", "src").join(edges, ["kind", "src"]).select(
+                "kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
+            )
+            ranks = moved.union(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        ranks = stored(ranks, "host-ranks")
+        differences = ranks.union(before.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        change = differences.agg(F.sum(F.abs("score"))).first()[0] or 0.0
     return ranks
 
 
 def judge_pages(
-    pages: DataFrame, rules: list[Rule], id_column: str = "page_id", url_column: str = "url", html_column: str = "html", margin: float = 2.0
+    pages: DataFrame, rules: list[Rule], id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
+    margin: float = 2.0, tolerance: float = 1e-4,
 ) -> DataFrame:
     """Return id, host, path, rule, verdict, trust and distrust of every page.
 
     The longest fitting rule decides (a block rule if two are equally long).
     Without one, a host is blocked when its distrust is more than ``margin``
-    times its trust; hosts that neither reaches are allowed.  Links are the
+    times its trust; hosts that neither reaches are allowed.  Both spread until
+    the scores change by less than ``tolerance`` of what the seeds gave.  Links are the
     absolute ones in ``html``; relative links stay on their host and say nothing
     about others.  A null url, or one without ``://``, has an empty host and
     path, and is allowed.
@@ -104,7 +109,7 @@ def judge_pages(
     # Both kinds start with one unit per page, so that their scores compare.
     seeds = stored(seeds.select("kind", "host", F.col("n").cast("double").alias("start")), "host-seeds")
 
-    scores = _spread(edges, seeds).groupBy("host").agg(
+    scores = _spread(edges, seeds, tolerance).groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "allow", F.col("score"))).alias("trust"),
         F.sum(F.when(F.col("kind") == "block", F.col("score"))).alias("distrust"),
     )

@@ -126,6 +126,13 @@ def test_page_rules_and_link_graph(spark):
     assert found[2]["trust"] > 0 and found[5]["host"] == ""
 
 
+def test_trust_reaches_hosts_many_links_away(spark):
+    pages = [(i, f"http://h{i}.test/", f'<a href="http://h{i + 1}.test/">') for i in range(20)]
+    found = urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), [urls.Rule("allow", "h0.test", "/")])
+    trust = [r["trust"] for r in found.orderBy("page_id").collect()]
+    assert all(abs(t - 0.15 * 0.85**i) < 1e-9 for i, t in enumerate(trust))
+
+
 def test_secret_spans(spark):
     texts = [*ODD, "é token = 'abcdefgh1' and secret: no", "AKIA" + "Q" * 12 + " " + "0af" * 11]
     rows = {r["doc_id"]: r["s"] for r in secret_scan.find_secrets(_docs(spark, texts)).select("doc_id", secret_scan.listed(F.col("spans")).alias("s")).collect()}
