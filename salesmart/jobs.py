@@ -500,6 +500,20 @@ def sales_store_compaction(spark: SparkSession, data_dir: str, state_root: str |
     return before.select(F.lit("before").alias("state"), "*").union(after.select(F.lit("after"), "*"))
 
 
+def stable_star_update(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """Extend a star in one run per quarter of arrival; every store and product with its lasting key and its lines now."""
+    from .plans import stable_star
+    from .sources import publish as pub
+
+    src = read_sources(spark, data_dir, with_regions=False)
+    root = state_root or pub.output_root(spark, f"stable_star/{pub.new_run_id()}")
+    quarter = F.trunc("received_at", "quarter")
+    runs = src.deliveries.groupBy(quarter.alias("period")).agg(F.max("received_at").alias("until")).orderBy("period")
+    for run in runs.collect():
+        stable_star.extend_star(spark, root, src.deliveries, src.order_lines, run["period"], run["until"])
+    return stable_star.member_lines(spark, root)
+
+
 def workbook_landing(spark: SparkSession, folder: str, deliveries: DataFrame, out_dir: str) -> DataFrame:
     """Land every workbook under ``folder`` (one sub-folder per delivery id) as raw worksheet rows.
 

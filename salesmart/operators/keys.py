@@ -65,8 +65,9 @@ def dense_keys(
     key_name: str,
     pattern: str,
     seed: int = 7,
+    taken: int = 0,
 ) -> tuple[DataFrame, int]:
-    """Number the distinct ``keys`` of ``df`` in ascending order; return (dimension, row count).
+    """Number the distinct ``keys`` of ``df`` in ascending order from ``taken`` + 1; return (dimension, row count).
 
     ``pattern`` formats the number, e.g. ``'STR_%03d'``.  The row count comes
     from the size check and lets callers decide whether to broadcast the result.
@@ -74,5 +75,5 @@ def dense_keys(
     distinct = df.select(*keys).distinct()
     n = distinct.count()
     numbered = _numbered_in_buckets(distinct, keys, n, seed)
-    dim = numbered.select(F.format_string(pattern, F.col("_n")).alias(key_name), *keys)
+    dim = numbered.select(F.format_string(pattern, F.col("_n") + taken).alias(key_name), *keys)
     return dim, n

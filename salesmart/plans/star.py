@@ -83,11 +83,11 @@ def dim_location(stores: DataFrame, city_regions: DataFrame) -> DataFrame:
     return cities.join(location_mapping(city_regions), "City", "left").select("City", "Province", "Region")
 
 
-def fact_sales(clean: DataFrame, stores: Dimension, products: Dimension) -> DataFrame:
-    """Cleaned lines with StoreID and ProductID in place of their descriptive text."""
+def fact_sales(clean: DataFrame, stores: Dimension, products: Dimension, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned lines with StoreID and ProductID in place of their descriptive text, and the columns to ``keep``."""
     with_store = lookup_join(clean, stores.table, STORE_KEYS, "left", stores.rows)
     with_both = lookup_join(with_store, products.table, PRODUCT_KEYS, "left", products.rows)
-    return with_both.select(*FACT_COLUMNS)
+    return with_both.select(*keep, *FACT_COLUMNS)
 
 
 def keyed_report(clean: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
