@@ -43,6 +43,8 @@ PARITY_BITS = 512
 STAR_TURNS, CENTRES = 2, 16
 #: Shingles per shared key that is asked for beyond the first.
 KEY_STEP = 20
+#: Keys before each one in which two texts are looked up for an earlier meeting.
+KEYS_BEFORE = 16
 
 _PROFILE = "id long, n int, set_id long, block int, counts binary"
 _INDEX = "token long, set_id long, n int"
@@ -264,11 +266,20 @@ def _star_pairs(rows: DataFrame, turn: int, percent: int) -> DataFrame:
 
 
 def _remaining_pairs(rows: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
-    """All plausible pairs of different classes that share a key."""
-    rows = rows.join(parities.select("set_id", "parity"), "set_id").select("token", "set_id", "n", "class", "parity")
+    """All plausible pairs of different classes that share a key.
+
+    Texts with a long common passage meet in very many keys.  A pair is passed
+    over where a key shortly before, in the order of each text's keys, is
+    shared too.  Nothing precedes the first key that two texts share, so no pair is lost.
+    """
+    before = Window.partitionBy("set_id").orderBy("token").rowsBetween(-KEYS_BEFORE, -1)
+    rows = rows.join(parities.select("set_id", "parity"), "set_id").select(
+        "token", "set_id", "n", "class", "parity", F.collect_list("token").over(before).alias("earlier")
+    )
     fits = _sizes_fit(F.col("n"), F.col("m"), percent) & _parity_fits("parity", "q", F.col("n"), F.col("m"), percent)
-    other = rows.toDF("token", "v", "m", "c", "q")
-    return rows.join(other, "token").where((F.col("class") < F.col("c")) & fits).select(F.col("set_id").alias("u"), "v").distinct()
+    other = rows.toDF("token", "v", "m", "c", "q", "e")
+    met = rows.join(other, "token").where((F.col("class") < F.col("c")) & fits & ~F.arrays_overlap("earlier", "e"))
+    return met.select(F.col("set_id").alias("u"), "v").distinct()
 
 
 def link_similar_texts(
