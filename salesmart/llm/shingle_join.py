@@ -193,6 +193,21 @@ def _filter_bits(candidates: DataFrame) -> bytes:
     return bytes(bits)
 
 
+def _shared_keys(index: DataFrame) -> DataFrame:
+    """Index rows of the keys that two sets or more share.
+
+    Few texts hold a rare shingle, so one task can look through a key's rows.  A
+    key of frequent shingles may stand in a third of all texts: it is dealt out
+    by set, and its smallest and largest set are found by an aggregate.
+    """
+    frequent = F.col("token").bitwiseAND(1) == 1
+    met = Window.partitionBy("token", F.when(frequent, F.col("set_id")))
+    rows = index.withColumn("lo", F.min("set_id").over(met)).withColumn("hi", F.max("set_id").over(met))
+    rows = stored(rows.where(frequent | (F.col("lo") != F.col("hi"))).select("token", "set_id", "n").distinct(), "shingle-index")
+    shared = rows.where(frequent).groupBy("token").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo <> hi")
+    return rows.where(~frequent).union(rows.where(frequent).join(shared.select("token"), "token", "left_semi"))
+
+
 def _with_partners(index: DataFrame, percent: int) -> DataFrame:
     """Drop the sets that meet others in too few keys to be similar to any."""
     n, odd = F.first("n"), F.max(F.col("token").bitwiseAND(1))
@@ -306,12 +321,7 @@ def link_similar_texts(
     profile = profile.where("block IS NULL").select("id", "n", "set_id")
 
     index = only_text.mapInArrow(_index(width, percent, frequent_over, spark.sparkContext.broadcast(bytes(counters))), _INDEX)
-    met = Window.partitionBy("token")
-    index = stored(
-        index.withColumn("lo", F.min("set_id").over(met)).withColumn("hi", F.max("set_id").over(met))
-        .where("lo <> hi").select("token", "set_id", "n").distinct(),
-        "shingle-index",
-    )
+    index = stored(_shared_keys(index), "shingle-index")
     index = stored(_with_partners(index, percent), "shingle-index")
     wanted = spark.sparkContext.broadcast(_filter_bits(index))
     sets = stored(only_text.mapInArrow(_wanted_sets(width, wanted), _SETS).dropDuplicates(["set_id"]), "shingle-sets")
