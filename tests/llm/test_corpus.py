@@ -197,3 +197,25 @@ def test_learned_models_on_held_out_texts(spark):
 )
 def test_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_texts_that_share_any_key_meet_once_or_more(spark):
+    """Compared with all pairs: dense and sparse keys, one key in every set, and sets of one class."""
+    rng = np.random.default_rng(5)
+    keys = {s: set(rng.choice(400, size=rng.integers(1, 60), replace=False).tolist()) | ({400} if s % 3 == 0 else set()) for s in range(60)}
+    for s in range(40, 60):  # near copies: long runs of the same keys
+        keys[s] = (keys[39] - {int(rng.integers(400))}) | {1000 + s}
+    label = {s: s // 2 for s in keys}
+    rows = spark.createDataFrame([(k, s, 100, label[s]) for s in keys for k in keys[s]], "token long, set_id long, n int, class long")
+    parities = spark.createDataFrame([(s, 100, [0] * 8) for s in keys], "set_id long, n int, parity array<long>")
+    got = [tuple(sorted(r)) for r in shingle_join._remaining_pairs(rows, parities, 80).collect()]
+    want = {(a, b) for a in keys for b in keys if a < b and label[a] != label[b] and keys[a] & keys[b]}
+    assert set(got) == want and len(got) == len(want)
+
+
+def test_shared_keys_are_those_of_two_sets(spark):
+    """Even keys are rare shingles, odd ones frequent neighbours; repeated rows count once."""
+    rows = [(2, 1), (2, 1), (4, 1), (4, 2), (3, 1), (3, 1), (5, 1), (5, 2), (5, 3)]
+    index = spark.createDataFrame([(token, s, 9) for token, s in rows], "token long, set_id long, n int")
+    got = sorted((r["token"], r["set_id"]) for r in shingle_join._shared_keys(index).collect())
+    assert got == [(4, 1), (4, 2), (5, 1), (5, 2), (5, 3)]
