@@ -8,7 +8,8 @@ rest is an inclusion probability p, and documents are taken in the order of
 
     (u / (1 - u)) / (p / (1 - p)),   u uniform on (0, 1) and fixed by the id,
 
-until the source's word budget is met.  All decisions follow from one small
+until the source's word budget is met.  Where the next document is too large for
+what is left, a few later ones that fit fill the gap.  All decisions follow from one small
 table with a row per source and size class, so texts are never shuffled.
 """
 
@@ -22,6 +23,8 @@ from salesmart.llm.storage import stored
 BLANKS = " \t\n\x0b\f\r"
 #: The order is kept as a whole number of this many bits, searched in three steps.
 RANK_BITS, STEPS = 42, (28, 14, 0)
+#: Documents after the cut that may fill up a source's budget, as long as it misses more than this part of its target.
+FILLS, NEAR = 8, 0.001
 
 
 def word_count(text: Column) -> Column:
@@ -60,12 +63,45 @@ def _size_class(size: Column) -> Column:
     return F.floor(F.log2(size.cast("double"))).cast("int")
 
 
+def _filled_up(ranked: DataFrame, budgets: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per source its cut, whether the documents at the cut are taken, and the ranks after it that fill what is left.
+
+    Each turn adds the largest document that still fits.  If passing the budget
+    by the documents at the cut comes nearer to it, they are taken instead.
+    """
+    fits = F.col("_sum") <= F.col("_left")
+    targets = sources.select(F.col("source").alias("_s"), (F.col("target") * NEAR).alias("_near"))
+    found = budgets.join(targets, F.col("source").eqNullSafe(F.col("_s"))).select(
+        "source", "_near", "cut", fits.alias("at_cut"), F.when(fits, F.col("_left") - F.col("_sum")).otherwise(F.col("_left")).alias("_rest"),
+        F.when(~fits, F.col("_sum") - F.col("_left")).alias("_over"), F.array().cast("array<bigint>").alias("fills"),
+    )
+    found = stored(found, "mix-fills")
+    for _ in range(FILLS):
+        if (short := found.where("_rest > _near")).isEmpty():
+            break
+        later = ranked.join(short.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
+        later = later.where((F.col("rank") > F.col("cut")) & (F.col("size") <= F.col("_rest")) & ~F.array_contains("fills", F.col("rank")))
+        sums = later.groupBy("source", "_rest", "rank").agg(F.sum("size").alias("_size")).where("_size <= _rest")
+        best = sums.groupBy(F.col("source").alias("_s")).agg(F.max(F.struct("_size", "rank")).alias("_best"))
+        found = stored(
+            found.join(best, F.col("source").eqNullSafe(F.col("_s")), "left").select(
+                "source", "_near", "cut", "at_cut", (F.col("_rest") - F.coalesce("_best._size", F.lit(0))).alias("_rest"), "_over",
+                F.concat("fills", F.array_compact(F.array("_best.rank"))).alias("fills"),
+            ),
+            "mix-fills",
+        )
+    nearer = F.coalesce(F.col("_over") < F.col("_rest"), F.lit(False))
+    return found.select(
+        "source", "cut", (F.col("at_cut") | nearer).alias("at_cut"), F.when(nearer, F.array().cast("array<bigint>")).otherwise(F.col("fills")).alias("fills")
+    )
+
+
 def mixing_plan(sized: DataFrame, weights: tuple[int, ...], max_copies: float, seed: int) -> DataFrame:
     """Decisions per source and size class from rows (id, source, size), a few rows per source.
 
     Columns: source, class, source_size, target, whole (certain copies), chance
-    (of one more), cut and at_cut: a document gets one more copy if its rank is
-    below ``cut``, or equal to it where ``at_cut`` is true.
+    (of one more), cut, at_cut and fills: a document gets one more copy if its rank is
+    below ``cut``, equal to it where ``at_cut`` is true, or among ``fills``.
     """
     # One row per source: ranking and sharing them is a small table's work.
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -111,7 +147,7 @@ def mixing_plan(sized: DataFrame, weights: tuple[int, ...], max_copies: float, s
             ),
             "mix-cuts",
         )
-    cuts = budgets.select(F.col("source").alias("_s"), "cut", (F.col("_left") * 2 >= F.col("_sum")).alias("at_cut"))
+    cuts = _filled_up(ranked, budgets, sources).withColumnRenamed("source", "_s")
     return stored(classes.join(cuts, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s", "_words"), "mix-plan")
 
 
@@ -141,7 +177,8 @@ def mix_sources(
     plan = mixing_plan(stored(key, "mix-sizes"), weights, max_copies, seed)
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size"))
     rank = _rank(F.col("id"), F.col("chance"), seed)
-    extra = F.when((F.col("chance") > 0) & ((rank < F.col("cut")) | (F.col("at_cut") & (rank == F.col("cut")))), 1).otherwise(0)
+    chosen = (rank < F.col("cut")) | (F.col("at_cut") & (rank == F.col("cut"))) | F.array_contains("fills", rank)
+    extra = F.when((F.col("chance") > 0) & chosen, 1).otherwise(0)
     totals = plan.select(F.col("source").alias("_s"), F.col("source_size").alias("_size"), F.col("target").alias("_target")).distinct()
     rows = _planned(rows, plan).join(stored(totals, "mix-totals"), F.col("source").eqNullSafe(F.col("_s")), "left")
     copies = F.coalesce(F.col("whole") + extra, F.lit(0)).cast("long")

@@ -79,6 +79,14 @@ def test_mix_meets_targets(spark):
     assert mixed.count() == len(rows)
 
 
+def test_small_sources_of_uneven_texts_come_near_their_targets(spark):
+    rng = random.Random(3)
+    rows = [(i, "w " * int(10 * 1.12 ** rng.randrange(40)), "en", f"s{i % 12:02}", 0, "x", 1) for i in range(12 * 30)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, DOCS))
+    found = mixed.groupBy("source").agg(F.sum("mix.taken").alias("taken"), F.max("mix.target").alias("target")).collect()
+    assert len(found) == 12 and all(abs(r["taken"] - r["target"]) <= 0.02 * r["target"] for r in found), found
+
+
 def test_packing_places_every_word_once(spark):
     texts = [*ODD, " ".join(_words(1, 70)), *["same text here"] * 6, *[" ".join(_words(i, i % 19 + 1)) for i in range(60)]]
     placed = packing.pack_documents(_docs(spark, texts), capacity=30).toPandas()
