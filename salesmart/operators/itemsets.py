@@ -6,15 +6,17 @@ by its number of lines: a basket that repeats one product a million times
 still contributes a single (basket, item) row.  Counts are combined map-side
 before any shuffle, so only one partial count per itemset and task moves.
 
-The itemset search is Apriori, level by level: the baskets' occurrences of the
-frequent (k-1)-sets are extended by a larger frequent item of the same basket,
-counted, and only the frequent k-sets are kept for the next level.  Each level
-is written to the checkpoint folder so the loop's lineage stays short.
+The itemset search is Apriori, level by level.  Baskets of the same items count
+as one row with their number.  Each occurrence of a frequent (k-1)-set carries the
+larger items of its basket, so it is extended without a join, counted, and only
+the frequent k-sets are kept for the next level.  Each level is written to the
+checkpoint folder so the loop's lineage stays short.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,37 +55,33 @@ def pair_counts(items: DataFrame, basket: str, item: str, a_name: str, b_name: s
 
 def frequent_itemsets(items: DataFrame, basket: str, item: str, min_support: float) -> DataFrame:
     """All item sets contained in at least ``min_support`` of baskets: items, size, orders, support."""
-    items = reliable_checkpoint(items.select(F.col(basket).alias("_b"), F.col(item).alias("_i")))
-    n_baskets = items.select("_b").distinct().count()
+    grouped = items.groupBy(basket).agg(F.array_sort(F.collect_set(item)).alias("rest"))
+    baskets = reliable_checkpoint(grouped.groupBy("rest").agg(F.count(F.lit(1)).alias("n")))
+    n_baskets = baskets.agg(F.sum("n")).first()[0] or 0
     if n_baskets == 0:
         spark = items.sparkSession
         return spark.createDataFrame([], "items array<string>, size int, orders bigint, support double")
     min_count = max(1, math.ceil(min_support * n_baskets - 1e-9))
 
-    singles = items.groupBy("_i").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_count)
-    frequent_items = items.join(singles.select("_i"), "_i", "left_semi")
-    levels = [singles.select(F.array("_i").alias("items"), "orders")]
-    occurrences = reliable_checkpoint(frequent_items.select("_b", F.array("_i").alias("items")))
-    size = 1
+    # One row: an item of ``min_support`` of the baskets has few others like it.
+    singles = baskets.select(F.explode("rest").alias("item"), "n").groupBy("item").agg(F.sum("n").alias("n"))
+    frequent = singles.where(F.col("n") >= min_count).agg(F.collect_set("item").alias("frequent"))
+    kept = baskets.crossJoin(F.broadcast(frequent)).select(F.array_intersect("rest", "frequent").alias("rest"), "n")
+    occurrences = kept.groupBy("rest").agg(F.sum("n").alias("n")).select(F.expr("slice(rest, 1, 0)").alias("items"), "rest", "n")
+    levels = []
     while True:
-        size += 1
-        extended = (
-            occurrences.join(frequent_items, "_b")
-            .where(F.col("_i") > F.element_at("items", -1))
-            .select("_b", F.concat("items", F.array("_i")).alias("items"))
+        extended = occurrences.select("items", "rest", "n", F.posexplode("rest").alias("at", "next")).select(
+            F.array_append("items", F.col("next")).alias("items"),
+            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "n",
         )
-        counted = extended.groupBy("items").agg(F.count(F.lit(1)).alias("orders")).where(
-            F.col("orders") >= min_count
-        )
-        counted = reliable_checkpoint(counted)
+        extended = reliable_checkpoint(extended.groupBy("items", "rest").agg(F.sum("n").alias("n")))
+        counted = reliable_checkpoint(extended.groupBy("items").agg(F.sum("n").alias("orders")).where(F.col("orders") >= min_count))
         if counted.isEmpty():
             break
         levels.append(counted)
-        occurrences = reliable_checkpoint(extended.join(counted.select("items"), "items", "left_semi"))
+        occurrences = extended.join(counted.select("items"), "items", "left_semi")
 
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
+    out = reduce(DataFrame.unionByName, levels, counted)
     return out.select(
         "items",
         F.size("items").cast("int").alias("size"),

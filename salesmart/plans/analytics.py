@@ -84,7 +84,7 @@ def product_pairs(clean: DataFrame) -> DataFrame:
 
 def frequent_itemsets(clean: DataFrame, min_support: float = 0.01) -> DataFrame:
     """All product sets in at least ``min_support`` of orders, found level by level."""
-    return itemset_ops.frequent_itemsets(order_items(clean), "OrderID", "Product", min_support)
+    return itemset_ops.frequent_itemsets(clean, "OrderID", "Product", min_support)
 
 
 # ------------------------------------------------------------------ anomalies

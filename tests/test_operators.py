@@ -10,6 +10,7 @@ import pytest
 
 from salesmart.operators import itemsets
 from salesmart.operators.keys import dense_keys
+from salesmart.session import reliable_checkpoint
 
 
 def test_dense_keys_follow_code_points(spark):
@@ -73,6 +74,22 @@ def test_frequent_itemsets_match_brute_force(spark):
     assert got == want
 
 
+def test_equal_baskets_count_as_one_row(spark, monkeypatch):
+    written = []
+
+    def counting(df):
+        kept = reliable_checkpoint(df)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(itemsets, "reliable_checkpoint", counting)
+    # Every basket holds the same three items, each of them twice.
+    items = spark.range(6000).selectExpr("id % 1000 AS basket", "concat('P', id DIV 1000 % 3) AS item")
+    got = {tuple(r["items"]): r["orders"] for r in itemsets.frequent_itemsets(items, "basket", "item", 0.5).collect()}
+    assert got == {combo: 1000 for k in (1, 2, 3) for combo in itertools.combinations(["P0", "P1", "P2"], k)}
+    assert max(written) < 10
+
+
 def test_dense_keys_many_buckets(spark, monkeypatch):
     from salesmart.operators import keys as keys_module
 
