@@ -18,6 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+
 KEYS_PER_BUCKET = 500_000
 SAMPLES_PER_BUCKET = 20
 
@@ -72,7 +74,8 @@ def dense_keys(
     ``pattern`` formats the number, e.g. ``'STR_%03d'``.  The row count comes
     from the size check and lets callers decide whether to broadcast the result.
     """
-    distinct = df.select(*keys).distinct()
+    # Counted, sampled and numbered: written once, so that ``df`` is computed once.
+    distinct = reliable_checkpoint(df.select(*keys).distinct())
     n = distinct.count()
     numbered = _numbered_in_buckets(distinct, keys, n, seed)
     dim = numbered.select(F.format_string(pattern, F.col("_n") + taken).alias(key_name), *keys)
