@@ -36,3 +36,9 @@ def test_keys_are_numbered_from_one_computation(spark):
     table, rows = dense_keys(spark.range(50).select(name("id").alias("Store")), ["Store"], "StoreID", "STR_%03d")
     assert rows == table.count() == 50
     assert computed.value == 50
+
+
+def test_rule_violations_read_the_lines_once(spark):
+    found = deliveries.sales_rule_violations(*_landed(spark))
+    assert _optimized(found).count("OrderTime#") and len(re.findall(r"LogicalRDD \[delivery_id#\d+L, row_no", _optimized(found))) == 1
+    assert [tuple(r) for r in found.collect()] == [(2, "quantity", 1, [2], True)]
