@@ -136,8 +136,9 @@ def star_join(star: Star) -> DataFrame:
     fact = star.fact
     out = lookup_join(fact, star.stores.table, "StoreID", "left", star.stores.rows)
     out = lookup_join(out, star.products.table, "ProductID", "left", star.products.rows)
-    out = out.join(star.dates, "OrderDate", "left")
-    out = out.join(star.locations, "City", "left")
+    # One row per calendar day, and at most one per store.  Otherwise all lines of a day or city would meet in one task.
+    out = out.join(F.broadcast(star.dates), "OrderDate", "left")
+    out = lookup_join(out, star.locations, "City", "left", star.stores.rows)
     return out.select(
         *FACT_COLUMNS, "Store", "City", "Product", "Category", "Size",
         "Year", "Quarter", "Month", "Day", "DayName", "Province", "Region",

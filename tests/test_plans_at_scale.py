@@ -42,3 +42,17 @@ def test_rule_violations_read_the_lines_once(spark):
     found = deliveries.sales_rule_violations(*_landed(spark))
     assert _optimized(found).count("OrderTime#") and len(re.findall(r"LogicalRDD \[delivery_id#\d+L, row_no", _optimized(found))) == 1
     assert [tuple(r) for r in found.collect()] == [(2, "quantity", 1, [2], True)]
+
+
+def test_star_join_moves_no_lines_by_day_or_city(spark):
+    regions = spark.createDataFrame([("Alpha", "P", "R")], "City string, Province string, Region string")
+    clean = cleaning.clean_sales(*_landed(spark))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = _physical(star.star_join(star.build_star(clean.localCheckpoint(), regions)))
+    finally:
+        spark.conf.set(limit, before)
+    top = plan[: plan.index("BroadcastExchange")]
+    assert "SortMergeJoin" not in top and "Exchange hashpartitioning" not in top
