@@ -1,20 +1,5 @@
 """Intermediate tables that outlive the executors which computed them."""
 
-from __future__ import annotations
+from salesmart.session import stored
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from salesmart.session import checkpoint_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the session's shared checkpoint folder and read it back.
-
-    This cuts the lineage: a lost executor costs a re-read, not a recomputation.
-    The folder is new on every call; it stays until the checkpoint folder is purged.
-    """
-    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

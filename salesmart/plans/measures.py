@@ -10,7 +10,7 @@ lines, and the CustomerType condition becomes a flag inside each aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,21 +115,33 @@ SLICERS = [
 
 
 def measures_by_slicer(lines: DataFrame, slicers: list[str] | tuple[str, ...] = tuple(SLICERS)) -> DataFrame:
-    """All thirteen measures for every value of every slicer, from two aggregates whatever the number of slicers.
+    """All thirteen measures for every value of every slicer, from three aggregates whatever the number of slicers.
 
-    Each line counts once per slicer.  Lines are combined per slicer, value and
-    order before they are shuffled, so a value that most lines share is no hot
-    spot, and orders are distinct exactly.  As in :func:`measure_card`, a
-    condition on CustomerType doesn't restrict the revenue of new and returning customers.
+    Sums are combined per slicer and value before they are shuffled.  For the exact
+    number of orders, the lines of an order are first brought together as the values
+    that each slicer has in it, so an order is shuffled once and not once per slicer.
+    As in :func:`measure_card`, a condition on CustomerType doesn't restrict the
+    revenue of new and returning customers.
     """
-    values = F.explode(F.array(*[F.struct(F.lit(name).alias("slicer"), F.col(name).cast("string").alias("value")) for name in slicers]))
-    sliced = lines.select(values.alias("s"), "OrderID", "Store", "Revenue", "Profit", "Quantity", CUSTOMER_TYPE).select("s.*", "*").drop("s")
+    def sliced_by(value: Callable[[str], Column]) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(name).alias("slicer"), value(name).alias("value")) for name in slicers]))
+
+    values = sliced_by(lambda name: F.col(name).cast("string"))
+    sliced = lines.select(values.alias("s"), "Store", "Revenue", "Profit", "Quantity", CUSTOMER_TYPE).select("s.*", "*").drop("s")
     keys = ["slicer", "value"]
-    totals = sliced.groupBy(*keys).agg(
+    sums = sliced.groupBy(*keys).agg(
         M.total_revenue().alias("total_revenue"), M.total_profit().alias("total_profit"), M.total_units().alias("total_units"),
-        M.total_orders().alias("total_orders"), M.line_count().alias("_lines"),
+        M.line_count().alias("_lines"),
         _type_revenue("New").alias("_new_revenue"), _type_revenue("Returning").alias("_returning_revenue"),
     )
+    # Sets leave out nulls, which are a value here.
+    seen = [F.collect_set(F.col(name).cast("string")).alias(name) for name in slicers]
+    nulls = [F.max(F.col(name).isNull()).alias(f"_null_{name}") for name in slicers]
+    orders = lines.where(F.col("OrderID").isNotNull()).groupBy(F.col("OrderID").alias("_order")).agg(*seen, *nulls)
+    with_null = sliced_by(lambda name: F.when(F.col(f"_null_{name}"), F.array_append(name, F.lit(None))).otherwise(F.col(name)))
+    counts = orders.select(with_null.alias("s")).select("s.slicer", F.explode("s.value").alias("value")).groupBy(*keys).agg(M.line_count().alias("total_orders"))
+    counts = counts.select(F.col("slicer").alias("_of"), F.col("value").alias("_is"), "total_orders")
+    totals = sums.join(counts, (F.col("slicer") == F.col("_of")) & F.col("value").eqNullSafe(F.col("_is")), "left")
     stores = sliced.groupBy(*keys, "Store").agg(M.total_revenue().alias("_level"))
     levels = stores.groupBy(*keys, "_level").agg(F.min("Store").alias("_name"), F.sum("_level").alias("_sales"))
     first = levels.groupBy(*keys).agg(F.max(F.struct("_level", "_name", "_sales")).alias("_top"))

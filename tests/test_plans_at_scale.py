@@ -56,3 +56,9 @@ def test_star_join_moves_no_lines_by_day_or_city(spark):
         spark.conf.set(limit, before)
     top = plan[: plan.index("BroadcastExchange")]
     assert "SortMergeJoin" not in top and "Exchange hashpartitioning" not in top
+
+
+def test_slicers_do_not_shuffle_orders_once_per_slicer(spark):
+    clean = cleaning.clean_sales(*_landed(spark))
+    plan = _physical(measures.measures_by_slicer(clean, ["Store", "City"]))
+    assert not re.search(r"hashpartitioning\(slicer#\d+, value#\d+, OrderID", plan)
