@@ -39,16 +39,14 @@ def hour_repair_audit(deliveries: DataFrame, order_lines: DataFrame) -> DataFram
 def repeated_line_audit(clean: DataFrame) -> DataFrame:
     """Groups of lines equal in every column but row_no within one accepted delivery.
 
-    A 64-bit hash of each line is grouped first, so the shuffle carries only
-    (delivery, hash, row) triples; candidate groups are then confirmed on the
-    full values, which removes hash collisions.
+    Lines are counted by a 64-bit hash within their delivery, whose cleaned lines
+    lie together already, so they are not moved again.  The few that share a hash
+    are then compared by their full values, which removes hash collisions.
     """
     value_cols = [c for c in CLEAN_COLUMNS if c not in ("delivery_id", "row_no")]
     hashed = clean.withColumn("_h", F.xxhash64(*value_cols))
-    candidates = (
-        hashed.groupBy("delivery_id", "_h").count().where(F.col("count") >= 2).select("delivery_id", "_h")
-    )
-    repeated = hashed.join(candidates, ["delivery_id", "_h"], "left_semi")
+    alike = F.count(F.lit(1)).over(Window.partitionBy("delivery_id", "_h"))
+    repeated = hashed.withColumn("_alike", alike).where(F.col("_alike") >= 2)
     return (
         repeated.groupBy("delivery_id", *value_cols)
         .agg(

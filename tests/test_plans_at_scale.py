@@ -62,3 +62,10 @@ def test_slicers_do_not_shuffle_orders_once_per_slicer(spark):
     clean = cleaning.clean_sales(*_landed(spark))
     plan = _physical(measures.measures_by_slicer(clean, ["Store", "City"]))
     assert not re.search(r"hashpartitioning\(slicer#\d+, value#\d+, OrderID", plan)
+
+
+def test_repeated_lines_are_found_without_a_join(spark):
+    clean = cleaning.clean_sales(*_landed(spark)).localCheckpoint()
+    found = audits.repeated_line_audit(clean)
+    assert "Join" not in _optimized(found)
+    assert [(r["delivery_id"], r["first_row"], r["copies"], r["row_nos"]) for r in found.collect()] == [(1, 2, 2, [2, 3])]
