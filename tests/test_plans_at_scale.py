@@ -69,3 +69,32 @@ def test_repeated_lines_are_found_without_a_join(spark):
     found = audits.repeated_line_audit(clean)
     assert "Join" not in _optimized(found)
     assert [(r["delivery_id"], r["first_row"], r["copies"], r["row_nos"]) for r in found.collect()] == [(1, 2, 2, [2, 3])]
+
+
+def test_cleaning_moves_no_lines(spark):
+    clean = cleaning.clean_sales(*_landed(spark))
+    plan = _physical(clean.groupBy("Category").count())
+    moved = [part for part in re.findall(r"Exchange hashpartitioning\((\w+)#", plan)]
+    assert "Window" not in plan and "SortMergeJoin" not in plan[: plan.index("BroadcastExchange")]
+    assert "delivery_id" not in re.findall(r"Exchange hashpartitioning\((\w+)#", plan[: plan.index("BroadcastExchange")]) and moved
+    assert [(r["delivery_id"], r["row_no"]) for r in clean.orderBy("row_no").collect()] == [(1, 2), (1, 3)]
+
+
+def test_lines_not_doubted_pass_every_rule(spark):
+    days = [f"{m}{sep}{d}" for sep in "/-" for m in range(14) for d in (0, 1, 9, 12, 13, 28, 29, 30, 31, 32)]
+    dates = [f"{d}/2023" for d in days] + [f"2023-{int(m):02}-{int(d):02}" for m, d in (d.split("-") for d in days if "-" in d)]
+    dates += [f"{d}/{m}/2024" for m in range(14) for d in (13, 28, 29, 30, 31, 32)]
+    dates += [f"{m} {d}, 2023" for m in ("Jan", "Feb", "Apr", "Dec", "Foo") for d in (0, 1, 28, 29, 30, 31, 32)]
+    dates += ["2024-01-06 08:05:00", "2024-01-06 24:05:00", "2024-1-6", "45000", "20240131", "999999", "0", "", " ", None]
+    times = ["8:05", "08:05:09", "24:00", "23:60", "23:59:60", "08:05:00.25", "12:30 PM", "13:30 PM", "0:30 am", "12:30:10am", "8:5", ".5", "0.25", "1.5", "1", None]
+    quantities = ["0", "3.0", "3.5", "-1", "two", "1" * 18, "1" * 19, " 3", "", None]
+    cells = [{"OrderDate": v} for v in dates] + [{"OrderTime": v} for v in times] + [{"Quantity": v} for v in quantities]
+    cells += [{"Store": v} for v in ("", " ", " North", "Éclair", None)] + [{"Revenue": v} for v in (float("nan"), 1e16, None)] + [{"OrderID": None}]
+    lines = lines_df(spark, [line(1, i, **cell) for i, cell in enumerate(cells)])
+
+    def failing(some):
+        return {r["row_no"] for r in deliveries.parsed_lines(some).select("row_no", deliveries.line_fails().alias("fails")).collect() if r["fails"]}
+
+    doubtful = deliveries.doubtful_lines(lines)
+    assert failing(lines) == failing(doubtful)
+    assert 0 < len(failing(lines)) <= doubtful.count() < lines.count()
