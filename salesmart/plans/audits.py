@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import cells
 from ..functions import measures as M
-from ..schema import CLEAN_COLUMNS, SHEET_COLUMNS, TEXT_COLUMNS
+from ..schema import CLEAN_COLUMNS, MONEY_COLUMNS, SHEET_COLUMNS, TEXT_COLUMNS
 from ..session import reliable_checkpoint
 from .deliveries import accepted_deliveries, delivery_status
 
@@ -36,12 +36,23 @@ def hour_repair_audit(deliveries: DataFrame, order_lines: DataFrame) -> DataFram
     )
 
 
+def possible_repeats(clean: DataFrame) -> DataFrame:
+    """The cleaned lines that share their order, labels and money with another line of their delivery.
+
+    Every repeated line is among them.  They are found by a 64-bit hash of those
+    columns, so that only hashes are shuffled, not lines.
+    """
+    hashed = clean.withColumn("_likeness", F.xxhash64("OrderID", *TEXT_COLUMNS, *MONEY_COLUMNS))
+    shared = hashed.groupBy("delivery_id", "_likeness").agg(F.count(F.lit(1)).alias("_lines")).where("_lines >= 2")
+    return hashed.join(shared.drop("_lines"), ["delivery_id", "_likeness"], "left_semi").select(*clean.columns)
+
+
 def repeated_line_audit(clean: DataFrame) -> DataFrame:
     """Groups of lines equal in every column but row_no within one accepted delivery.
 
-    Lines are counted by a 64-bit hash within their delivery, whose cleaned lines
-    lie together already, so they are not moved again.  The few that share a hash
-    are then compared by their full values, which removes hash collisions.
+    Lines are counted by a 64-bit hash within their delivery.  The few that share a
+    hash are then compared by their full values, which removes hash collisions.
+    Of a large table, pass only its :func:`possible_repeats`.
     """
     value_cols = [c for c in CLEAN_COLUMNS if c not in ("delivery_id", "row_no")]
     hashed = clean.withColumn("_h", F.xxhash64(*value_cols))
