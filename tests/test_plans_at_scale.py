@@ -98,3 +98,11 @@ def test_lines_not_doubted_pass_every_rule(spark):
     doubtful = deliveries.doubtful_lines(lines)
     assert failing(lines) == failing(doubtful)
     assert 0 < len(failing(lines)) <= doubtful.count() < lines.count()
+
+
+def test_only_possible_repeats_are_compared_whole(spark):
+    rows = [line(1, 2), line(1, 3), line(1, 4, OrderTime="09:00:00"), line(1, 5, OrderID=9), line(2, 2)]
+    landed = deliveries_df(spark, [delivery(1, "a.xlsx"), delivery(2, "b.xlsx")]), lines_df(spark, rows)
+    possible = audits.possible_repeats(cleaning.clean_sales(*landed))
+    assert sorted((r["delivery_id"], r["row_no"]) for r in possible.collect()) == [(1, 2), (1, 3), (1, 4)]
+    assert [r["row_nos"] for r in audits.repeated_line_audit(possible).collect()] == [[2, 3]]
