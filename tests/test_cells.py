@@ -132,3 +132,15 @@ def test_parsing_plan_has_no_python(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
     assert df.select(F.col(cells.PARSED_DATE)).first()[0] == datetime.date(2024, 1, 6)
+
+
+def test_trimming_strips_the_same_white_space_as_python(spark):
+    ends = ["", "a", "!", "~", "\x7f", " ", "\t", "\xa0", "\u3000", "\u00e9", "\U0001f600", "\x1f"]
+    df = spark.createDataFrame([(a + b + c,) for a in ends for b in ends for c in ends], "x string")
+    assert all(r["trimmed"] == r["x"].strip() for r in df.select("x", cells.trim_ws("x").alias("trimmed")).collect())
+
+
+def test_common_cells_are_read_without_counting_characters_or_exact_decimals(spark):
+    df = spark.createDataFrame([("a", 1.0)], "x string, y double")
+    plan = df.select(cells.trim_ws("x"), cells.round_money("y"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "bround" not in plan and "substring(x" not in plan
