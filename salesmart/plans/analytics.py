@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import calendar
 from ..functions import measures as M
 from ..operators import itemsets as itemset_ops
-from ..session import reliable_checkpoint
+from ..session import reliable_checkpoint, stored
 
 
 # ------------------------------------------------------------------ sketches
@@ -297,9 +297,9 @@ def customer_type_model(fact: DataFrame, test_share: float = 0.2, seed: int = 5)
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
-    data = order_features(fact).withColumn(
-        "split", F.when(F.pmod(F.xxhash64("OrderID", F.lit(seed)), F.lit(1000)) < int(test_share * 1000), "test").otherwise("train")
-    )
+    split = F.when(F.pmod(F.xxhash64("OrderID", F.lit(seed)), F.lit(1000)) < int(test_share * 1000), "test").otherwise("train")
+    # Indexing, training and judging read the orders many times.
+    data = stored(order_features(fact).withColumn("split", split), "order-features")
     cats = ["StoreID", "PaymentMethod", "hour", "weekday", "month"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep")

@@ -106,3 +106,21 @@ def test_customer_type_model_reports_held_out_split(fact):
     assert set(rows) == {"train", "test"}
     test = rows["test"]
     assert test["orders"] > 0 and 0.0 <= test["accuracy"] <= 1.0 and 0.0 <= test["auc"] <= 1.0
+
+
+def _counting(spark, fact, column, kind):
+    """``fact`` with a column whose reads are counted."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf(kind)
+    def counted(value):
+        read.add(1)
+        return value
+
+    return fact.withColumn(column, counted(column)), read
+
+
+def test_customer_type_model_groups_the_lines_into_orders_once(spark, fact):
+    lines, read = _counting(spark, fact, "Discount", "decimal(18,2)")
+    assert {r["split"] for r in analytics.customer_type_model(lines).collect()} == {"train", "test"}
+    assert 0 < read.value <= fact.count()
