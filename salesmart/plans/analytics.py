@@ -140,7 +140,8 @@ def store_segments(fact: DataFrame, products: DataFrame, k: int = 4, seed: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    profiles = store_profiles(fact, products)
+    # One row per store, which every pass of the clustering reads.
+    profiles = reliable_checkpoint(store_profiles(fact, products))
     feature_cols = sorted(c for c in profiles.columns if c != "StoreID")
     vectors = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(profiles)
     n_stores = vectors.count()

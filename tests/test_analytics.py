@@ -124,3 +124,10 @@ def test_customer_type_model_groups_the_lines_into_orders_once(spark, fact):
     lines, read = _counting(spark, fact, "Discount", "decimal(18,2)")
     assert {r["split"] for r in analytics.customer_type_model(lines).collect()} == {"train", "test"}
     assert 0 < read.value <= fact.count()
+
+
+def test_store_segments_profile_the_lines_once(spark, small_dir, fact):
+    # The weekdays are listed once, and then become the columns of the profiles.
+    lines, read = _counting(spark, fact, "OrderDate", "date")
+    assert analytics.store_segments(lines, jobs.dim_product(spark, small_dir)).count() > 0
+    assert 0 < read.value <= 2 * fact.count()
