@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -227,3 +228,13 @@ def test_shared_keys_are_those_of_two_sets(spark):
     index = spark.createDataFrame([(token, s, 9) for token, s in rows], "token long, set_id long, n int")
     got = sorted((r["token"], r["set_id"]) for r in shingle_join._shared_keys(index).collect())
     assert got == [(4, 1), (4, 2), (5, 1), (5, 2), (5, 3)]
+
+
+def test_fitting_languages_takes_little_memory_beside_the_texts():
+    texts = [(" ".join(f"{word}{n % 97}" for n in range(i, i + 2000)), lang) for i in range(100) for word, lang in (("un", "fr"), ("an", "en"))]
+    tracemalloc.start()
+    field = language.fit_field(texts, segments=200)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert field.languages == ["en", "fr"]
+    assert most < 60 * sum(len(text) for text, _ in texts)
