@@ -92,7 +92,7 @@ def frequent_itemsets(clean: DataFrame, min_support: float = 0.01) -> DataFrame:
 
 def store_day_anomalies(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Store days whose revenue lies more than ``threshold`` standard deviations from the store's mean."""
-    daily = fact.groupBy("StoreID", "OrderDate").agg(M.total_revenue().alias("revenue"))
+    daily = fact.groupBy("StoreID", "OrderDate").agg(M.total_revenue().cast("decimal(28,2)").alias("revenue"))
     per_store = Window.partitionBy("StoreID")
     x = F.col("revenue").cast("double")
     scored = daily.withColumn("_mean", F.avg(x).over(per_store)).withColumn("_sd", F.stddev_pop(x).over(per_store))

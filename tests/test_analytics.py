@@ -131,3 +131,12 @@ def test_store_segments_profile_the_lines_once(spark, small_dir, fact):
     lines, read = _counting(spark, fact, "OrderDate", "date")
     assert analytics.store_segments(lines, jobs.dim_product(spark, small_dir)).count() > 0
     assert 0 < read.value <= 2 * fact.count()
+
+
+@pytest.mark.parametrize("job", [jobs.store_day_anomalies, jobs.daily_revenue_forecast])
+def test_daily_revenue_needs_no_written_copy_of_the_lines(spark, small_dir, monkeypatch, job):
+    def refused(table, name):
+        raise AssertionError(f"{name} written")
+
+    monkeypatch.setattr(jobs, "stored", refused)
+    assert job(spark, small_dir).columns[0] == "StoreID"
