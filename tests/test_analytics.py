@@ -133,7 +133,7 @@ def test_store_segments_profile_the_lines_once(spark, small_dir, fact):
     assert 0 < read.value <= 2 * fact.count()
 
 
-@pytest.mark.parametrize("job", [jobs.store_day_anomalies, jobs.daily_revenue_forecast])
+@pytest.mark.parametrize("job", [jobs.store_day_anomalies, jobs.daily_revenue_forecast, jobs.forecast_backtest])
 def test_daily_revenue_needs_no_written_copy_of_the_lines(spark, small_dir, monkeypatch, job):
     def refused(table, name):
         raise AssertionError(f"{name} written")
